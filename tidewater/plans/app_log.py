@@ -246,8 +246,10 @@ def app_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-GOOD_APP_LOG = """(select *, msg_value as j from app_log_records
-   where json_valid(msg_value) and json_type(msg_value) = 'OBJECT')"""
+GOOD_APP_LOG = """(select * from
+   (select *, (case when json_valid(msg_value) then msg_value end)::json as j
+    from app_log_records)
+   where json_type(j) = 'OBJECT')"""
 
 EVENT_TS = "coalesce(try_cast(j->>'timeStamp' as bigint), try_cast(j->>'timestamp' as bigint))"
 
