@@ -76,10 +76,11 @@ def _timer_segment(pdf: pd.DataFrame, wait: int, n: int) -> pd.DataFrame:
     if count >= n:
         out.append((first, last, count))
     key = pdf["_k"].iloc[0]
-    return pd.DataFrame({"key": [key] * len(out),
-                         "first_time": [o[0] for o in out],
-                         "last_time": [o[1] for o in out],
-                         "fails": [o[2] for o in out]})
+    return pd.DataFrame({
+        "key": pd.Series([key] * len(out), dtype=object),
+        "first_time": pd.Series([o[0] for o in out], dtype="int64"),
+        "last_time": pd.Series([o[1] for o in out], dtype="int64"),
+        "fails": pd.Series([o[2] for o in out], dtype="int32")})
 
 
 def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
