@@ -1,0 +1,28 @@
+"""Join helpers: size-checked broadcast and current dimension rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after counting that it has ``max_rows`` or fewer.
+
+    The count stops at ``max_rows + 1`` rows.  A larger dimension is left to
+    the planner, which shuffles both sides (and splits skewed partitions).
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def latest_by(dim: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` (nulls lowest)."""
+    last = dim.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in order],
+                                               *[F.col(c).alias(f"_{c}") for c in values
+                                                 if c not in order])).alias("_m"))
+    return last.select(key, *[F.col(f"_m.{c}" if c in order else f"_m._{c}").alias(c)
+                              for c in values])

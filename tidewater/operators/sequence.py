@@ -4,7 +4,8 @@
 task.  ``number_rows`` range-partitions the rows on the order, numbers them
 inside each partition, and adds the number of rows of the same group held by
 earlier partitions (a table with one row per partition and group).  This is
-the distributed form of zip-with-index.
+the distributed form of zip-with-index.  It needs the session's checkpoint
+folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ def number_rows(df: DataFrame, order: list[str | Column], by: list[str] | None =
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    # The partition ids are used twice below; each recomputation would sample
+    # new range bounds, so the tagged rows are checkpointed to the shared
+    # checkpoint folder once (reliably, so a lost executor cannot change them).
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"),
                                              F.min("_idx").alias("_first"))
     w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
