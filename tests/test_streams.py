@@ -63,3 +63,9 @@ def test_activity_stream_rollup_equals_batch(spark, small_dir, tmp_path):
     stream = A.activity_fields(read_slices(spark, f"{work}/in", lines.schema))
     jobs.activity_user_counts_stream(stream, f"{work}/t", f"{work}/cp")
     assert_same(jobs.rollup_pv_uv(spark, f"{work}/t"), small_dir, A.ACTIVITY_PV_UV_SQL)
+
+
+def test_sql_script_job(spark, odd_dir):
+    from tidewater.plans import scripts
+    assert_same(scripts.sql_script_job(spark, odd_dir), odd_dir, scripts.SQL_SCRIPT_JOB_SQL)
+    assert_same(scripts.sql_script_job(spark, odd_dir), odd_dir, scripts.SQL_SCRIPT_JOB_SQL)
