@@ -55,32 +55,49 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _timer_segment(pdf: pd.DataFrame, wait: int, n: int) -> pd.DataFrame:
-    """Run the failure timer over one segment, which starts with an empty list."""
-    pdf = pdf.sort_values(["_t", "_o"], kind="mergesort")
-    out = []
-    first = last = None
-    count = 0
-    for t, is_fail in zip(pdf["_t"].tolist(), pdf["_fail"].tolist()):
-        if count and t > first + wait:
-            if count >= n:
-                out.append((first, last, count))
-            count = 0
-        if is_fail:
-            if count == 0:
-                first = t
-            last = t
-            count += 1
-        else:
-            count = 0
-    if count >= n:
-        out.append((first, last, count))
-    key = pdf["_k"].iloc[0]
+def _alerts_frame(keys, firsts, lasts, fails) -> pd.DataFrame:
     return pd.DataFrame({
-        "key": pd.Series([key] * len(out), dtype=object),
-        "first_time": pd.Series([o[0] for o in out], dtype="int64"),
-        "last_time": pd.Series([o[1] for o in out], dtype="int64"),
-        "fails": pd.Series([o[2] for o in out], dtype="int32")})
+        "key": pd.Series(keys, dtype=object),
+        "first_time": pd.Series(firsts, dtype="int64"),
+        "last_time": pd.Series(lasts, dtype="int64"),
+        "fails": pd.Series(fails, dtype="int32")})
+
+
+def _timer_stream(batches, wait: int, n: int):
+    """Run the failure timer over rows sorted by (segment, time, tiebreak).
+
+    Each segment starts with an empty list, so the list is reset whenever
+    the segment changes; a segment may span several Arrow batches.
+    """
+    cur = None
+    first = last = 0
+    count = 0
+    for pdf in batches:
+        out = ([], [], [], [])
+        cols = zip(pdf["_k"].tolist(), pdf["_seg_t"].tolist(), pdf["_seg_o"].tolist(),
+                   pdf["_t"].tolist(), pdf["_fail"].tolist())
+        for k, seg_t, seg_o, t, is_fail in cols:
+            seg = (k, seg_t, seg_o)
+            if seg != cur:
+                if cur is not None and count >= n:
+                    for lst, v in zip(out, (cur[0], first, last, count)):
+                        lst.append(v)
+                cur, count = seg, 0
+            if count and t > first + wait:
+                if count >= n:
+                    for lst, v in zip(out, (k, first, last, count)):
+                        lst.append(v)
+                count = 0
+            if is_fail:
+                if count == 0:
+                    first = t
+                last = t
+                count += 1
+            else:
+                count = 0
+        yield _alerts_frame(*out)
+    if cur is not None and count >= n:
+        yield _alerts_frame([cur[0]], [first], [last], [count])
 
 
 def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
@@ -94,7 +111,8 @@ def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
     ignored.  The state is provably empty right after a success and at any
     row more than ``wait`` after the previous relevant row, so the key's rows
     are cut there into independent segments (found with skew-safe running
-    maxima) and only each segment runs the sequential timer, in pandas.
+    maxima); only the segments run the sequential timer, in one pandas pass
+    per partition over segments in order.
     Returns ``key, first_time, last_time, fails``.
     """
     rel = (df.filter(is_fail | is_success)
@@ -115,5 +133,8 @@ def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
                   chunk=chunk, inclusive=True)
     seg = seg.select("_k", "_t", "_o", "_fail", F.col("_seg._t").alias("_seg_t"),
                      F.col("_seg._o").alias("_seg_o"))
-    return (seg.groupBy("_k", "_seg_t", "_seg_o")
-            .applyInPandas(lambda pdf: _timer_segment(pdf, wait, n), ALERT_SCHEMA))
+    # Whole segments meet in one partition, sorted; one pandas pass per
+    # partition then runs every segment in order.
+    arranged = (seg.repartition("_k", "_seg_t", "_seg_o")
+                .sortWithinPartitions("_k", "_seg_t", "_seg_o", "_t", "_o"))
+    return arranged.mapInPandas(lambda it: _timer_stream(it, wait, n), ALERT_SCHEMA)

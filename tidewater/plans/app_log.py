@@ -21,7 +21,7 @@ from tidewater.sources.topic import header_rows, last_header
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "app_log_records")
+    return read_table(spark, root, "app_log_records", spread=True)
 
 
 # ---------------------------------------------------------------- ingest
@@ -220,7 +220,9 @@ def json_fields(records: DataFrame) -> DataFrame:
     props = F.col("v.properties")
 
     def text(field: str) -> F.Column:
-        return F.coalesce(F.get_json_object("msg_value", f"$.{field}"), F.lit(""))
+        # Scalar fields are parsed as text: numbers keep their digits and
+        # strings lose their quotes, as in the message.
+        return F.coalesce(F.col(f"v.{field}"), F.lit(""))
 
     return good.select(
         "kafka_partition", "kafka_offset", text("eventId").alias("event_id"),

@@ -18,7 +18,7 @@ from tidewater.sources.tables import read_table
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "change_records")
+    return read_table(spark, root, "change_records", spread=True)
 
 
 def decode(records: DataFrame) -> DataFrame:

@@ -27,12 +27,12 @@ def count_words(docs: DataFrame, words) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Counts of space-separated words, case-sensitive."""
-    return count_words(read_table(spark, root, "documents"), words_on_space)
+    return count_words(read_table(spark, root, "documents", spread=True), words_on_space)
 
 
 def word_count_normalized(spark: SparkSession, root: str) -> DataFrame:
     """Counts of lower-cased ASCII word runs."""
-    return count_words(read_table(spark, root, "documents"), normalized_words)
+    return count_words(read_table(spark, root, "documents", spread=True), normalized_words)
 
 
 def counts_by_source(docs: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def word_count_by_source(spark: SparkSession, root: str, out: str | None = None)
     target (``words_<source>``), so every source's table is one folder of the
     same write; the result is all targets read back.
     """
-    counts = counts_by_source(read_table(spark, root, "documents"))
+    counts = counts_by_source(read_table(spark, root, "documents", spread=True))
     out = out or scratch_path(spark, "word_count_by_source")
     write_routes(counts, F.concat(F.lit("words_"), F.col("source")), out)
     return spark.read.parquet(out).select("source", "word", "cnt")
@@ -57,7 +57,7 @@ def word_count_by_source(spark: SparkSession, root: str, out: str | None = None)
 def word_count_rolling_files(spark: SparkSession, root: str, out: str | None = None,
                              max_rows: int = 10_000) -> DataFrame:
     """Word counts written as rolled text part files, then read back."""
-    counts = count_words(read_table(spark, root, "documents"), normalized_words)
+    counts = count_words(read_table(spark, root, "documents", spread=True), normalized_words)
     out = out or scratch_path(spark, "word_count_rolling_files")
     write_rolled_text(counts.select(F.concat_ws("\t", "word", F.col("cnt").cast("string"))
                                     .alias("value")), out, max_rows)

@@ -5,6 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; column pruning and filters reach the scan.
+
+    With ``spread`` a scan that yields fewer partitions than the session's
+    parallelism is redistributed round-robin first, so CPU-heavy row work
+    (JSON parsing, tokenising) uses every core; see ``spread_small_input``.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when its scan is too coarse.
+
+    A small file written as one row group is read by one task.  When the
+    scan has fewer partitions than the cluster's default parallelism the rows
+    are spread evenly (filters and column pruning still reach the scan);
+    otherwise, as for any large input, the DataFrame is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
