@@ -22,15 +22,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_batch={int(batch_id)}")
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_current(spark: SparkSession, path: str, keys: list[str],
+                 by_seq: bool = False) -> DataFrame:
     """The table's current rows: last write per key wins, deletes removed.
 
+    The last write is the highest batch (then ``_seq``); with ``by_seq`` it
+    is the highest ``_seq`` alone, for changes that carry their own source
+    position, so a replayed old change can never override a newer one.
     The winner is chosen with ``max_by`` in a grouped aggregation, which
     combines map-side, so a hot key does not gather its history in one task.
     """
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, "_batch", DELETED, SEQ)]
-    order = [F.col("_batch")]
+    order = [] if by_seq else [F.col("_batch")]
     if SEQ in log.columns:
         order.append(F.col(SEQ))
     deleted = F.col(DELETED) if DELETED in log.columns else F.lit(False)

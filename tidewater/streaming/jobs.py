@@ -178,3 +178,127 @@ def early_fire_stream(purchases: DataFrame, table: str, checkpoint: str,
     writer = (flat.writeStream.outputMode("update").foreachBatch(upsert_into(table))
               .option("checkpointLocation", checkpoint))
     return run_available(writer, every)
+
+
+# ---------------------------------------------------------------- ingest
+
+def ingest_stream(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Typed app events by UTC day plus a quarantine, from a record stream.
+
+    Each micro-batch is parsed once (persisted while both outputs are
+    written) and written into its own batch folder, so a retried batch
+    overwrites itself; the checkpoint holds the offsets to resume from.
+    """
+    from tidewater.functions.timefmt import local_date_from_ms
+    from tidewater.sources.app_log import app_events
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            events, bad = app_events(batch)
+            day = F.date_format(local_date_from_ms(F.col("event_ts")), "yyyy-MM-dd")
+            (events.withColumn("day", day).write.mode("overwrite").partitionBy("day")
+             .parquet(f"{out}/events/_batch={batch_id}"))
+            bad.write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return run_available(records.writeStream.foreachBatch(write)
+                         .option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- CDC
+
+def mirror_stream(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep current images per (table, id) from a change-record stream.
+
+    Each micro-batch contributes its last change per key, stamped with the
+    source position; reading with ``keyed.read_current(..., by_seq=True)``
+    lets the newest position win, so replays and duplicates change nothing.
+    """
+    from tidewater.operators.cdc import changelog, envelopes
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = changelog(envelopes(batch))
+        last = changes.groupBy("table_name", "row_id").agg(
+            F.max_by(F.struct("kind", "image"), F.col("change_pos")).alias("_w"),
+            F.max("change_pos").alias(keyed.SEQ))
+        rows = last.select("table_name", "row_id", F.col("_w.image").alias("image"),
+                           keyed.SEQ, F.col("_w.kind").isin("-U", "-D").alias(keyed.DELETED))
+        keyed.write_batch(rows, table, batch_id)
+
+    return run_available(feed.writeStream.foreachBatch(write)
+                         .option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- lookups
+
+def lookup_stream(plays: DataFrame, load_dim, out: str, checkpoint: str, how: str = "inner",
+                  refresh_seconds: float = 3600.0) -> StreamingQuery:
+    """Enrich each micro-batch with the dimension, re-read after ``refresh_seconds``.
+
+    ``load_dim()`` returns the dimension's current rows keyed by country.
+    The dimension is cached between refreshes and broadcast after a size
+    check, as a lookup cache with expiry would hold it.
+    """
+    import time
+
+    from tidewater.operators.joins import broadcast_if_small
+
+    cache = {"dim": None, "at": 0.0}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = time.monotonic()
+        if cache["dim"] is None or now - cache["at"] >= refresh_seconds:
+            if cache["dim"] is not None:
+                cache["dim"].unpersist()
+            cache["dim"] = load_dim().persist()
+            cache["at"] = now
+        dim = broadcast_if_small(cache["dim"])
+        batch.join(dim, "country", how).write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
+
+    return run_available(plays.writeStream.foreachBatch(write)
+                         .option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- stream joins
+
+def _order_side(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("order_id").alias("o_id"), "user_id", "order_ts",
+                         F.timestamp_millis("order_ts").alias("o_time"))
+
+
+def _payment_side(payments: DataFrame) -> DataFrame:
+    return payments.select(F.col("order_id").alias("p_id"), "pay_id", "pay_money", "pay_ts",
+                           F.timestamp_millis("pay_ts").alias("p_time"))
+
+
+def pair_stream(orders: DataFrame, payments: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Inner join of two streams on order id with no time bound (append).
+
+    Both sides stay in the join state, so every later partner still pairs;
+    the final output equals the batch join.
+    """
+    o, p = _order_side(orders), _payment_side(payments)
+    joined = o.join(p, o.o_id == p.p_id).select(
+        F.col("o_id").alias("order_id"), "order_ts", "pay_id", "pay_money")
+    return run_available(joined.writeStream.format("parquet").option("path", out)
+                         .option("checkpointLocation", checkpoint))
+
+
+def interval_pair_stream(orders: DataFrame, payments: DataFrame, out: str, checkpoint: str,
+                         bound: str = "10 minutes") -> StreamingQuery:
+    """Orders paired with payments within ``bound`` either side, as streams.
+
+    Watermarks on both sides let Spark drop join state once no partner can
+    arrive inside the bound; output is append-only and never retracted.
+    """
+    o = _order_side(orders).withWatermark("o_time", bound)
+    p = _payment_side(payments).withWatermark("p_time", bound)
+    cond = ((o.o_id == p.p_id)
+            & (p.p_time >= o.o_time - F.expr(f"INTERVAL {bound}"))
+            & (p.p_time <= o.o_time + F.expr(f"INTERVAL {bound}")))
+    joined = o.join(p, cond).select(F.col("o_id").alias("order_id"), "user_id", "order_ts",
+                                    "pay_id", "pay_money", "pay_ts")
+    return run_available(joined.writeStream.format("parquet").option("path", out)
+                         .option("checkpointLocation", checkpoint))
