@@ -63,7 +63,7 @@ def test_timer_matches_brute_force(spark, request, which, chunk):
 
 
 def test_timer_fixture_case(spark):
-    # Out-of-order arrival: fail t, fail t+1, success t+5, then a late fail at t+3.
+    # Made-up logins, arriving out of order: fail t, fail t+1, success t+5, late fail t+3.
     t = 1558430842
     rows = [(1, "1035", "fail", t), (2, "1035", "fail", t + 1), (3, "1035", "success", t + 5),
             (4, "1035", "fail", t + 3)]
@@ -81,7 +81,7 @@ def test_consecutive_chunking_is_exact(spark, odd_dir, chunk):
 
 
 def test_keyword_fixture_case(spark):
-    # User 1 sends the keyword five times in 9 s, user 2 once.
+    # Made-up chat: user 1 sends the keyword five times in 9 s, user 2 once.
     rows = [(i, "r", "1", None, "TMD", 1618498576000 + 2000 * i) for i in range(5)]
     rows += [(9, "r", "2", None, "TMD", 1618498576000)]
     df = spark.createDataFrame(rows, "msg_id long, room_id string, user_id string, ip string, "

@@ -69,3 +69,13 @@ def test_sql_script_job(spark, odd_dir):
     from tidewater.plans import scripts
     assert_same(scripts.sql_script_job(spark, odd_dir), odd_dir, scripts.SQL_SCRIPT_JOB_SQL)
     assert_same(scripts.sql_script_job(spark, odd_dir), odd_dir, scripts.SQL_SCRIPT_JOB_SQL)
+
+
+def test_activity_text_files_as_stream(spark, odd_dir, tmp_path):
+    from tidewater.plans import activity as A
+    from tidewater.sources.text import read_log_lines, write_log_files
+    logs = str(tmp_path / "logs")
+    write_log_files(spark.read.parquet(f"{odd_dir}/activity_lines.parquet"), logs)
+    stream = A.activity_fields(read_log_lines(spark, logs, stream=True, files_per_batch=5))
+    jobs.activity_user_counts_stream(stream, str(tmp_path / "t"), str(tmp_path / "cp"))
+    assert_same(jobs.rollup_pv_uv(spark, str(tmp_path / "t")), odd_dir, A.ACTIVITY_PV_UV_SQL)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sources.topic import parse_json_value
+from tidewater.sources.topic import is_good, keep_where_parsed, parse_json_value
 
 IMAGE = T.MapType(T.StringType(), T.StringType())
 
@@ -41,8 +41,9 @@ def envelopes(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
 
     Tombstones (null values), heartbeats and unparsable values are dropped.
     """
-    parsed, good = parse_json_value(F.col(value_col), ENVELOPE)
-    return records.withColumn("e", parsed).filter(good & F.col("e.op").isin(*OPS))
+    parsed, _ = parse_json_value(F.col(value_col), ENVELOPE)
+    tagged = records.withColumn("e", parsed)
+    return keep_where_parsed(tagged, is_good("e") & F.col("e.op").isin(*OPS))
 
 
 def position() -> Column:

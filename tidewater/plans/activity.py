@@ -20,11 +20,16 @@ LINE_CHUNK = 1 << 16
 
 
 def activity_fields(lines: DataFrame) -> DataFrame:
-    """Positional fields of usable lines: ``file_name, line_no, uid, activity, event``."""
+    """Positional fields of usable lines: ``file_name, line_no, uid, activity, event``.
+
+    ``line_no`` is kept when the input has it (tables of lines do, raw text
+    files read as a stream do not).
+    """
     parts = F.split(F.col("line"), ",", -1)
+    position = [c for c in ("file_name", "line_no") if c in lines.columns]
     return (lines.withColumn("_p", parts)
             .filter(F.size("_p") >= 3)
-            .select("file_name", "line_no",
+            .select(*position,
                     F.col("_p")[0].alias("uid"), F.col("_p")[1].alias("activity"),
                     F.col("_p")[2].alias("event")))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timefmt import UTC8_MS, MS_PER_DAY, local_text_from_seconds, ntz_from_ms
+from tidewater.functions.timefmt import MS_PER_DAY, UTC8_MS, local_text_from_seconds
 from tidewater.operators.patterns import timer_alerts, with_following
 from tidewater.sources.tables import read_table
 
@@ -65,12 +65,19 @@ def login_fail_timer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_formats(logins: DataFrame) -> DataFrame:
-    """Local UTC+8 text, zone-free UTC time, epoch ms and UTC+8 day index."""
+    """Local UTC+8 text, that text parsed back to UTC, epoch ms and day index.
+
+    The zone-free UTC time is obtained by parsing the local text and
+    shifting it back by the offset, so the round trip is part of the job.
+    """
     rows = logins.filter(F.col("event_time").isNotNull())
     ms = F.col("event_time") * F.lit(1000)
+    local_text = local_text_from_seconds(F.col("event_time"), UTC8_MS)
+    parsed = F.to_timestamp_ntz(local_text, F.lit("yyyy-MM-dd HH:mm:ss"))
     return rows.select(
-        "log_offset", local_text_from_seconds(F.col("event_time"), UTC8_MS).alias("local_text"),
-        ntz_from_ms(ms).alias("utc_time"), ms.alias("epoch_ms"),
+        "log_offset", local_text.alias("local_text"),
+        F.timestamp_add("MILLISECOND", F.lit(-UTC8_MS), parsed).alias("utc_time"),
+        ms.alias("epoch_ms"),
         F.floor((ms + F.lit(UTC8_MS)) / F.lit(MS_PER_DAY)).cast("long").alias("day_index"))
 
 

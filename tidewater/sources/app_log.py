@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sources.topic import parse_json_value, split_good_bad
+from tidewater.sources.topic import is_good, keep_where_parsed, parse_json_value, split_good_bad
 
 _TEXT_FIELDS = ["deviceId", "deviceType", "eventId", "osName", "osVersion", "appVersion",
                 "releaseChannel", "carrier", "netType", "account", "sessionId",
@@ -40,8 +40,8 @@ def is_new_flag(parsed: str = "v") -> Column:
 
 def parsed_app_log(records: DataFrame) -> DataFrame:
     """Good app-log records (value is a JSON object) with the parsed value as ``v``."""
-    parsed, good = parse_json_value(F.col("msg_value"), APP_EVENT_SCHEMA)
-    return records.withColumn("v", parsed).filter(good)
+    parsed, _ = parse_json_value(F.col("msg_value"), APP_EVENT_SCHEMA)
+    return keep_where_parsed(records.withColumn("v", parsed), is_good("v"))
 
 
 def typed_events(good: DataFrame) -> DataFrame:

@@ -75,6 +75,26 @@ def parse_json_value(col: str | Column, schema: T.StructType) -> tuple[Column, C
     return parsed, good
 
 
+def keep_where_parsed(df: DataFrame, predicate: Column) -> DataFrame:
+    """Filter on a predicate over an already parsed column, parsing only once.
+
+    Catalyst pushes a deterministic filter below the projection that computes
+    its inputs (and below any repartition), inlining ``from_json`` into the
+    filter: every message would be parsed twice, and before a redistribution
+    meant to spread the parsing.  A projection holding a non-deterministic
+    column cannot have filters pushed through it, so a guard column is added
+    beside the parsed one and the filter reads both: the filter stays above
+    the single parse.
+    """
+    guarded = df.withColumn("_guard", F.spark_partition_id())
+    return guarded.filter(F.when(F.col("_guard") >= 0, predicate)).drop("_guard")
+
+
+def is_good(parsed_col: str) -> Column:
+    """True for a parsed column holding a JSON object (no corrupt text)."""
+    return F.col(parsed_col).isNotNull() & F.col(parsed_col)[CORRUPT].isNull()
+
+
 def split_good_bad(records: DataFrame, value_col: str, schema: T.StructType,
                    parsed_name: str = "v") -> tuple[DataFrame, DataFrame]:
     """Split records into parsed good ones and a quarantine of bad ones.
@@ -82,10 +102,10 @@ def split_good_bad(records: DataFrame, value_col: str, schema: T.StructType,
     The quarantine keeps partition, offset and the raw text, so bad messages
     can be inspected or replayed; it never feeds the result.
     """
-    parsed, good = parse_json_value(F.col(value_col), schema)
-    tagged = records.withColumn(parsed_name, parsed).withColumn("_good", good)
-    ok = tagged.filter("_good").drop("_good")
-    bad = (tagged.filter(~F.col("_good"))
+    parsed, _ = parse_json_value(F.col(value_col), schema)
+    tagged = records.withColumn(parsed_name, parsed)
+    ok = keep_where_parsed(tagged, is_good(parsed_name))
+    bad = (keep_where_parsed(tagged, ~is_good(parsed_name))
            .select("kafka_partition", "kafka_offset", F.col(value_col).alias("raw_value")))
     return ok, bad
 

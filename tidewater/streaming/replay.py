@@ -7,6 +7,7 @@ a file stream reads back in arrival order, one slice per micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def stage_slices(df: DataFrame, order: list[str | Column], out: str, slices: int
     spark = df.sparkSession
     try:
         staged = spark.read.parquet(staging)
-    except Exception:
+    except AnalysisException:
         cut = df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
         cut.write.partitionBy("_slice").parquet(staging)
         staged = spark.read.parquet(staging)
