@@ -62,3 +62,19 @@ def test_stream_joins_equal_batch(spark, small_dir, tmp_path):
     assert_same(spark.read.parquet(f"{w}/pairs"), small_dir, O.ORDER_PAYMENT_INNER_SQL)
     jobs.interval_pair_stream(os_, ps_, f"{w}/near", f"{w}/cp2")
     assert_same(spark.read.parquet(f"{w}/near"), small_dir, O.ORDER_PAYMENT_INTERVAL_SQL)
+
+
+def test_daily_pv_uv_stream_emits_closed_days(spark, odd_dir, tmp_path):
+    from tidewater.plans import purchases as P
+    purchases = spark.read.parquet(f"{odd_dir}/purchases.parquet")
+    # Made-up closing row far in the future, so every real day's window closes.
+    closing = spark.sql("select -1L as dim, 0L as user_id, cast(null as bigint) as price, "
+                        "timestamp_ntz'2100-01-01 00:00:00' as row_time")
+    w = str(tmp_path)
+    stage_slices(purchases, ["row_time"], f"{w}/in", 3)
+    closing.write.parquet(f"{w}/in/slice-99999")
+    stream = read_slices(spark, f"{w}/in", purchases.schema)
+    jobs.daily_pv_uv_stream(stream, f"{w}/out", f"{w}/cp")
+    out = spark.read.parquet(f"{w}/out").filter("dim <> -1")
+    assert_same(out.select("window_start", "dim", "pv", "sum_price", "max_price", "min_price", "uv"),
+                odd_dir, P.DAILY_BUCKETED_PV_UV_SQL)

@@ -302,3 +302,33 @@ def interval_pair_stream(orders: DataFrame, payments: DataFrame, out: str, check
                                     "pay_id", "pay_money", "pay_ts")
     return run_available(joined.writeStream.format("parquet").option("path", out)
                          .option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- daily pv/uv
+
+def daily_pv_uv_stream(purchases: DataFrame, out: str, checkpoint: str,
+                       delay: str = "5 seconds", buckets: int = 1024) -> StreamingQuery:
+    """Daily pv, price sum/max/min and exact uv per dim, each day emitted once.
+
+    Streams cannot count distinct values directly, so the first aggregation
+    keys by (day, dim, user bucket, user) and the second merges its rows per
+    (day, dim): each user contributes one row, making uv a plain count.
+    Both aggregations run in append mode on the event-time watermark, so a
+    day's row is written once, when the watermark passes the day's end, and
+    state for closed days is dropped.
+    """
+    ts = F.timestamp_millis(ms_from_ntz(F.col("row_time")))
+    rows = purchases.withColumn("event_time", ts).withWatermark("event_time", delay)
+    per_user = rows.groupBy(F.window("event_time", "1 day").alias("w"), "dim",
+                            F.pmod(F.col("user_id"), F.lit(buckets)).alias("bucket"),
+                            "user_id").agg(
+        F.count(F.lit(1)).alias("pv"), F.sum("price").alias("sum_price"),
+        F.max("price").alias("max_price"), F.min("price").alias("min_price"))
+    per_day = per_user.groupBy("w", "dim").agg(
+        F.sum("pv").cast("long").alias("pv"), F.sum("sum_price").cast("long").alias("sum_price"),
+        F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"),
+        F.count(F.lit(1)).alias("uv"))
+    flat = per_day.select(F.unix_millis("w.start").alias("window_start"), "dim", "pv",
+                          "sum_price", "max_price", "min_price", "uv")
+    return run_available(flat.writeStream.outputMode("append").format("parquet")
+                         .option("path", out).option("checkpointLocation", checkpoint))
