@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.running import Prefix, running
+from tidewater.session import scratch_path
+from tidewater.sinks import keyed
 from tidewater.sources.tables import read_table
 
 # Chunk of line numbers per (file, activity, event) used to split hot groups
@@ -117,9 +119,16 @@ def csv_three_fields(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "_r.uid", "_r.activity", "_r.event"))
 
 
-def activity_pv_uv(spark: SparkSession, root: str) -> DataFrame:
-    """pv and exact uv per activity and event type."""
-    return pv_uv(activity_fields(read_table(spark, root, "activity_lines")))
+def activity_pv_uv(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """pv and exact uv per activity and event type, kept in a keyed table.
+
+    The counts are upserted by (activity, event) and the table's current
+    content is returned; the stream form updates the same kind of table.
+    """
+    table = table or scratch_path(spark, "activity_pv_uv")
+    keyed.write_batch(pv_uv(activity_fields(read_table(spark, root, "activity_lines"))), table, 0)
+    return keyed.read_current(spark, table, ["activity", "event"]).select(
+        "activity", "event", "pv", "uv")
 
 
 def activity_uv_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +141,23 @@ def activity_running_pv_uv(spark: SparkSession, root: str) -> DataFrame:
     return running_pv_uv(activity_fields(read_table(spark, root, "activity_lines")))
 
 
-def activity_lines_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Every line with status, typed fields when ok, reason when bad."""
-    return validate_lines(read_table(spark, root, "activity_lines"))
+def write_validated(checked: DataFrame, out: str) -> tuple[str, str]:
+    """Write ok lines to a typed table and bad lines, with reasons, to a quarantine."""
+    ok_path, bad_path = f"{out}/ok", f"{out}/quarantine"
+    checked.filter(F.col("status") == "ok").write.mode("errorifexists").parquet(ok_path)
+    checked.filter(F.col("status") == "bad").write.mode("errorifexists").parquet(bad_path)
+    return ok_path, bad_path
+
+
+def activity_lines_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every line with status, typed fields when ok, reason when bad.
+
+    Good lines land in a typed table and bad ones in a quarantine folder;
+    both are read back.
+    """
+    out = out or scratch_path(spark, "activity_lines_validate")
+    ok_path, bad_path = write_validated(validate_lines(read_table(spark, root, "activity_lines")), out)
+    return spark.read.parquet(ok_path).unionByName(spark.read.parquet(bad_path))
 
 
 def activity_csv_drop_malformed(spark: SparkSession, root: str) -> DataFrame:

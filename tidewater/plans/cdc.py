@@ -14,6 +14,7 @@ from tidewater.operators.cdc import (changelog, current_images, envelopes,
                                      signed_decimal_from_base64)
 from tidewater.operators.sequence import number_rows
 from tidewater.session import scratch_path
+from tidewater.sinks import keyed
 from tidewater.sources.tables import read_table
 
 
@@ -90,8 +91,21 @@ def scores_mirror(records: DataFrame) -> DataFrame:
                       F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"))
 
 
-def cdc_mirror_scores(spark: SparkSession, root: str) -> DataFrame:
-    return scores_mirror(_feed(spark, root))
+def cdc_mirror_scores(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The scores mirror written as a table keyed by id and read back.
+
+    Rows carry their source position as the upsert sequence, so applying the
+    same changes again leaves the table unchanged.
+    """
+    table = table or scratch_path(spark, "cdc_mirror_scores")
+    cur = current_rows(_feed(spark, root)).filter(F.col("table_name") == "scores")
+    img = F.col("image")
+    rows = cur.select(F.col("row_id").alias("id"), img["name"].alias("name"),
+                      img["gender"].alias("gender"),
+                      F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"),
+                      F.col("change_pos").alias(keyed.SEQ))
+    keyed.write_batch(rows, table, 0)
+    return keyed.read_current(spark, table, ["id"], by_seq=True).select("id", "name", "gender", "score")
 
 
 def avg_score_by_gender(scores: DataFrame) -> DataFrame:

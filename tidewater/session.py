@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
@@ -49,7 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except PySparkNotImplementedError:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "

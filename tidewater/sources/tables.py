@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,7 +25,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     are spread evenly (filters and column pruning still reach the scan);
     otherwise, as for any large input, the DataFrame is returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # A Spark Connect session exposes neither; leave the plan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.timefmt import ms_from_ntz
+from tidewater.functions.timefmt import UTC8_MS, local_day_text, ms_from_ntz
 from tidewater.sinks import keyed
 from tidewater.sources.app_log import event_time_ms, parsed_app_log
 
@@ -144,8 +144,7 @@ def login_minute_counts_stream(logins: DataFrame, table: str, checkpoint: str) -
     date's row, as the job's sink does.
     """
     stamped = logins.withColumn("proc_time", F.current_timestamp()).withColumn(
-        "event_date", F.date_format(F.timestamp_millis(F.col("event_time") * 1000
-                                                       + F.lit(8 * 3_600_000)), "yyyy-MM-dd"))
+        "event_date", local_day_text(F.col("event_time") * 1000, UTC8_MS, "yyyy-MM-dd"))
     counts = stamped.groupBy(F.window("proc_time", "1 minute").alias("w"), "event_date").agg(
         F.count(F.lit(1)).alias("attempts"))
 
