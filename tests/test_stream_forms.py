@@ -78,3 +78,21 @@ def test_daily_pv_uv_stream_emits_closed_days(spark, odd_dir, tmp_path):
     out = spark.read.parquet(f"{w}/out").filter("dim <> -1")
     assert_same(out.select("window_start", "dim", "pv", "sum_price", "max_price", "min_price", "uv"),
                 odd_dir, P.DAILY_BUCKETED_PV_UV_SQL)
+
+
+def test_consecutive_failures_stream_equals_batch(spark, small_dir, tmp_path):
+    from tidewater.plans import login as LG
+    logins = spark.read.parquet(f"{small_dir}/login_events.parquet")
+    w = str(tmp_path)
+    stage_slices(logins, ["log_offset"], f"{w}/in", 4)
+    # Made-up closing login far in the future, so the watermark passes every real row.
+    spark.createDataFrame([(10**12, "closing", None, "success", 4102444800)], logins.schema) \
+        .write.parquet(f"{w}/in/slice-99999")
+    stream = read_slices(spark, f"{w}/in", logins.schema)
+    matches = LG.consecutive_failures_stream(stream)
+    q = (matches.writeStream.outputMode("append").format("parquet").option("path", f"{w}/out")
+         .option("checkpointLocation", f"{w}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{w}/out").collect()), key=str)
+    want = sorted(map(tuple, LG.consecutive_failures(logins).collect()), key=str)
+    assert got == want and len(want) > 0

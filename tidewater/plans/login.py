@@ -42,6 +42,28 @@ def consecutive_failures(logins: DataFrame, within: int = 5,
         F.col("ip_next1").alias("ip2"), F.col("ip_next2").alias("ip3"))
 
 
+CONSECUTIVE_SCHEMA = ("user_id string, first_offset bigint, first_time bigint, ip1 string, "
+                      "ip2 string, ip3 string")
+
+
+def _three_fails(within: int):
+    def match(rows):
+        # rows are [event_time, log_offset, event_type, ip], oldest first
+        if all(r[2] == "fail" for r in rows) and rows[-1][0] - rows[0][0] < within:
+            return rows[0][1], rows[0][0], rows[0][3], rows[1][3], rows[2][3]
+        return None
+    return match
+
+
+def consecutive_failures_stream(logins: DataFrame, within: int = 5,
+                                late: str = "10 seconds") -> DataFrame:
+    """The same alerts on a login stream whose rows may arrive up to ``late`` late."""
+    from tidewater.streaming.patterns import sequence_matches
+    rows = logins.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    return sequence_matches(rows, "user_id", "event_time", "log_offset", ["event_type", "ip"], 3,
+                            _three_fails(within), CONSECUTIVE_SCHEMA, 1000, within * 1000, late)
+
+
 def login_fail_consecutive(spark: SparkSession, root: str) -> DataFrame:
     return consecutive_failures(_logins(spark, root))
 
