@@ -96,3 +96,11 @@ def test_consecutive_failures_stream_equals_batch(spark, small_dir, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(f"{w}/out").collect()), key=str)
     want = sorted(map(tuple, LG.consecutive_failures(logins).collect()), key=str)
     assert got == want and len(want) > 0
+
+
+def test_event_counts_stream_equals_batch(spark, odd_dir, tmp_path):
+    records = spark.read.parquet(f"{odd_dir}/app_log_records.parquet")
+    w = str(tmp_path)
+    stream = _stream(spark, records, ["kafka_ts", "kafka_partition", "kafka_offset"], w)
+    jobs.event_counts_stream(stream, f"{w}/t", f"{w}/cp")
+    assert_same(keyed.read_current(spark, f"{w}/t", ["event_id"]), odd_dir, L.APP_EVENT_COUNTS_SQL)

@@ -331,3 +331,18 @@ def daily_pv_uv_stream(purchases: DataFrame, out: str, checkpoint: str,
                           "sum_price", "max_price", "min_price", "uv")
     return run_available(flat.writeStream.outputMode("append").format("parquet")
                          .option("path", out).option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- app events
+
+def event_counts_stream(records: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Records per eventId and those with an account, as an updating stream.
+
+    Update mode writes only the event ids whose counts changed in a
+    micro-batch; the keyed table's current content equals the batch counts.
+    """
+    good = parsed_app_log(records)
+    counts = good.groupBy(F.col("v.eventId").alias("event_id")).agg(
+        F.count(F.lit(1)).alias("events"), F.count("v.account").alias("with_account"))
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
+                         .option("checkpointLocation", checkpoint))
