@@ -104,3 +104,20 @@ def test_event_counts_stream_equals_batch(spark, odd_dir, tmp_path):
     stream = _stream(spark, records, ["kafka_ts", "kafka_partition", "kafka_offset"], w)
     jobs.event_counts_stream(stream, f"{w}/t", f"{w}/cp")
     assert_same(keyed.read_current(spark, f"{w}/t", ["event_id"]), odd_dir, L.APP_EVENT_COUNTS_SQL)
+
+
+def test_left_join_changelog_stream_applies_to_batch(spark, small_dir, tmp_path):
+    from tidewater.streaming.outer_join import apply_changelog, left_join_changelog_stream
+    orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
+    payments = spark.read.parquet(f"{small_dir}/payments.parquet")
+    w = str(tmp_path)
+    o = _stream(spark, orders, ["order_ts"], f"{w}/o")
+    p = _stream(spark, payments, ["pay_ts"], f"{w}/p")
+    changes = left_join_changelog_stream(o, p)
+    q = (changes.writeStream.outputMode("append").format("parquet").option("path", f"{w}/out")
+         .option("checkpointLocation", f"{w}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    log = spark.read.parquet(f"{w}/out")
+    final = apply_changelog(log, ["order_id", "order_ts", "pay_id", "pay_money"])
+    assert_same(final, small_dir, O.ORDER_PAYMENT_LEFT_SQL)
+    assert log.filter("op = '-D'").count() > 0

@@ -1,0 +1,113 @@
+"""Unbounded left join of two streams, emitted as a changelog.
+
+Spark's own stream-stream outer joins need a time bound and hold back
+unmatched rows until it passes.  Here both streams are tagged and unioned,
+grouped by the join key, and one stateful function per key keeps each
+side's rows and emits changelog rows as rows arrive: an order with no
+payment yet gives a null-padded ``+I``; the first payment of an order
+withdraws each padded row (``-D``) before inserting the joined row; later
+partners only insert.  Applying the changelog gives the batch left join.
+With ``ttl_ms`` a key's state is dropped after that long without rows (in
+event time), so much later partners no longer match.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+OUT_SCHEMA = ("op string, order_id bigint, order_ts bigint, pay_id bigint, pay_money bigint, "
+              "event_ts bigint, part int")
+STATE_SCHEMA = "orders STRING, payments STRING, last_ts BIGINT"
+
+
+def _int_rows(pdf: pd.DataFrame) -> list[tuple]:
+    """Rows of (side, ts, pay_id, pay_money) as Python ints or None, exactly."""
+    cols = [pdf[c].astype("Int64").tolist() for c in ("side", "ts", "pay_id", "pay_money")]
+    return [tuple(None if v is pd.NA else int(v) for v in row) for row in zip(*cols)]
+
+
+def _tagged(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    o = orders.select(F.lit(0).alias("side"), "order_id", F.col("order_ts").alias("ts"),
+                      F.lit(None).cast("long").alias("pay_id"),
+                      F.lit(None).cast("long").alias("pay_money"))
+    p = payments.select(F.lit(1).alias("side"), "order_id", F.col("pay_ts").alias("ts"),
+                        "pay_id", "pay_money")
+    return o.unionByName(p).withColumn("_event_time", F.timestamp_millis("ts"))
+
+
+def left_join_changelog_stream(orders: DataFrame, payments: DataFrame, late: str = "10 seconds",
+                               ttl_ms: int | None = None) -> DataFrame:
+    """Changelog rows of the orders-payments left join, as the streams arrive.
+
+    ``event_ts`` and ``part`` (the row's position in its trigger's output)
+    order the changelog.  Rows without an order id never join: an order
+    without id is emitted padded at once and a payment without one emits
+    nothing.
+    """
+    rows = _tagged(orders, payments).withWatermark("_event_time", late)
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        orders_, pays, last = [], [], None
+        if state.exists:
+            o_json, p_json, last = state.get
+            orders_, pays = json.loads(o_json), json.loads(p_json)
+        incoming = [row for pdf in batches for row in _int_rows(pdf)]
+        # Arrival order inside a batch: time, orders before payments, pay id.
+        incoming.sort(key=lambda r: (-1 if r[1] is None else r[1], r[0],
+                                     -1 if r[2] is None else r[2]))
+        order_id = key[0]
+        out = []
+        for side, ts, pay_id, money in incoming:
+            if side == 0:
+                if order_id is None or not pays:
+                    out.append(("+I", order_id, ts, None, None, ts, 0))
+                    orders_.append([ts, True])
+                else:
+                    for i, (_, p_id, p_money) in enumerate(pays):
+                        out.append(("+I", order_id, ts, p_id, p_money, ts, i))
+                    orders_.append([ts, False])
+            elif order_id is not None:
+                part = 0
+                for row in orders_:
+                    if row[1]:
+                        out.append(("-D", order_id, row[0], None, None, ts, part))
+                        part += 1
+                        row[1] = False
+                    out.append(("+I", order_id, row[0], pay_id, money, ts, part))
+                    part += 1
+                pays.append([ts, pay_id, money])
+            if ts is not None:
+                last = ts if last is None else max(last, ts)
+        if order_id is None:
+            state.remove()
+        else:
+            state.update((json.dumps(orders_), json.dumps(pays), last))
+            if ttl_ms is not None and last is not None:
+                state.setTimeoutTimestamp(max(last + ttl_ms, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["op", "order_id", "order_ts", "pay_id", "pay_money",
+                                             "event_ts", "part"])
+
+    timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms is not None else GroupStateTimeout.NoTimeout
+    return rows.groupBy("order_id").applyInPandasWithState(step, OUT_SCHEMA, STATE_SCHEMA,
+                                                           "append", timeout)
+
+
+def apply_changelog(changes: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows a +I/-D changelog leaves: inserts minus deletes, per distinct row.
+
+    Counted with one aggregation per distinct row, then each surviving row
+    is repeated as many times as it is present.
+    """
+    sign = F.when(F.col("op") == "+I", 1).otherwise(-1)
+    net = changes.groupBy(*columns).agg(F.sum(sign).alias("_n")).filter(F.col("_n") > 0)
+    return (net.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+            .select(*columns))
