@@ -77,3 +77,11 @@ def test_replaying_changes_leaves_mirror_unchanged(spark, odd_dir):
     once = current_images(changelog(envelopes(feed)), ["table_name", "row_id"])
     twice = current_images(changelog(envelopes(feed.unionByName(feed))), ["table_name", "row_id"])
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+
+
+def test_topic_refuses_updating_rows(spark):
+    from tidewater.sinks.topic import refuse_updating
+    changes = spark.createDataFrame([("+I", 1), ("-U", 1), ("+U", 2)], "op string, cnt long")
+    with pytest.raises(ValueError):
+        refuse_updating(changes)
+    refuse_updating(changes.filter("op = '+I'"))

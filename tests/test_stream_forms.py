@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -121,3 +122,24 @@ def test_left_join_changelog_stream_applies_to_batch(spark, small_dir, tmp_path)
     final = apply_changelog(log, ["order_id", "order_ts", "pay_id", "pay_money"])
     assert_same(final, small_dir, O.ORDER_PAYMENT_LEFT_SQL)
     assert log.filter("op = '-D'").count() > 0
+
+
+@pytest.mark.parametrize("which", ["keyword", "repeat"])
+def test_chat_pattern_streams_equal_batch(spark, small_dir, tmp_path, which):
+    from tidewater.plans import chat as CH
+    chat = spark.read.parquet(f"{small_dir}/chat_messages.parquet")
+    w = str(tmp_path)
+    stage_slices(chat, ["ts", "msg_id"], f"{w}/in", 4)
+    # Made-up closing message far in the future, so the watermark passes every real row.
+    spark.createDataFrame([(10**15, "r", "closing", None, "bye", 4102444800000)], chat.schema) \
+        .write.parquet(f"{w}/in/slice-99999")
+    stream = read_slices(spark, f"{w}/in", chat.schema)
+    matches = (CH.keyword_bursts_stream(stream) if which == "keyword"
+               else CH.repeated_messages_stream(stream))
+    q = (matches.writeStream.outputMode("append").format("parquet").option("path", f"{w}/out")
+         .option("checkpointLocation", f"{w}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{w}/out").collect()), key=str)
+    batch = CH.keyword_bursts(chat) if which == "keyword" else CH.repeated_messages(chat)
+    want = sorted(map(tuple, batch.collect()), key=str)
+    assert got == want

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and current dimension rows."""
+"""Join helpers: size-checked broadcast of dimensions."""
 
 from __future__ import annotations
 
@@ -17,12 +17,3 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
-
-
-def latest_by(dim: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` (nulls lowest)."""
-    last = dim.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in order],
-                                               *[F.col(c).alias(f"_{c}") for c in values
-                                                 if c not in order])).alias("_m"))
-    return last.select(key, *[F.col(f"_m.{c}" if c in order else f"_m._{c}").alias(c)
-                              for c in values])

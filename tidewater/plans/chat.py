@@ -62,6 +62,55 @@ def chat_repeat_spam(spark: SparkSession, root: str) -> DataFrame:
     return repeated_messages(_chat(spark, root))
 
 
+def keyword_bursts_stream(chat: DataFrame, keyword: str = "TMD", n: int = 5,
+                          within_ms: int = 10_000, late: str = "10 seconds") -> DataFrame:
+    """``keyword_bursts`` on a chat stream, matched in event-time order.
+
+    Redelivered messages are dropped with a watermarked de-duplication on
+    ``msg_id`` first (redeliveries arrive within ``late`` of the original).
+    """
+    from tidewater.streaming.patterns import sequence_matches
+
+    def match(rows):
+        # rows are [ts, msg_id], oldest first
+        return (rows[0][1], rows[0][0]) if rows[-1][0] < rows[0][0] + within_ms else None
+
+    hits = (_unique_stream(chat, late).filter(F.col("msg") == keyword)
+            .select("user_id", "msg_id", "ts", "_arrival"))
+    return sequence_matches(hits, "user_id", "ts", "msg_id", [], n, match,
+                            "user_id string, first_msg_id bigint, first_ts bigint", 1,
+                            within_ms, None)
+
+
+def repeated_messages_stream(chat: DataFrame, n: int = 5, within_ms: int = 10_000,
+                             late: str = "10 seconds") -> DataFrame:
+    """``repeated_messages`` on a chat stream, matched in event-time order."""
+    from tidewater.streaming.patterns import sequence_matches
+
+    def match(rows):
+        # rows are [ts, msg_id, msg], oldest first
+        first = rows[0][2]
+        if first is not None and all(r[2] == first for r in rows) \
+                and rows[-1][0] - rows[0][0] < within_ms:
+            return rows[0][1], rows[0][0], rows[-1][0], first
+        return None
+
+    msgs = _unique_stream(chat, late).select("user_id", "msg_id", "ts", "msg", "_arrival")
+    return sequence_matches(msgs, "user_id", "ts", "msg_id", ["msg"], n, match,
+                            "user_id string, first_msg_id bigint, first_ts bigint, "
+                            "last_ts bigint, msg string", 1, within_ms, None)
+
+
+def _unique_stream(chat: DataFrame, late: str) -> DataFrame:
+    """Chat rows with redeliveries removed, keeping the watermarked ``_arrival``.
+
+    De-duplication state is kept only ``late`` back; the same watermark then
+    drives the pattern matcher.
+    """
+    stamped = chat.withColumn("_arrival", F.timestamp_millis("ts")).withWatermark("_arrival", late)
+    return stamped.dropDuplicatesWithinWatermark(["msg_id"])
+
+
 def user_labels(chat: DataFrame) -> DataFrame:
     """Suffixed user label, ``user,ip`` with nulls as text, upper-cased message."""
     return chat.select("msg_id", add_suffix(F.col("user_id")).alias("user_label"),

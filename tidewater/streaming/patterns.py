@@ -28,16 +28,20 @@ def _plain(values: list) -> list:
 
 def sequence_matches(events: DataFrame, key: str, time_col: str, tiebreak: str, cols: list[str],
                      n: int, match: Callable[[list[list]], tuple | None], out_schema: str,
-                     time_ms: int, within_ms: int, late: str) -> DataFrame:
+                     time_ms: int, within_ms: int, late: str | None) -> DataFrame:
     """Matches of ``n`` successive rows per key, found as the watermark advances.
 
     ``match`` gets the ``n`` rows ``[time, tiebreak, *cols]`` in order and
     returns the output fields after the key, or ``None``.  ``time_ms`` is the
-    number of milliseconds per unit of ``time_col``.
+    number of milliseconds per unit of ``time_col``.  With ``late`` a
+    watermark of that delay is declared on ``time_col``; with ``None`` the
+    stream must already carry one (a query may declare only one).
     """
     fields = [time_col, tiebreak, *cols]
-    stamped = (events.withColumn("_event_time", F.timestamp_millis(F.col(time_col) * time_ms))
-               .withWatermark("_event_time", late))
+    stamped = events
+    if late is not None:
+        stamped = (events.withColumn("_event_time", F.timestamp_millis(F.col(time_col) * time_ms))
+                   .withWatermark("_event_time", late))
     names = [f.split()[0] for f in out_schema.split(",")]
 
     def step(key_value, batches, state):
