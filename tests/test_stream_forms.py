@@ -143,3 +143,21 @@ def test_chat_pattern_streams_equal_batch(spark, small_dir, tmp_path, which):
     batch = CH.keyword_bursts(chat) if which == "keyword" else CH.repeated_messages(chat)
     want = sorted(map(tuple, batch.collect()), key=str)
     assert got == want
+
+
+def test_failure_timer_stream_equals_batch(spark, odd_dir, tmp_path):
+    from tidewater.plans import login as LG
+    logins = spark.read.parquet(f"{odd_dir}/login_events.parquet")
+    w = str(tmp_path)
+    stage_slices(logins, ["log_offset"], f"{w}/in", 4)
+    # Made-up closing login far in the future, so the watermark passes every real row.
+    spark.createDataFrame([(10**12, "closing", None, "success", 4102444800)], logins.schema) \
+        .write.parquet(f"{w}/in/slice-99999")
+    stream = read_slices(spark, f"{w}/in", logins.schema)
+    q = (LG.failure_timer_stream(stream).writeStream.outputMode("append").format("parquet")
+         .option("path", f"{w}/out").option("checkpointLocation", f"{w}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{w}/out").collect()), key=str)
+    want = sorted(map(tuple, LG.failure_timer(logins).collect()), key=str)
+    assert got == want and len(want) > 0

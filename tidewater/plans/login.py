@@ -82,6 +82,18 @@ def failure_timer(logins: DataFrame, wait: int = 2, n: int = 2,
     return alerts.select(F.col("key").alias("user_id"), "first_time", "last_time", "fails")
 
 
+def failure_timer_stream(logins: DataFrame, wait: int = 2, n: int = 2,
+                         late: str = "10 seconds") -> DataFrame:
+    """``failure_timer`` on a login stream, with event-time timers."""
+    from tidewater.streaming.patterns import timer_alerts_stream
+    rows = (logins.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+                          & F.col("event_type").isin("fail", "success"))
+            .withColumn("is_fail", F.col("event_type") == "fail"))
+    return timer_alerts_stream(rows, "user_id", "event_time", "log_offset", "is_fail", wait, n,
+                               "user_id string, first_time bigint, last_time bigint, fails int",
+                               1000, late)
+
+
 def login_fail_timer(spark: SparkSession, root: str) -> DataFrame:
     return failure_timer(_logins(spark, root))
 

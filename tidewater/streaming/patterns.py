@@ -79,3 +79,64 @@ def sequence_matches(events: DataFrame, key: str, time_col: str, tiebreak: str,
     return (stamped.groupBy(key)
             .applyInPandasWithState(step, out_schema, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+TIMER_STATE_SCHEMA = "pending STRING, first BIGINT, last BIGINT, fails INT"
+
+
+def timer_alerts_stream(events: DataFrame, key: str, time_col: str, tiebreak: str,
+                        fail_col: str, wait: int, n: int, out_schema: str, time_ms: int,
+                        late: str) -> DataFrame:
+    """Failure-timer alerts on a stream, with event-time timers.
+
+    Rows become final as the watermark passes them and run the timer in
+    event-time order (``fail_col`` true for a failure, false for a success;
+    other rows must be filtered out before).  A list whose deadline the
+    watermark has passed can no longer grow, so it is flushed from the
+    timeout; the key's state is removed when nothing is pending.
+    """
+    stamped = (events.withColumn("_event_time", F.timestamp_millis(F.col(time_col) * time_ms))
+               .withWatermark("_event_time", late))
+    names = [f.split()[0] for f in out_schema.split(",")]
+
+    def step(key_value, batches, state):
+        pending, first, last, fails = [], None, None, 0
+        if state.exists:
+            pending_json, first, last, fails = state.get
+            pending, fails = json.loads(pending_json), fails or 0
+        for pdf in batches:
+            pending.extend(_plain(row) for row in
+                           pdf[[time_col, tiebreak, fail_col]].itertuples(index=False, name=None))
+        pending.sort(key=lambda r: (r[0], r[1]))
+        mark = state.getCurrentWatermarkMs()
+        ready = [r for r in pending if r[0] * time_ms <= mark]
+        pending = [r for r in pending if r[0] * time_ms > mark]
+        found = []
+        for t, _, is_fail in ready:
+            if fails and t > first + wait:
+                if fails >= n:
+                    found.append((key_value[0], first, last, fails))
+                fails = 0
+            if is_fail:
+                if fails == 0:
+                    first = t
+                last, fails = t, fails + 1
+            else:
+                fails = 0
+        if fails and (first + wait) * time_ms < mark:
+            if fails >= n:
+                found.append((key_value[0], first, last, fails))
+            fails = 0
+        if pending or fails:
+            wake = [(first + wait) * time_ms + 1] if fails else []
+            wake += [pending[0][0] * time_ms] if pending else []
+            state.update((json.dumps(pending), first, last, fails))
+            state.setTimeoutTimestamp(max(min(wake), mark + 1))
+        else:
+            state.remove()
+        if found:
+            yield pd.DataFrame(found, columns=names)
+
+    return (stamped.groupBy(key)
+            .applyInPandasWithState(step, out_schema, TIMER_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
