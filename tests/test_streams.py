@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -79,3 +80,14 @@ def test_activity_text_files_as_stream(spark, odd_dir, tmp_path):
     stream = A.activity_fields(read_log_lines(spark, logs, stream=True, files_per_batch=5))
     jobs.activity_user_counts_stream(stream, str(tmp_path / "t"), str(tmp_path / "cp"))
     assert_same(jobs.rollup_pv_uv(spark, str(tmp_path / "t")), odd_dir, A.ACTIVITY_PV_UV_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("order_payment_left_stream", "ORDER_PAYMENT_LEFT_SQL"),
+    ("order_payment_interval_stream", "ORDER_PAYMENT_INTERVAL_SQL"),
+    ("cdc_mirror_scores_stream", "CDC_MIRROR_SCORES_SQL")])
+def test_stream_jobs_equal_batch_sql(spark, odd_dir, job, sql):
+    from tidewater.plans import cdc as C
+    from tidewater.plans import orders as O
+    text = getattr(O, sql, None) or getattr(C, sql)
+    assert_same(getattr(ST, job)(spark, odd_dir), odd_dir, text)

@@ -93,3 +93,48 @@ def purchase_early_fire(spark: SparkSession, root: str, work: str | None = None)
 RESUMABLE_SENSOR_COUNT_SQL = """
 select id, count(*)::bigint as readings, sum(vc)::bigint as vc_total
 from sensor_readings group by id"""
+
+
+def order_payment_left_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The unbounded order-payment left join run on two streams.
+
+    The stateful join emits a changelog (padded rows withdrawn when their
+    first payment arrives); applying it gives the final joined table, which
+    equals the batch left join.
+    """
+    from tidewater.streaming.outer_join import apply_changelog, left_join_changelog_stream
+    work = work or scratch_path(spark, "order_payment_left_stream")
+    orders = read_table(spark, root, "shop_orders")
+    payments = read_table(spark, root, "payments")
+    o = _replay(spark, orders, ["order_ts"], f"{work}/orders")
+    p = _replay(spark, payments, ["pay_ts"], f"{work}/payments")
+    changes = left_join_changelog_stream(o, p)
+    jobs.run_available(changes.writeStream.outputMode("append").format("parquet")
+                       .option("path", f"{work}/changes")
+                       .option("checkpointLocation", f"{work}/checkpoint"))
+    return apply_changelog(spark.read.parquet(f"{work}/changes"),
+                           ["order_id", "order_ts", "pay_id", "pay_money"])
+
+
+def order_payment_interval_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Orders paired with payments within 10 minutes, joined as two watermarked streams."""
+    work = work or scratch_path(spark, "order_payment_interval_stream")
+    orders = read_table(spark, root, "shop_orders")
+    payments = read_table(spark, root, "payments")
+    o = _replay(spark, orders, ["order_ts"], f"{work}/orders")
+    p = _replay(spark, payments, ["pay_ts"], f"{work}/payments")
+    jobs.interval_pair_stream(o, p, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def cdc_mirror_scores_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The scores mirror kept by a stream over the change feed, read back by key."""
+    work = work or scratch_path(spark, "cdc_mirror_scores_stream")
+    feed = read_table(spark, root, "change_records")
+    stream = _replay(spark, feed, ["topic", "kafka_partition", "kafka_offset"], work)
+    jobs.mirror_stream(stream, f"{work}/table", f"{work}/checkpoint")
+    cur = keyed.read_current(spark, f"{work}/table", ["table_name", "row_id"], by_seq=True)
+    img = F.col("image")
+    return cur.filter(F.col("table_name") == "scores").select(
+        F.col("row_id").alias("id"), img["name"].alias("name"), img["gender"].alias("gender"),
+        F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"))
