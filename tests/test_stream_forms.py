@@ -161,3 +161,12 @@ def test_failure_timer_stream_equals_batch(spark, odd_dir, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(f"{w}/out").collect()), key=str)
     want = sorted(map(tuple, LG.failure_timer(logins).collect()), key=str)
     assert got == want and len(want) > 0
+
+
+def test_cumulative_windows_from_stream_equal_batch(spark, odd_dir, tmp_path):
+    from tidewater.plans import purchases as P
+    purchases = spark.read.parquet(f"{odd_dir}/purchases.parquet")
+    w = str(tmp_path)
+    jobs.cumulative_steps_stream(_stream(spark, purchases, ["row_time"], w), f"{w}/work")
+    assert_same(jobs.cumulative_from_steps(spark, f"{w}/work"), odd_dir,
+                P.PURCHASE_CUMULATIVE_WINDOWS_SQL)

@@ -69,7 +69,6 @@ def cumulative_windows(purchases: DataFrame, step_ms: int = 5_000,
     to its end with ``sequence``; running sums over the steps of each day (at
     most 17,280 rows per day) give every window.
     """
-    steps_per_period = period_ms // step_ms
     ms = ms_from_ntz(F.col("row_time"))
     rows = purchases.select(
         (F.floor(ms / F.lit(period_ms)) * F.lit(period_ms)).cast("long").alias("day"),
@@ -78,6 +77,19 @@ def cumulative_windows(purchases: DataFrame, step_ms: int = 5_000,
     per_step = rows.groupBy("day", "step").agg(F.sum("price").alias("_price"))
     new_users = (rows.groupBy("day", "user_id").agg(F.min("step").alias("step"))
                  .groupBy("day", "step").agg(F.count(F.lit(1)).alias("_new")))
+    return windows_from_steps(per_step, new_users, step_ms, period_ms)
+
+
+def windows_from_steps(per_step: DataFrame, new_users: DataFrame, step_ms: int,
+                       period_ms: int) -> DataFrame:
+    """Cumulative windows from per-step revenue and per-step new-user counts.
+
+    ``per_step`` has ``day, step, _price``; ``new_users`` has ``day, step,
+    _new``.  Steps are filled from each day's first step to its end and the
+    running sums over a day's steps (at most ``period_ms / step_ms`` rows)
+    give each window's revenue and distinct users.
+    """
+    steps_per_period = period_ms // step_ms
     grid = (per_step.groupBy("day").agg(F.min("step").alias("_s0"))
             .select("day", F.explode(F.sequence("_s0", F.lit(steps_per_period - 1))).alias("step")))
     filled = (grid.join(per_step, ["day", "step"], "left")

@@ -7,6 +7,7 @@ executors, so written tables survive the loss of any one of them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
@@ -45,15 +46,22 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing scratch tables to a machine-local folder
-    would lose them with the executor that wrote them.
+    On a single machine (a ``local`` master) an unset folder is replaced by
+    a fresh temporary one.  On a cluster it must be set: scratch tables in a
+    machine-local folder would be lost with the executor that wrote them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
     if not root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
+            context = spark.sparkContext
+            root = context.getCheckpointDir()
         except PySparkNotImplementedError:
             root = None
+    if not root and context is not None and context.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "

@@ -43,7 +43,8 @@ def upsert_into(table: str):
 
 # ---------------------------------------------------------------- sensors
 
-def sensor_counts_stream(readings: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def sensor_counts_stream(readings: DataFrame, table: str, checkpoint: str,
+                         every: str | None = None) -> StreamingQuery:
     """Readings and level total per sensor, updated into a keyed table.
 
     The running counts live in the checkpoint's state store; only changed
@@ -53,7 +54,7 @@ def sensor_counts_stream(readings: DataFrame, table: str, checkpoint: str) -> St
                                         F.sum(F.col("vc").cast("long")).alias("vc_total"))
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
               .option("checkpointLocation", checkpoint))
-    return run_available(writer)
+    return run_available(writer, every)
 
 
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -63,7 +64,8 @@ def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 # ---------------------------------------------------------------- activity
 
-def activity_user_counts_stream(events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def activity_user_counts_stream(events: DataFrame, table: str, checkpoint: str,
+                                every: str | None = None) -> StreamingQuery:
     """Lines per (activity, event, uid) kept current in a keyed table.
 
     Exact unique visitors on a stream need per-user state; keeping one row
@@ -73,7 +75,7 @@ def activity_user_counts_stream(events: DataFrame, table: str, checkpoint: str)
     counts = events.groupBy("activity", "event", "uid").agg(F.count(F.lit(1)).alias("lines"))
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
               .option("checkpointLocation", checkpoint))
-    return run_available(writer)
+    return run_available(writer, every)
 
 
 def rollup_pv_uv(spark: SparkSession, table: str) -> DataFrame:
@@ -181,7 +183,8 @@ def early_fire_stream(purchases: DataFrame, table: str, checkpoint: str,
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_stream(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def ingest_stream(records: DataFrame, out: str, checkpoint: str,
+                  every: str | None = None) -> StreamingQuery:
     """Typed app events by UTC day plus a quarantine, from a record stream.
 
     Each micro-batch is parsed once (persisted while both outputs are
@@ -203,12 +206,13 @@ def ingest_stream(records: DataFrame, out: str, checkpoint: str) -> StreamingQue
             batch.unpersist()
 
     return run_available(records.writeStream.foreachBatch(write)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint), every)
 
 
 # ---------------------------------------------------------------- CDC
 
-def mirror_stream(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def mirror_stream(feed: DataFrame, table: str, checkpoint: str,
+                  every: str | None = None) -> StreamingQuery:
     """Keep current images per (table, id) from a change-record stream.
 
     Each micro-batch contributes its last change per key, stamped with the
@@ -227,7 +231,7 @@ def mirror_stream(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuer
         keyed.write_batch(rows, table, batch_id)
 
     return run_available(feed.writeStream.foreachBatch(write)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint), every)
 
 
 # ---------------------------------------------------------------- lookups
@@ -335,7 +339,8 @@ def daily_pv_uv_stream(purchases: DataFrame, out: str, checkpoint: str,
 
 # ---------------------------------------------------------------- app events
 
-def event_counts_stream(records: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def event_counts_stream(records: DataFrame, table: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
     """Records per eventId and those with an account, as an updating stream.
 
     Update mode writes only the event ids whose counts changed in a
@@ -345,4 +350,41 @@ def event_counts_stream(records: DataFrame, table: str, checkpoint: str) -> Stre
     counts = good.groupBy(F.col("v.eventId").alias("event_id")).agg(
         F.count(F.lit(1)).alias("events"), F.count("v.account").alias("with_account"))
     return run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint), every)
+
+
+# ---------------------------------------------------------------- cumulative windows
+
+def cumulative_steps_stream(purchases: DataFrame, work: str, step_ms: int = 5_000,
+                            period_ms: int = 86_400_000) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep per-step revenue and each user's first step per day current.
+
+    Two update-mode aggregations feed two keyed tables: revenue per (day,
+    step) and the first step per (day, user).  Neither copies rows per
+    window; ``cumulative_from_steps`` turns the tables into the windows.
+    """
+    ms = ms_from_ntz(F.col("row_time"))
+    rows = purchases.select(
+        (F.floor(ms / F.lit(period_ms)) * F.lit(period_ms)).cast("long").alias("day"),
+        F.floor((ms % F.lit(period_ms)) / F.lit(step_ms)).cast("int").alias("step"),
+        "price", "user_id")
+    steps = rows.groupBy("day", "step").agg(F.sum("price").alias("price"))
+    users = rows.groupBy("day", "user_id").agg(F.min("step").alias("step"))
+    q1 = run_available(steps.writeStream.outputMode("update")
+                       .foreachBatch(upsert_into(f"{work}/steps"))
+                       .option("checkpointLocation", f"{work}/steps_checkpoint"))
+    q2 = run_available(users.writeStream.outputMode("update")
+                       .foreachBatch(upsert_into(f"{work}/users"))
+                       .option("checkpointLocation", f"{work}/users_checkpoint"))
+    return q1, q2
+
+
+def cumulative_from_steps(spark: SparkSession, work: str, step_ms: int = 5_000,
+                          period_ms: int = 86_400_000) -> DataFrame:
+    """The cumulative windows computed from the two keyed step tables."""
+    from tidewater.plans.purchases import windows_from_steps
+    steps = keyed.read_current(spark, f"{work}/steps", ["day", "step"]).withColumnRenamed(
+        "price", "_price")
+    users = keyed.read_current(spark, f"{work}/users", ["day", "user_id"])
+    new_users = users.groupBy("day", "step").agg(F.count(F.lit(1)).alias("_new"))
+    return windows_from_steps(steps, new_users, step_ms, period_ms)
