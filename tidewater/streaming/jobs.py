@@ -127,8 +127,11 @@ def watermark_column_stream(records: DataFrame, out: str, checkpoint: str,
         rows = batch.select("kafka_partition", "kafka_offset", "event_ts",
                             F.lit(wm).cast("long").alias("watermark_ms"),
                             F.lit(batch_id).cast("long").alias("batch_id"))
-        rows.write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
-        top = batch.agg(F.max("event_ts")).first()[0]
+        path = f"{out}/_batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        # The batch's largest event time, read from what was just written
+        # rather than by parsing the messages again.
+        top = batch.sparkSession.read.parquet(path).agg(F.max("event_ts")).first()[0]
         if top is not None and (state["max"] is None or top > state["max"]):
             state["max"] = top
 
