@@ -91,3 +91,26 @@ def test_stream_jobs_equal_batch_sql(spark, odd_dir, job, sql):
     from tidewater.plans import orders as O
     text = getattr(O, sql, None) or getattr(C, sql)
     assert_same(getattr(ST, job)(spark, odd_dir), odd_dir, text)
+
+
+def test_watermark_column_matches_batch_rule(spark, small_dir):
+    streamed = ST.app_log_watermark_column(spark, small_dir)
+    recomputed = jobs.watermark_by_batch(streamed.drop("watermark_ms"), "batch_id", "event_ts", 5_000)
+    got = {(r.kafka_partition, r.kafka_offset): r.watermark_ms for r in streamed.collect()}
+    want = {(r.kafka_partition, r.kafka_offset): r.watermark_ms for r in recomputed.collect()}
+    assert got == want
+
+
+def test_login_minutes_with_supplied_arrival(spark, tmp_path):
+    # Made-up logins with a supplied ingest time: two minutes for one date.
+    rows = [(1, "u1", "fail", 1777852800, "2026-05-04 00:00:10"),
+            (2, "u1", "fail", 1777852801, "2026-05-04 00:00:20"),
+            (3, "u2", "success", 1777852802, "2026-05-04 00:01:05")]
+    schema = "log_offset long, user_id string, event_type string, event_time long, arrived string"
+    df = spark.createDataFrame(rows, schema).withColumn("arrived", F.to_timestamp("arrived"))
+    w = str(tmp_path)
+    stage_slices(df, ["log_offset"], f"{w}/in", 1)
+    stream = read_slices(spark, f"{w}/in", df.schema)
+    jobs.login_minute_counts_stream(stream, f"{w}/t", f"{w}/cp", arrival_col="arrived")
+    got = [(r.event_date, r.attempts) for r in keyed.read_current(spark, f"{w}/t", ["event_date"]).collect()]
+    assert got == [("2026-05-04", 1)]

@@ -128,7 +128,8 @@ def processing_time_stamps(spark: SparkSession, root: str) -> DataFrame:
     logins = _logins(spark, root)
     return logins.select("log_offset", "user_id", "event_type",
                          F.current_timestamp().alias("proc_time"),
-                         F.localtimestamp().alias("local_time"),
+                         F.now().alias("current_ts"),
+                         F.localtimestamp().alias("local_ts"),
                          F.unix_timestamp().alias("epoch_seconds"))
 
 

@@ -118,6 +118,8 @@ def watermark_column_stream(records: DataFrame, out: str, checkpoint: str,
     The watermark follows Spark's rule: the largest event time seen in
     earlier micro-batches minus the delay, never decreasing; it is null in the
     first batch.  Only one number per batch crosses to the driver.
+    ``watermark_by_batch`` computes the same values for a table that carries
+    its micro-batch number.
     """
     state = {"max": None}
     delay = delay_ms
@@ -142,13 +144,17 @@ def watermark_column_stream(records: DataFrame, out: str, checkpoint: str,
 
 # ---------------------------------------------------------------- logins
 
-def login_minute_counts_stream(logins: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def login_minute_counts_stream(logins: DataFrame, table: str, checkpoint: str,
+                               arrival_col: str | None = None) -> StreamingQuery:
     """Login attempts per processing-time minute by event date (UTC+8).
 
     The keyed table is keyed by date, so each minute's count overwrites the
-    date's row, as the job's sink does.
+    date's row, as the job's sink does.  The minute comes from the processing
+    clock, or from ``arrival_col`` (an ingest time carried by the rows) when
+    given, which makes runs repeatable.
     """
-    stamped = logins.withColumn("proc_time", F.current_timestamp()).withColumn(
+    arrival = F.col(arrival_col) if arrival_col else F.current_timestamp()
+    stamped = logins.withColumn("proc_time", arrival).withColumn(
         "event_date", local_day_text(F.col("event_time") * 1000, UTC8_MS, "yyyy-MM-dd"))
     counts = stamped.groupBy(F.window("proc_time", "1 minute").alias("w"), "event_date").agg(
         F.count(F.lit(1)).alias("attempts"))
@@ -391,3 +397,22 @@ def cumulative_from_steps(spark: SparkSession, work: str, step_ms: int = 5_000,
     users = keyed.read_current(spark, f"{work}/users", ["day", "user_id"])
     new_users = users.groupBy("day", "step").agg(F.count(F.lit(1)).alias("_new"))
     return windows_from_steps(steps, new_users, step_ms, period_ms)
+
+
+def watermark_by_batch(df: DataFrame, batch_col: str, time_col: str, delay_ms: int) -> DataFrame:
+    """Add ``watermark_ms``: the watermark in force when each row's batch ran.
+
+    The batch form of the streaming rule: the largest ``time_col`` of all
+    earlier batches minus the delay (null for the first batch).  Only one
+    row per batch is ranked, so the unpartitioned window over batches stays
+    small; the result joins back to the rows.
+    """
+    from pyspark.sql import Window
+
+    from tidewater.operators.joins import broadcast_if_small
+
+    per_batch = df.groupBy(batch_col).agg(F.max(time_col).alias("_top"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(batch_col, (F.max("_top").over(earlier) - F.lit(delay_ms))
+                             .cast("long").alias("watermark_ms"))
+    return df.join(broadcast_if_small(marks), batch_col, "left")
