@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import geo
 from tidewater.sinks.http import json_payloads, post_rows
 from tidewater.sources.app_log import app_events
-from tidewater.sources.http import EndpointError, parse_bodies, poll_once
+from tidewater.sources.http import parse_bodies, poll_once
 
 
 def fake_fetch(method, url, body, timeout):

@@ -40,7 +40,6 @@ CASES = [
     (P.purchase_cumulative_alert, P.PURCHASE_CUMULATIVE_ALERT_SQL),
     (P.daily_total_alert, P.DAILY_TOTAL_ALERT_SQL),
     (P.purchase_stats_per_dim, P.PURCHASE_STATS_PER_DIM_SQL),
-    (P.purchases_csv_roundtrip, P.PURCHASES_CSV_ROUNDTRIP_SQL),
 ]
 
 
@@ -49,3 +48,15 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), d, sql)
+
+
+def test_csv_export_reader(spark, tmp_path):
+    # Made-up export lines: a | quoted field, \N nulls and # note lines.
+    text = "\n".join(["# exported purchase rows", "1,42,100,2026-05-04 00:00:01.250",
+                      "|2|,7,\\N,2026-05-04 10:11:12.000", "# another note",
+                      "3,\\N,5,\\N"])
+    path = tmp_path / "export.csv"
+    path.write_text(text + "\n", encoding="utf-8")
+    rows = sorted(map(tuple, P.read_csv_export(spark, str(path)).collect()), key=lambda r: r[0])
+    assert [r[:3] for r in rows] == [(1, 42, 100), (2, 7, None), (3, None, 5)]
+    assert rows[0][3].isoformat() == "2026-05-04T00:00:01.250000" and rows[2][3] is None

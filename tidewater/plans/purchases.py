@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.timefmt import MS_PER_DAY, ms_from_ntz, ntz_from_ms
-from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
 
 STEPS_PER_DAY = 17_280  # 5-second steps in a day
@@ -144,30 +143,15 @@ CSV_OPTIONS = {"quote": "|", "nullValue": "\\N", "comment": "#",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
 
-def write_csv_export(purchases: DataFrame, out: str, note_every: int = 8) -> None:
-    """Export rows as CSV text with ``|`` quotes, ``\\N`` nulls and ``#`` note lines.
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read purchases exported as CSV: ``|`` quotes, ``\\N`` nulls, ``#`` comment lines.
 
-    A note line follows about one row in ``note_every`` (chosen by a hash of
-    the row), as exports interleave comments with data.
+    The declared schema is applied (nothing is inferred) and comment lines
+    are skipped.
     """
-    line = F.to_csv(F.struct("dim", "user_id", "price", "row_time"),
-                    {k: v for k, v in CSV_OPTIONS.items() if k != "comment"})
-    noted = F.pmod(F.xxhash64("dim", "user_id", "price", "row_time"), F.lit(note_every)) == 0
-    lines = F.when(noted, F.array(line, F.lit("# exported purchase rows"))).otherwise(F.array(line))
-    purchases.select(F.explode(lines).alias("value")).write.mode("errorifexists").text(out)
-
-
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the export back with the declared schema, skipping comment lines."""
     return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
 
-def purchases_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or scratch_path(spark, "purchases_csv")
-    write_csv_export(_purchases(spark, root), out)
-    return read_csv_export(spark, out)
-
-
 DAILY_BUCKETED_PV_UV_SQL = """
 select (epoch_ms(date_trunc('day', row_time)))::bigint as window_start, dim,
        count(*)::bigint as pv, sum(price)::bigint as sum_price, max(price) as max_price,
@@ -210,4 +194,3 @@ select dim, count(*)::bigint as purchases, count(price)::bigint as priced,
        max(price) as max_price
 from purchases group by dim"""
 
-PURCHASES_CSV_ROUNDTRIP_SQL = "select dim, user_id, price, row_time from purchases"
