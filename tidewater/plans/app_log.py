@@ -64,6 +64,7 @@ def launch_counts(records: DataFrame) -> DataFrame:
 
 
 def launches_by_os(spark: SparkSession, root: str) -> DataFrame:
+    """``level, os_name, is_new, launches``: launches per OS and new-user flag plus a total per flag."""
     return launch_counts(_records(spark, root))
 
 
@@ -104,6 +105,7 @@ def flag_new_devices(records: DataFrame) -> DataFrame:
 
 
 def new_device_flag(spark: SparkSession, root: str) -> DataFrame:
+    """``kafka_partition, kafka_offset, device_type, device_id, is_first``: 1 on each device's earliest record."""
     return flag_new_devices(_records(spark, root))
 
 
@@ -116,6 +118,7 @@ def daily_new_device_counts(records: DataFrame) -> DataFrame:
 
 
 def daily_new_devices(spark: SparkSession, root: str) -> DataFrame:
+    """``day, device_type, new_devices``: devices first seen per UTC+8 day and device type."""
     return daily_new_device_counts(_records(spark, root))
 
 
@@ -133,6 +136,7 @@ def product_views(records: DataFrame) -> DataFrame:
 
 
 def daily_product_views(spark: SparkSession, root: str) -> DataFrame:
+    """``product_id, day, views``: product views per product and UTC+8 day (``yyyyMMdd``)."""
     return product_views(_records(spark, root))
 
 
@@ -172,6 +176,7 @@ def page_views_windowed(records: DataFrame, size_ms: int = 10_000,
 
 
 def page_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``window_start, window_end, page_id, views``: page views in 10 s windows sliding by 5 s."""
     return page_views_windowed(_records(spark, root))
 
 
@@ -188,6 +193,7 @@ def top_pages(windowed: DataFrame, n: int = 2) -> DataFrame:
 
 
 def topn_pages_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """``window_start, window_end, page_rank, page_id, views``: the two most viewed pages per window."""
     return top_pages(page_views_windowed(_records(spark, root)))
 
 
@@ -203,14 +209,17 @@ def header_summary(records: DataFrame) -> DataFrame:
 
 
 def topic_header_sdk(spark: SparkSession, root: str) -> DataFrame:
+    """``kafka_partition, kafka_offset, kafka_ts, sdk, header_count`` for every record."""
     return header_summary(_records(spark, root))
 
 
 def app_log_headers_exploded(spark: SparkSession, root: str) -> DataFrame:
+    """``kafka_partition, kafka_offset, pos, header_key, header_value``: one row per header."""
     return header_rows(_records(spark, root), keep_empty=False)
 
 
 def app_log_headers_outer(spark: SparkSession, root: str) -> DataFrame:
+    """As the exploded headers, with one row of nulls for a record without headers."""
     return header_rows(_records(spark, root), keep_empty=True)
 
 
@@ -232,6 +241,7 @@ def json_fields(records: DataFrame) -> DataFrame:
 
 
 def app_log_json_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level message fields as text ("" when missing) plus product id and property count."""
     return json_fields(_records(spark, root))
 
 
@@ -243,6 +253,7 @@ def event_counts(records: DataFrame) -> DataFrame:
 
 
 def app_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``event_id, events, with_account``: records per event id and those carrying an account."""
     return event_counts(_records(spark, root))
 
 

@@ -30,6 +30,7 @@ def decode(records: DataFrame) -> DataFrame:
 
 
 def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
+    """``kafka_partition, kafka_offset, topic, kind, table_name, row_id, image``: the changelog rows."""
     return decode(_feed(spark, root))
 
 
@@ -52,6 +53,7 @@ def members_typed(records: DataFrame) -> DataFrame:
 
 
 def cdc_members_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed member images (dates, instants, decimals, flags) of r, c and u envelopes."""
     return members_typed(_feed(spark, root))
 
 
@@ -74,6 +76,7 @@ def simplify(records: DataFrame) -> DataFrame:
 
 
 def cdc_simplify(spark: SparkSession, root: str) -> DataFrame:
+    """``kafka_partition, kafka_offset, db, table_name, op_name, before, after`` per envelope."""
     return simplify(_feed(spark, root))
 
 
@@ -114,6 +117,7 @@ def avg_score_by_gender(scores: DataFrame) -> DataFrame:
 
 
 def cdc_avg_score_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """``gender, students, avg_score`` over the current scores rows."""
     return avg_score_by_gender(scores_mirror(_feed(spark, root)))
 
 
@@ -126,6 +130,7 @@ def top_names_per_gender(scores: DataFrame, n: int = 2) -> DataFrame:
 
 
 def cdc_top2_per_gender(spark: SparkSession, root: str) -> DataFrame:
+    """``gender, name_rank, name, total``: the two names with the highest total score."""
     return top_names_per_gender(scores_mirror(_feed(spark, root)))
 
 
@@ -147,6 +152,7 @@ def ordered_feed(records: DataFrame) -> DataFrame:
 
 
 def cdc_ordered_feed(spark: SparkSession, root: str) -> DataFrame:
+    """``table_name, seq, op, id, is_snapshot``: each table's de-duplicated feed, snapshot first."""
     return ordered_feed(_feed(spark, root))
 
 
@@ -195,6 +201,7 @@ def sync_database(records: DataFrame, out: str, name: str = "sink_%s") -> DataFr
 
 
 def cdc_sync_database(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``target, id`` of every row left in the replicated ``sink_<table>`` tables."""
     return sync_database(_feed(spark, root), out or scratch_path(spark, "cdc_sync_database"))
 
 
@@ -208,6 +215,7 @@ def key_value_columns(records: DataFrame) -> DataFrame:
 
 
 def change_key_value_columns(spark: SparkSession, root: str) -> DataFrame:
+    """``topic, kafka_partition, kafka_offset, key_id, op, ts_ms`` from message key and value."""
     return key_value_columns(_feed(spark, root))
 
 

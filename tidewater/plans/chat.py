@@ -40,6 +40,7 @@ def keyword_bursts(chat: DataFrame, keyword: str = "TMD", n: int = 5, within_ms:
 
 
 def chat_keyword_spam(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, first_msg_id, first_ts`` for each burst of five keyword messages in 10 s."""
     return keyword_bursts(_chat(spark, root))
 
 
@@ -59,6 +60,7 @@ def repeated_messages(chat: DataFrame, n: int = 5, within_ms: int = 10_000,
 
 
 def chat_repeat_spam(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, first_msg_id, first_ts, last_ts, msg`` for five equal messages in a row in 10 s."""
     return repeated_messages(_chat(spark, root))
 
 
@@ -119,6 +121,7 @@ def user_labels(chat: DataFrame) -> DataFrame:
 
 
 def chat_user_labels(spark: SparkSession, root: str) -> DataFrame:
+    """``msg_id, user_label, user_ip, upper_msg`` for every chat row."""
     return user_labels(_chat(spark, root))
 
 

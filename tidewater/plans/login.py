@@ -65,6 +65,7 @@ def consecutive_failures_stream(logins: DataFrame, within: int = 5,
 
 
 def login_fail_consecutive(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, first_offset, first_time, ip1, ip2, ip3`` for each run of three failures."""
     return consecutive_failures(_logins(spark, root))
 
 
@@ -95,6 +96,7 @@ def failure_timer_stream(logins: DataFrame, wait: int = 2, n: int = 2,
 
 
 def login_fail_timer(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, first_time, last_time, fails`` for each failure list that fired an alert."""
     return failure_timer(_logins(spark, root))
 
 
@@ -116,6 +118,7 @@ def time_formats(logins: DataFrame) -> DataFrame:
 
 
 def login_time_formats(spark: SparkSession, root: str) -> DataFrame:
+    """``log_offset, local_text, utc_time, epoch_ms, day_index`` per login with a time."""
     return time_formats(_logins(spark, root))
 
 

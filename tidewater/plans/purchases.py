@@ -42,6 +42,7 @@ def bucketed_daily(purchases: DataFrame, buckets: int = 1024) -> DataFrame:
 
 
 def daily_bucketed_pv_uv(spark: SparkSession, root: str) -> DataFrame:
+    """``window_start, dim, pv, sum_price, max_price, min_price, uv`` per UTC day."""
     return bucketed_daily(_purchases(spark, root))
 
 
@@ -55,6 +56,7 @@ def daily_windows(purchases: DataFrame) -> DataFrame:
 
 
 def purchase_daily_window(spark: SparkSession, root: str) -> DataFrame:
+    """``window_start, window_end, dim, purchases, revenue`` per one-day window."""
     return daily_windows(_purchases(spark, root))
 
 
@@ -102,6 +104,7 @@ def windows_from_steps(per_step: DataFrame, new_users: DataFrame, step_ms: int,
 
 
 def purchase_cumulative_windows(spark: SparkSession, root: str) -> DataFrame:
+    """``window_start, window_end, sum_price, distinct_users`` per cumulative window."""
     return cumulative_windows(_purchases(spark, root))
 
 
@@ -120,6 +123,7 @@ def daily_totals(purchases: DataFrame, offset_hours: int = 8, limit: int = 10_00
 
 
 def daily_total_alert(spark: SparkSession, root: str) -> DataFrame:
+    """``day, last_time, total, alert`` per UTC+8 day."""
     return daily_totals(_purchases(spark, root))
 
 
@@ -135,6 +139,7 @@ def dim_stats(purchases: DataFrame) -> DataFrame:
 
 
 def purchase_stats_per_dim(spark: SparkSession, root: str) -> DataFrame:
+    """``dim, purchases, priced, avg_price, avg_price_int, max_price``."""
     return dim_stats(_purchases(spark, root))
 
 

@@ -37,6 +37,7 @@ def running_sum(readings: DataFrame, chunk: int | None = SEQ_CHUNK) -> DataFrame
 
 
 def sensor_running_sum(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, id, ts, vc, vc_sum``: the sensor's running level total per reading."""
     return running_sum(_readings(spark, root))
 
 
@@ -49,6 +50,7 @@ def running_max(readings: DataFrame, chunk: int | None = SEQ_CHUNK) -> DataFrame
 
 
 def sensor_running_max(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, id, first_ts, vc_max``: running maximum with the first reading's time."""
     return running_max(_readings(spark, root))
 
 
@@ -63,6 +65,7 @@ def running_max_by(readings: DataFrame, chunk: int | None = SEQ_CHUNK) -> DataFr
 
 
 def sensor_running_max_by(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, id, max_seq, max_ts, max_vc``: the reading with the highest level so far."""
     return running_max_by(_readings(spark, root))
 
 
@@ -73,6 +76,7 @@ def running_reduce(readings: DataFrame, chunk: int | None = SEQ_CHUNK) -> DataFr
 
 
 def sensor_running_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, id, ts, vc_sum``: own time and the running level total."""
     return running_reduce(_readings(spark, root))
 
 
@@ -83,6 +87,7 @@ def running_count_sum(readings: DataFrame, chunk: int | None = SEQ_CHUNK) -> Dat
 
 
 def sensor_running_count_sum(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, id, cnt, vc_total``: running reading count and level total."""
     return running_count_sum(_readings(spark, root))
 
 
@@ -95,6 +100,7 @@ def delta_alarms(readings: DataFrame, limit: int = 20, chunk: int | None = SEQ_C
 
 
 def sensor_delta_alarm(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, id, ts, vc, prev_vc`` for level jumps of 20 or more."""
     return delta_alarms(_readings(spark, root))
 
 
@@ -121,10 +127,12 @@ def count_changelog(readings: DataFrame, retract: bool, chunk: int | None = SEQ_
 
 
 def sensor_count_retract(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, pos, op, id, cnt``: the per-sensor count as a retract changelog."""
     return count_changelog(_readings(spark, root), retract=True)
 
 
 def sensor_count_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """``recv_seq, op, id, cnt``: the per-sensor count as an upsert changelog."""
     return count_changelog(_readings(spark, root), retract=False)
 
 
@@ -140,6 +148,7 @@ def write_bucketed(readings: DataFrame, out: str, n: int = 16) -> None:
 
 
 def sensor_bucket_layout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Readings with ``bucket``, written co-located by sensor into 16 bucket folders."""
     out = out or scratch_path(spark, "sensor_buckets")
     write_bucketed(_readings(spark, root), out)
     return spark.read.parquet(out).select("recv_seq", "id", "ts", "vc", "bucket")
@@ -151,6 +160,7 @@ def rebalance(df: DataFrame, n: int = 8) -> DataFrame:
 
 
 def sensor_rebalance(spark: SparkSession, root: str) -> DataFrame:
+    """The readings spread evenly over 8 partitions."""
     return rebalance(_readings(spark, root).select("recv_seq", "id", "ts", "vc"))
 
 

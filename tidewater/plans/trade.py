@@ -60,6 +60,7 @@ def with_delete_flag(messages: DataFrame) -> DataFrame:
 
 
 def trade_delete_flag(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product code: its last message's values and ``delete_sign``."""
     return with_delete_flag(_messages(spark, root))
 
 

@@ -42,11 +42,13 @@ def enrich(plays: DataFrame, areas: DataFrame, how: str) -> DataFrame:
 
 
 def video_area_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Plays with the sales area of their country; plays of unknown countries are dropped."""
     plays = _plays(spark, root)
     return enrich(plays, read_table(spark, root, "country_areas"), "inner").select(*PLAY_COLUMNS, "area")
 
 
 def video_area_lookup_left(spark: SparkSession, root: str) -> DataFrame:
+    """Every play with the sales area of its country, null when unknown."""
     plays = _plays(spark, root)
     return enrich(plays, read_table(spark, root, "country_areas"), "left").select(*PLAY_COLUMNS, "area")
 
@@ -66,6 +68,7 @@ def overwrite_name(items: DataFrame, dim: DataFrame, key: str, dim_key: str,
 
 
 def lineitem_part_name(spark: SparkSession, root: str) -> DataFrame:
+    """``l_orderkey, l_linenumber, l_partkey, name``: each line item with its part's name."""
     items = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey")
     return overwrite_name(items, read_table(spark, root, "part"), "l_partkey", "p_partkey", "p_name")
 
@@ -80,6 +83,7 @@ def top_videos(plays: DataFrame, n: int = 2) -> DataFrame:
 
 
 def top_videos_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """``country, vid_rank, vid, plays``: the two most played videos per country."""
     return top_videos(_plays(spark, root))
 
 
@@ -90,6 +94,7 @@ def country_stats(plays: DataFrame) -> DataFrame:
 
 
 def country_play_stats(spark: SparkSession, root: str) -> DataFrame:
+    """``country, plays, plays_with_uid, users, first_start`` per country."""
     return country_stats(_plays(spark, root))
 
 
