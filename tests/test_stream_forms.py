@@ -170,3 +170,14 @@ def test_cumulative_windows_from_stream_equal_batch(spark, odd_dir, tmp_path):
     jobs.cumulative_steps_stream(_stream(spark, purchases, ["row_time"], w), f"{w}/work")
     assert_same(jobs.cumulative_from_steps(spark, f"{w}/work"), odd_dir,
                 P.PURCHASE_CUMULATIVE_WINDOWS_SQL)
+
+
+def test_running_sum_stream_equals_batch(spark, odd_dir, tmp_path):
+    from tidewater.plans import sensor as S
+    readings = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet")
+    w = str(tmp_path)
+    out = S.running_sum_stream(_stream(spark, readings, ["recv_seq"], w))
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", f"{w}/out")
+         .option("checkpointLocation", f"{w}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert_same(spark.read.parquet(f"{w}/out"), odd_dir, S.SENSOR_RUNNING_SUM_SQL)

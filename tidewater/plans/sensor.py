@@ -36,6 +36,14 @@ def running_sum(readings: DataFrame, chunk: int | None = SEQ_CHUNK) -> DataFrame
     return out.select("recv_seq", "id", "ts", "vc", "vc_sum")
 
 
+def running_sum_stream(readings: DataFrame) -> DataFrame:
+    """``running_sum`` on a stream of readings, in arrival (``recv_seq``) order."""
+    from tidewater.streaming.patterns import running_stream
+    out = running_stream(readings, "id", "recv_seq", [("vc_sum", "sum", "vc")], ["ts", "vc"],
+                         "id string, recv_seq bigint, ts bigint, vc int, vc_sum bigint")
+    return out.select("recv_seq", "id", "ts", "vc", "vc_sum")
+
+
 def sensor_running_sum(spark: SparkSession, root: str) -> DataFrame:
     """``recv_seq, id, ts, vc, vc_sum``: the sensor's running level total per reading."""
     return running_sum(_readings(spark, root))

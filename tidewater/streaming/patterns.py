@@ -12,18 +12,35 @@ start from it.
 from __future__ import annotations
 
 import json
+import math
 from typing import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 STATE_SCHEMA = "pending STRING, tail STRING"
 
 
-def _plain(values: list) -> list:
-    return [v.item() if hasattr(v, "item") else (None if v is pd.NA else v) for v in values]
+def _plain(values) -> list:
+    """Python values from a pandas row: nulls (None, NA, NaN) as None, numpy scalars unwrapped."""
+    out = []
+    for v in values:
+        if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+            out.append(None)
+        else:
+            out.append(v.item() if hasattr(v, "item") else v)
+    return out
+
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _integral_columns(df: DataFrame, cols: list[str]) -> dict[str, str]:
+    """Nullable-integer dtypes for the integral columns, so nulls do not turn them into floats."""
+    return {c: "Int64" for c in cols if isinstance(df.schema[c].dataType, _INTEGRAL)}
 
 
 def sequence_matches(events: DataFrame, key: str, time_col: str, tiebreak: str, cols: list[str],
@@ -140,3 +157,44 @@ def timer_alerts_stream(events: DataFrame, key: str, time_col: str, tiebreak: st
     return (stamped.groupBy(key)
             .applyInPandasWithState(step, out_schema, TIMER_STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+RUNNING_STATE_SCHEMA = "acc STRING"
+
+_FOLD = {
+    "sum": lambda acc, v: acc if v is None else (v if acc is None else acc + v),
+    "count": lambda acc, v: (acc or 0) + (0 if v is None else 1),
+    "max": lambda acc, v: acc if v is None else (v if acc is None else max(acc, v)),
+    "min": lambda acc, v: acc if v is None else (v if acc is None else min(acc, v)),
+}
+
+
+def running_stream(events: DataFrame, key: str, order: str, specs: list[tuple[str, str, str]],
+                   carry: list[str], out_schema: str) -> DataFrame:
+    """Running aggregates per key on a stream, one output row per input row.
+
+    ``specs`` are ``(output, kind, column)`` with kind sum, count (non-null
+    values), max or min.  A key's accumulators live in its state; each
+    micro-batch's rows are folded in ``order`` (arrival order, e.g. a
+    sequence number), and ``carry`` columns are copied to the output.
+    """
+    names = [f.split()[0] for f in out_schema.split(",")]
+    cols = [order, *carry, *[c for _, _, c in specs]]
+    dtypes = _integral_columns(events, cols)
+
+    def step(key_value, batches, state):
+        acc = json.loads(state.get[0]) if state.exists else [None] * len(specs)
+        rows = [_plain(r) for pdf in batches
+                for r in pdf[cols].astype(dtypes).itertuples(index=False, name=None)]
+        rows.sort(key=lambda r: r[0])
+        out = []
+        for row in rows:
+            values = row[1 + len(carry):]
+            acc = [_FOLD[kind](a, v) for a, (_, kind, _), v in zip(acc, specs, values)]
+            out.append((key_value[0], *row[:1 + len(carry)], *acc))
+        state.update((json.dumps(acc),))
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
+    return events.groupBy(key).applyInPandasWithState(
+        step, out_schema, RUNNING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
