@@ -171,6 +171,7 @@ def sync_database(records: DataFrame, out: str, name: str = "sink_%s") -> DataFr
     keys = (env.groupBy(F.col("e.source.table").alias("table_name"))
             .agg(F.collect_set(F.json_object_keys("msg_key")).alias("key_sets"),
                  F.count(F.lit(1)).alias("n")))
+    # One row per captured table: the table layout, not the data.
     layout = {r.table_name: r.key_sets for r in keys.collect()}
     for table, key_sets in layout.items():
         if not key_sets or any(not k for k in key_sets):
@@ -184,6 +185,8 @@ def sync_database(records: DataFrame, out: str, name: str = "sink_%s") -> DataFr
     columns = (staged.select("table_name", F.explode(F.map_keys("image")).alias("c"))
                .groupBy("table_name").agg(F.sort_array(F.collect_set("c")).alias("cols")))
     results = []
+    # One row per table with its column names; each table is then written
+    # from its own partition of the staged state.
     for r in columns.collect():
         target = name % r.table_name
         rows = staged.filter(F.col("table_name") == r.table_name)
