@@ -7,6 +7,8 @@ and rank over the mirrors, and replicate every captured table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,8 +91,8 @@ def scores_mirror(records: DataFrame) -> DataFrame:
     """The current ``scores`` table: id, name, gender, score."""
     cur = current_rows(records).filter(F.col("table_name") == "scores")
     img = F.col("image")
-    return cur.select(F.col("row_id").alias("id"), img["name"].alias("name"),
-                      img["gender"].alias("gender"),
+    return cur.select(F.col("row_id").alias("id"), F.try_element_at(img, F.lit("name")).alias("name"),
+                      F.try_element_at(img, F.lit("gender")).alias("gender"),
                       F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"))
 
 
@@ -103,8 +105,8 @@ def cdc_mirror_scores(spark: SparkSession, root: str, table: str | None = None)
     table = table or scratch_path(spark, "cdc_mirror_scores")
     cur = current_rows(_feed(spark, root)).filter(F.col("table_name") == "scores")
     img = F.col("image")
-    rows = cur.select(F.col("row_id").alias("id"), img["name"].alias("name"),
-                      img["gender"].alias("gender"),
+    rows = cur.select(F.col("row_id").alias("id"), F.try_element_at(img, F.lit("name")).alias("name"),
+                      F.try_element_at(img, F.lit("gender")).alias("gender"),
                       F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"),
                       F.col("change_pos").alias(keyed.SEQ))
     keyed.write_batch(rows, table, 0)
@@ -184,19 +186,24 @@ def sync_database(records: DataFrame, out: str, name: str = "sink_%s") -> DataFr
     staged = spark.read.parquet(staged_path)
     columns = (staged.select("table_name", F.explode(F.map_keys("image")).alias("c"))
                .groupBy("table_name").agg(F.sort_array(F.collect_set("c")).alias("cols")))
-    results = []
     # One row per table with its column names; each table is then written
     # from its own partition of the staged state.
-    for r in columns.collect():
-        target = name % r.table_name
-        rows = staged.filter(F.col("table_name") == r.table_name)
-        typed = rows.select(*[F.col("image")[c].alias(c) for c in r.cols])
+    tables = [(name % r.table_name, r.table_name, r.cols) for r in columns.collect()]
+
+    def write_target(target: str, table: str, cols: list[str]) -> DataFrame:
+        rows = staged.filter(F.col("table_name") == table)
+        typed = rows.select(*[F.try_element_at("image", F.lit(c)).alias(c) for c in cols])
         typed = typed.withColumn("id", F.col("id").try_cast("long"))
         path = f"{out}/{target}"
         typed.write.mode("errorifexists").parquet(path)
-        results.append(spark.read.parquet(path).select(F.lit(target).alias("target"), "id"))
-    if not results:
+        return spark.read.parquet(path).select(F.lit(target).alias("target"), "id")
+
+    if not tables:
         return spark.createDataFrame([], "target string, id bigint")
+    # The targets are independent jobs; submitting them together lets the
+    # scheduler run them side by side instead of one table after another.
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        results = list(pool.map(lambda t: write_target(*t), tables))
     out_df = results[0]
     for df in results[1:]:
         out_df = out_df.unionByName(df)

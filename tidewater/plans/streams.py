@@ -136,5 +136,5 @@ def cdc_mirror_scores_stream(spark: SparkSession, root: str, work: str | None =
     cur = keyed.read_current(spark, f"{work}/table", ["table_name", "row_id"], by_seq=True)
     img = F.col("image")
     return cur.filter(F.col("table_name") == "scores").select(
-        F.col("row_id").alias("id"), img["name"].alias("name"), img["gender"].alias("gender"),
+        F.col("row_id").alias("id"), F.try_element_at(img, F.lit("name")).alias("name"), F.try_element_at(img, F.lit("gender")).alias("gender"),
         F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"))
