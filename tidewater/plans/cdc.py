@@ -87,13 +87,18 @@ def current_rows(records: DataFrame) -> DataFrame:
     return current_images(changelog(envelopes(records)), ["table_name", "row_id"])
 
 
+def score_columns(image: str = "image", id_col: str = "row_id") -> list[F.Column]:
+    """Typed ``id, name, gender, score`` of a scores row image held as a string map."""
+    def field(name: str) -> F.Column:
+        return F.try_element_at(image, F.lit(name))
+    return [F.col(id_col).alias("id"), field("name").alias("name"),
+            field("gender").alias("gender"), field("score").try_cast("double").alias("score")]
+
+
 def scores_mirror(records: DataFrame) -> DataFrame:
     """The current ``scores`` table: id, name, gender, score."""
     cur = current_rows(records).filter(F.col("table_name") == "scores")
-    img = F.col("image")
-    return cur.select(F.col("row_id").alias("id"), F.try_element_at(img, F.lit("name")).alias("name"),
-                      F.try_element_at(img, F.lit("gender")).alias("gender"),
-                      F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"))
+    return cur.select(*score_columns())
 
 
 def cdc_mirror_scores(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -104,11 +109,7 @@ def cdc_mirror_scores(spark: SparkSession, root: str, table: str | None = None)
     """
     table = table or scratch_path(spark, "cdc_mirror_scores")
     cur = current_rows(_feed(spark, root)).filter(F.col("table_name") == "scores")
-    img = F.col("image")
-    rows = cur.select(F.col("row_id").alias("id"), F.try_element_at(img, F.lit("name")).alias("name"),
-                      F.try_element_at(img, F.lit("gender")).alias("gender"),
-                      F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"),
-                      F.col("change_pos").alias(keyed.SEQ))
+    rows = cur.select(*score_columns(), F.col("change_pos").alias(keyed.SEQ))
     keyed.write_batch(rows, table, 0)
     return keyed.read_current(spark, table, ["id"], by_seq=True).select("id", "name", "gender", "score")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.plans.cdc import score_columns
 from tidewater.session import scratch_path
 from tidewater.sinks import keyed
 from tidewater.sources.tables import read_table
@@ -134,7 +135,4 @@ def cdc_mirror_scores_stream(spark: SparkSession, root: str, work: str | None =
     stream = _replay(spark, feed, ["topic", "kafka_partition", "kafka_offset"], work)
     jobs.mirror_stream(stream, f"{work}/table", f"{work}/checkpoint")
     cur = keyed.read_current(spark, f"{work}/table", ["table_name", "row_id"], by_seq=True)
-    img = F.col("image")
-    return cur.filter(F.col("table_name") == "scores").select(
-        F.col("row_id").alias("id"), F.try_element_at(img, F.lit("name")).alias("name"), F.try_element_at(img, F.lit("gender")).alias("gender"),
-        F.try_element_at(img, F.lit("score")).try_cast("double").alias("score"))
+    return cur.filter(F.col("table_name") == "scores").select(*score_columns())
