@@ -41,8 +41,7 @@ def envelopes(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
 
     Tombstones (null values), heartbeats and unparsable values are dropped.
     """
-    parsed, _ = parse_json_value(F.col(value_col), ENVELOPE)
-    tagged = records.withColumn("e", parsed)
+    tagged = records.withColumn("e", parse_json_value(F.col(value_col), ENVELOPE))
     return keep_where_parsed(tagged, is_good("e") & F.col("e.op").isin(*OPS))
 
 

@@ -40,7 +40,7 @@ def is_new_flag(parsed: str = "v") -> Column:
 
 def parsed_app_log(records: DataFrame) -> DataFrame:
     """Good app-log records (value is a JSON object) with the parsed value as ``v``."""
-    parsed, _ = parse_json_value(F.col("msg_value"), APP_EVENT_SCHEMA)
+    parsed = parse_json_value(F.col("msg_value"), APP_EVENT_SCHEMA)
     return keep_where_parsed(records.withColumn("v", parsed), is_good("v"))
 
 

@@ -62,17 +62,16 @@ def with_schema_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
 
 
-def parse_json_value(col: str | Column, schema: T.StructType) -> tuple[Column, Column]:
+def parse_json_value(col: str | Column, schema: T.StructType) -> Column:
     """Parse a JSON object column by a declared schema.
 
-    Returns ``(parsed, is_good)``.  A value is good when it is a JSON object;
-    null, truncated and non-object values (arrays, strings, numbers) are bad.
-    Fields are matched by exact name; absent fields are null.
+    Fields are matched by exact name and absent fields are null.  Text that
+    is not a JSON object (null, truncated, an array, a string or a number)
+    leaves its raw text in the corrupt-record field; ``is_good`` tells the
+    two apart on the parsed column.
     """
-    parsed = F.from_json(col, with_schema_corrupt(schema),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    good = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return parsed, good
+    return F.from_json(col, with_schema_corrupt(schema),
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def keep_where_parsed(df: DataFrame, predicate: Column) -> DataFrame:
@@ -102,8 +101,7 @@ def split_good_bad(records: DataFrame, value_col: str, schema: T.StructType,
     The quarantine keeps partition, offset and the raw text, so bad messages
     can be inspected or replayed; it never feeds the result.
     """
-    parsed, _ = parse_json_value(F.col(value_col), schema)
-    tagged = records.withColumn(parsed_name, parsed)
+    tagged = records.withColumn(parsed_name, parse_json_value(F.col(value_col), schema))
     ok = keep_where_parsed(tagged, is_good(parsed_name))
     bad = (keep_where_parsed(tagged, ~is_good(parsed_name))
            .select("kafka_partition", "kafka_offset", F.col(value_col).alias("raw_value")))
