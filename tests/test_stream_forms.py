@@ -181,3 +181,21 @@ def test_running_sum_stream_equals_batch(spark, odd_dir, tmp_path):
          .option("checkpointLocation", f"{w}/cp").trigger(availableNow=True).start())
     q.awaitTermination()
     assert_same(spark.read.parquet(f"{w}/out"), odd_dir, S.SENSOR_RUNNING_SUM_SQL)
+
+
+def test_bounded_left_join_stream_equals_batch(spark, small_dir, tmp_path):
+    orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
+    payments = spark.read.parquet(f"{small_dir}/payments.parquet")
+    w = str(tmp_path)
+    stage_slices(orders, ["order_ts"], f"{w}/o/in", 4)
+    stage_slices(payments, ["pay_ts"], f"{w}/p/in", 4)
+    # Made-up closing rows far in the future, so both watermarks pass every real row.
+    spark.createDataFrame([(-1, "closing", 4102444800000, None, "NEW")], orders.schema) \
+        .write.parquet(f"{w}/o/in/slice-99999")
+    spark.createDataFrame([(-1, -2, None, 4102444800000)], payments.schema) \
+        .write.parquet(f"{w}/p/in/slice-99999")
+    o = read_slices(spark, f"{w}/o/in", orders.schema)
+    p = read_slices(spark, f"{w}/p/in", payments.schema)
+    jobs.bounded_left_join_stream(o, p, f"{w}/out", f"{w}/cp")
+    out = spark.read.parquet(f"{w}/out").filter("order_id <> -1")
+    assert_same(out, small_dir, O.ORDER_PAYMENT_TTL_SQL)

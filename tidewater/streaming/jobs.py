@@ -416,3 +416,23 @@ def watermark_by_batch(df: DataFrame, batch_col: str, time_col: str, delay_ms: i
     marks = per_batch.select(batch_col, (F.max("_top").over(earlier) - F.lit(delay_ms))
                              .cast("long").alias("watermark_ms"))
     return df.join(broadcast_if_small(marks), batch_col, "left")
+
+
+def bounded_left_join_stream(orders: DataFrame, payments: DataFrame, out: str, checkpoint: str,
+                             bound: str = "1 hour") -> StreamingQuery:
+    """Orders left-joined to payments within ``bound`` either side, as streams.
+
+    Spark's stream-stream left outer join: join state older than the bound
+    (in event time, behind the watermarks) is dropped, so a much later
+    payment no longer matches, and an order without a partner is emitted
+    with null payment fields once the watermark passes its bound.
+    """
+    o = _order_side(orders).withWatermark("o_time", bound)
+    p = _payment_side(payments).withWatermark("p_time", bound)
+    cond = ((o.o_id == p.p_id)
+            & (p.p_time >= o.o_time - F.expr(f"INTERVAL {bound}"))
+            & (p.p_time <= o.o_time + F.expr(f"INTERVAL {bound}")))
+    joined = o.join(p, cond, "left").select(F.col("o_id").alias("order_id"), "order_ts",
+                                            "pay_id", "pay_money")
+    return run_available(joined.writeStream.format("parquet").option("path", out)
+                         .option("checkpointLocation", checkpoint))
