@@ -69,3 +69,22 @@ def test_jdbc_upsert_helpers(spark):
     sql = merge_statement("daily", "daily_stage", ["user_id", "day"], ["user_id", "day", "amount"])
     assert sql.startswith("MERGE INTO daily t USING daily_stage s ON t.user_id = s.user_id")
     assert "UPDATE SET amount = s.amount" in sql
+
+
+def test_poll_stream_writes_one_folder_per_trigger(spark, tmp_path):
+    import time
+
+    from tidewater.sources.http import poll_stream
+    eps = spark.createDataFrame([("http://svc/a", None, None)], "url string, method string, body string")
+    query = poll_stream(spark, eps, str(tmp_path / "out"), str(tmp_path / "cp"), every="1 second",
+                        fetch=fake_fetch)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(list((tmp_path / "out").glob("_batch=*/_SUCCESS"))) < 2:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    done = [str(p.parent) for p in (tmp_path / "out").glob("_batch=*/_SUCCESS")]
+    polled = spark.read.option("basePath", str(tmp_path / "out")).parquet(*done)
+    assert polled.select("_batch").distinct().count() >= 2
+    assert {r.status for r in polled.collect()} == {200}
