@@ -199,3 +199,21 @@ def test_bounded_left_join_stream_equals_batch(spark, small_dir, tmp_path):
     jobs.bounded_left_join_stream(o, p, f"{w}/out", f"{w}/cp")
     out = spark.read.parquet(f"{w}/out").filter("order_id <> -1")
     assert_same(out, small_dir, O.ORDER_PAYMENT_TTL_SQL)
+
+
+@pytest.mark.parametrize("how,sql", [("inner", "ORDER_PAYMENT_INNER_SQL"), ("left", "ORDER_PAYMENT_LEFT_SQL"),
+                                     ("right", "ORDER_PAYMENT_RIGHT_SQL"), ("full", "ORDER_PAYMENT_FULL_SQL")])
+def test_join_changelog_stream_applies_to_batch(spark, odd_dir, tmp_path, how, sql):
+    from tidewater.streaming.outer_join import apply_changelog, join_changelog_stream
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    payments = spark.read.parquet(f"{odd_dir}/payments.parquet")
+    w = str(tmp_path)
+    o = _stream(spark, orders, ["order_id"], f"{w}/o")
+    p = _stream(spark, payments, ["pay_id"], f"{w}/p")
+    q = (join_changelog_stream(o, p, how).writeStream.outputMode("append").format("parquet")
+         .option("path", f"{w}/out").option("checkpointLocation", f"{w}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    final = apply_changelog(spark.read.parquet(f"{w}/out"),
+                            ["order_id", "order_ts", "pay_id", "pay_money"])
+    assert_same(final, odd_dir, getattr(O, sql))

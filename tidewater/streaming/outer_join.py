@@ -1,4 +1,4 @@
-"""Unbounded left join of two streams, emitted as a changelog.
+"""Unbounded joins of two streams (inner, left, right, full), emitted as a changelog.
 
 Spark's own stream-stream outer joins need a time bound and hold back
 unmatched rows until it passes.  Here both streams are tagged and unioned,
@@ -7,8 +7,9 @@ side's rows and emits changelog rows as rows arrive: an order with no
 payment yet gives a null-padded ``+I``; the first payment of an order
 withdraws each padded row (``-D``) before inserting the joined row; later
 partners only insert.  Applying the changelog gives the batch left join.
-With ``ttl_ms`` a key's state is dropped after that long without rows (in
-event time), so much later partners no longer match.
+Right and full joins pad and withdraw payment rows the same way.  With
+``ttl_ms`` a key's state is dropped after that long without rows (in event
+time), so much later partners no longer match.
 """
 
 from __future__ import annotations
@@ -40,15 +41,21 @@ def _tagged(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return o.unionByName(p).withColumn("_event_time", F.timestamp_millis("ts"))
 
 
-def left_join_changelog_stream(orders: DataFrame, payments: DataFrame, late: str = "10 seconds",
-                               ttl_ms: int | None = None) -> DataFrame:
-    """Changelog rows of the orders-payments left join, as the streams arrive.
+def join_changelog_stream(orders: DataFrame, payments: DataFrame, how: str = "left",
+                          late: str = "10 seconds", ttl_ms: int | None = None) -> DataFrame:
+    """Changelog rows of the orders-payments join (inner, left, right or full).
 
-    ``event_ts`` and ``part`` (the row's position in its trigger's output)
-    order the changelog.  Rows without an order id never join: an order
-    without id is emitted padded at once and a payment without one emits
-    nothing.
+    A row whose side is kept by the join type and that has no partner yet
+    is inserted null-padded; when its first partner arrives the padded row
+    is withdrawn (``-D``) before the joined row is inserted.  ``event_ts``
+    and ``part`` (the row's position in its trigger's output) order the
+    changelog.  Rows without an order id never join: kept sides are emitted
+    padded at once.  ``order_id`` is the key, so it comes from whichever
+    side has it.
     """
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError("how must be inner, left, right or full")
+    keep_orders, keep_pays = how in ("left", "full"), how in ("right", "full")
     rows = _tagged(orders, payments).withWatermark("_event_time", late)
 
     def step(key, batches, state):
@@ -66,24 +73,35 @@ def left_join_changelog_stream(orders: DataFrame, payments: DataFrame, late: str
         order_id = key[0]
         out = []
         for side, ts, pay_id, money in incoming:
+            if ttl_ms is not None and last is not None and ts is not None and ts - last > ttl_ms:
+                orders_, pays = [], []
+            part = 0
             if side == 0:
-                if order_id is None or not pays:
+                if order_id is not None and pays:
+                    for pay in pays:
+                        if pay[3]:
+                            out.append(("-D", order_id, None, pay[1], pay[2], ts, part))
+                            part += 1
+                            pay[3] = False
+                        out.append(("+I", order_id, ts, pay[1], pay[2], ts, part))
+                        part += 1
+                elif keep_orders:
                     out.append(("+I", order_id, ts, None, None, ts, 0))
-                    orders_.append([ts, True])
-                else:
-                    for i, (_, p_id, p_money) in enumerate(pays):
-                        out.append(("+I", order_id, ts, p_id, p_money, ts, i))
-                    orders_.append([ts, False])
-            elif order_id is not None:
-                part = 0
-                for row in orders_:
-                    if row[1]:
-                        out.append(("-D", order_id, row[0], None, None, ts, part))
+                if order_id is not None:
+                    orders_.append([ts, keep_orders and not pays])
+            else:
+                if order_id is not None and orders_:
+                    for row in orders_:
+                        if row[1]:
+                            out.append(("-D", order_id, row[0], None, None, ts, part))
+                            part += 1
+                            row[1] = False
+                        out.append(("+I", order_id, row[0], pay_id, money, ts, part))
                         part += 1
-                        row[1] = False
-                    out.append(("+I", order_id, row[0], pay_id, money, ts, part))
-                    part += 1
-                pays.append([ts, pay_id, money])
+                elif keep_pays:
+                    out.append(("+I", order_id, None, pay_id, money, ts, 0))
+                if order_id is not None:
+                    pays.append([ts, pay_id, money, keep_pays and not orders_])
             if ts is not None:
                 last = ts if last is None else max(last, ts)
         if order_id is None:
@@ -101,6 +119,12 @@ def left_join_changelog_stream(orders: DataFrame, payments: DataFrame, late: str
                                                            "append", timeout)
 
 
+def left_join_changelog_stream(orders: DataFrame, payments: DataFrame, late: str = "10 seconds",
+                               ttl_ms: int | None = None) -> DataFrame:
+    """The left join's changelog (``join_changelog_stream`` with ``how="left"``)."""
+    return join_changelog_stream(orders, payments, "left", late, ttl_ms)
+
+
 def apply_changelog(changes: DataFrame, columns: list[str]) -> DataFrame:
     """The rows a +I/-D changelog leaves: inserts minus deletes, per distinct row.
 
