@@ -217,3 +217,15 @@ def test_join_changelog_stream_applies_to_batch(spark, odd_dir, tmp_path, how, s
     final = apply_changelog(spark.read.parquet(f"{w}/out"),
                             ["order_id", "order_ts", "pay_id", "pay_money"])
     assert_same(final, odd_dir, getattr(O, sql))
+
+
+def test_rolled_word_counts_stream_equals_batch(spark, small_dir, tmp_path):
+    import glob
+
+    from tidewater.plans import words as W
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    w = str(tmp_path)
+    jobs.word_counts_rolled_stream(_stream(spark, docs, ["doc_id"], w), f"{w}/out", f"{w}/cp", 500)
+    assert_same(jobs.read_rolled_counts(spark, f"{w}/out"), small_dir, W.WORD_COUNT_NORMALIZED_SQL)
+    sizes = [sum(1 for _ in open(f, encoding="utf-8")) for f in glob.glob(f"{w}/out/*/part-*")]
+    assert sizes and max(sizes) <= 500

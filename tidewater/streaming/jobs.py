@@ -436,3 +436,35 @@ def bounded_left_join_stream(orders: DataFrame, payments: DataFrame, out: str, c
                                             "pay_id", "pay_money")
     return run_available(joined.writeStream.format("parquet").option("path", out)
                          .option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- rolled word counts
+
+def word_counts_rolled_stream(docs: DataFrame, out: str, checkpoint: str, max_rows: int,
+                              every: str | None = None) -> StreamingQuery:
+    """Normalised word counts written as text part files on every trigger.
+
+    Each micro-batch writes the words whose counts changed as ``word<TAB>count``
+    lines into its own folder, starting a new part file after ``max_rows``
+    lines; ``every`` sets the interval between triggers.
+    """
+    from tidewater.functions.text import normalized_words
+
+    counts = (docs.select(F.explode(normalized_words(F.col("text"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
+        (lines.write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+         .text(f"{out}/_batch={batch_id}"))
+
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(write)
+                         .option("checkpointLocation", checkpoint), every)
+
+
+def read_rolled_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``word, cnt`` with each word's count from the latest batch that wrote it."""
+    lines = spark.read.text(out)
+    parts = F.split(F.col("value"), "\t", 2)
+    rows = lines.select(parts[0].alias("word"), parts[1].cast("long").alias("cnt"), "_batch")
+    return rows.groupBy("word").agg(F.max_by("cnt", "_batch").alias("cnt"))
