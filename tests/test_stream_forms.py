@@ -229,3 +229,13 @@ def test_rolled_word_counts_stream_equals_batch(spark, small_dir, tmp_path):
     assert_same(jobs.read_rolled_counts(spark, f"{w}/out"), small_dir, W.WORD_COUNT_NORMALIZED_SQL)
     sizes = [sum(1 for _ in open(f, encoding="utf-8")) for f in glob.glob(f"{w}/out/*/part-*")]
     assert sizes and max(sizes) <= 500
+
+
+def test_topic_dump_stream_with_record_schema(spark, small_dir, tmp_path):
+    from tidewater.sources.topic import RECORD_SCHEMA, read_topic_dump
+    records = spark.read.parquet(f"{small_dir}/app_log_records.parquet")
+    w = str(tmp_path)
+    stage_slices(records, ["kafka_ts", "kafka_partition", "kafka_offset"], f"{w}/topic", 3)
+    stream = read_topic_dump(spark, f"{w}/topic/*", RECORD_SCHEMA, stream=True, files_per_batch=1)
+    jobs.event_counts_stream(stream, f"{w}/t", f"{w}/cp")
+    assert_same(keyed.read_current(spark, f"{w}/t", ["event_id"]), small_dir, L.APP_EVENT_COUNTS_SQL)
