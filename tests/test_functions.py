@@ -67,3 +67,24 @@ def test_explode_json_array_inner_and_outer(spark):
     outer = explode_json_array(df, "line", "$.data", "package STRING, activetime INT", outer=True)
     assert sorted((r.k, r.activetime) for r in outer.collect() if r.k == 2) == [(2, None)]
     assert df.select(json_field_text(F.col("line"), "missing").alias("m")).first().m == ""
+
+
+def test_generated_stream_emits_bounded_fields(spark, tmp_path):
+    import time
+
+    from tidewater.sources.generated import rate_stream
+    fields = [Field("dim", "int", 1, 8), Field("tag", "string", length=4)]
+    generated = rate_stream(spark, 20, fields, seed=3)
+    query = (generated.writeStream.format("parquet")
+             .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "cp"))
+             .trigger(processingTime="1 second").start())
+    rows = []
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and not rows:
+            time.sleep(1)
+            if (tmp_path / "out" / "_spark_metadata").exists():
+                rows = spark.read.schema(generated.schema).parquet(str(tmp_path / "out")).collect()
+    finally:
+        query.stop()
+    assert rows and all(1 <= r.dim <= 8 and len(r.tag) == 4 for r in rows)
