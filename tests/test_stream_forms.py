@@ -239,3 +239,14 @@ def test_topic_dump_stream_with_record_schema(spark, small_dir, tmp_path):
     stream = read_topic_dump(spark, f"{w}/topic/*", RECORD_SCHEMA, stream=True, files_per_batch=1)
     jobs.event_counts_stream(stream, f"{w}/t", f"{w}/cp")
     assert_same(keyed.read_current(spark, f"{w}/t", ["event_id"]), small_dir, L.APP_EVENT_COUNTS_SQL)
+
+
+def test_top_ranks_stream_equals_batch(spark, odd_dir, tmp_path):
+    from tidewater.plans import cdc as C
+    feed = spark.read.parquet(f"{odd_dir}/change_records.parquet")
+    w = str(tmp_path)
+    stream = _stream(spark, feed, ["topic", "kafka_partition", "kafka_offset"], w)
+    jobs.top_ranks_stream(stream, f"{w}/mirror", f"{w}/ranks", f"{w}/cp")
+    ranks = keyed.read_current(spark, f"{w}/ranks", ["gender", "name_rank"])
+    assert_same(ranks.select("gender", "name_rank", "name", "total"), odd_dir,
+                C.CDC_TOP2_PER_GENDER_SQL)

@@ -468,3 +468,47 @@ def read_rolled_counts(spark: SparkSession, out: str) -> DataFrame:
     parts = F.split(F.col("value"), "\t", 2)
     rows = lines.select(parts[0].alias("word"), parts[1].cast("long").alias("cnt"), "_batch")
     return rows.groupBy("word").agg(F.max_by("cnt", "_batch").alias("cnt"))
+
+
+# ---------------------------------------------------------------- CDC ranking
+
+def top_ranks_stream(feed: DataFrame, mirror: str, ranks: str, checkpoint: str, n: int = 2,
+                     every: str | None = None) -> StreamingQuery:
+    """Keep the top ``n`` names by total score per gender current from a change feed.
+
+    Each micro-batch applies its changes to the scores mirror, then re-ranks
+    only the genders its rows touched (before and after images) from the
+    mirror's current rows, and writes ranks ``1..n`` of those genders into a
+    table keyed by (gender, name_rank): filled ranks are upserted and ranks
+    left empty are deleted.
+    """
+    from tidewater.operators.cdc import changelog, envelopes
+    from tidewater.plans.cdc import score_columns, top_names_per_gender
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = changelog(envelopes(batch)).filter(F.col("table_name") == "scores").persist()
+        try:
+            last = changes.groupBy("table_name", "row_id").agg(
+                F.max_by(F.struct("kind", "image"), F.col("change_pos")).alias("_w"),
+                F.max("change_pos").alias(keyed.SEQ))
+            keyed.write_batch(last.select("table_name", "row_id", F.col("_w.image").alias("image"),
+                                          keyed.SEQ,
+                                          F.col("_w.kind").isin("-U", "-D").alias(keyed.DELETED)),
+                              mirror, batch_id)
+            touched = (changes.select(F.try_element_at("image", F.lit("gender")).alias("gender"))
+                       .distinct())
+            current = keyed.read_current(spark, mirror, ["table_name", "row_id"], by_seq=True)
+            scores = current.select(*score_columns()).join(touched, "gender")
+            top = top_names_per_gender(scores, n)
+            # Ranks 1..n of every touched gender; those left without a name are deleted.
+            grid = touched.select("gender",
+                                  F.explode(F.sequence(F.lit(1), F.lit(n))).alias("name_rank"))
+            rows = (grid.join(top, ["gender", "name_rank"], "left")
+                    .withColumn(keyed.DELETED, F.col("name").isNull()))
+            keyed.write_batch(rows, ranks, batch_id)
+        finally:
+            changes.unpersist()
+
+    return run_available(feed.writeStream.foreachBatch(write)
+                         .option("checkpointLocation", checkpoint), every)
