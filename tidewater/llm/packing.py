@@ -28,7 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tokenizer import encoder, slices
+from tidewater.llm.staging import staged
+from tidewater.llm.tokenizer import encoder
 from tidewater.operators.sequence import number_rows
 from tidewater.sources.tables import read_table
 
@@ -148,21 +149,20 @@ def encode_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        run_encoder = encoder(tokenizer).encode
+        ids_of = encoder(tokenizer)
         for batch in batches:
             tokens, full, tails, marks = [], [], [], []
-            for run in slices(batch["text"]):
-                for ids in run_encoder(run):
-                    ids += end
-                    cut = len(ids) // (4 * window) * 4 * window
-                    full.append([zlib.crc32(ids[i:i + 4 * window]) for i in range(0, cut, 4 * window)])
-                    crc, seen = 0, []
-                    for i in range(cut, len(ids), 4 * GRID):
-                        crc = zlib.crc32(ids[i:i + 4 * GRID], crc)
-                        seen.append(crc)
-                    tokens.append(len(ids) // 4)
-                    tails.append((len(ids) - cut) // 4)
-                    marks.append(seen)
+            for text in batch["text"]:
+                ids = ids_of(text).tobytes() + end
+                cut = len(ids) // (4 * window) * 4 * window
+                full.append([zlib.crc32(ids[i:i + 4 * window]) for i in range(0, cut, 4 * window)])
+                crc, seen = 0, []
+                for i in range(cut, len(ids), 4 * GRID):
+                    crc = zlib.crc32(ids[i:i + 4 * GRID], crc)
+                    seen.append(crc)
+                tokens.append(len(ids) // 4)
+                tails.append((len(ids) - cut) // 4)
+                marks.append(seen)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "doc_tokens": tokens, "full": full,
                                 "tail": tails, "marks": marks})
 
@@ -179,7 +179,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
     Null and empty texts hold the end id alone.  Documents that share an id or
     a text are packed each on its own; an empty table gives no pieces.
     """
-    encoded = number_rows(encode_documents(docs, tokenizer, window, end_id),
+    # Written first: numbering reads its rows twice, and encoding is the costly part.
+    encoded = number_rows(staged(encode_documents(docs, tokenizer, window, end_id), "packing"),
                           ["doc_id"], by=["tail"], name="rank")
     histogram = np.zeros(window, dtype=np.int64)
     for row in encoded.groupBy("tail").count().collect():  # one row per length below the window

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import read_or_empty
-from tidewater.llm.tokenizer import encoder, slices, tokenizer_version
+from tidewater.llm.tokenizer import encoder, tokenizer_version
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
 
@@ -33,10 +33,9 @@ def token_counter(tokenizer: str):
 
     @F.pandas_udf("bigint")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer)
         for batch in texts:
-            yield pd.Series([len(ids) // 4 for run in slices(batch) for ids in encode(run)],
-                            dtype="int64")
+            yield pd.Series([len(encode(text)) for text in batch], dtype="int64")
 
     return count
 

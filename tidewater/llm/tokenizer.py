@@ -1,7 +1,8 @@
 """Token ids of whole texts from a public tokenizer file.
 
-``.json`` files are read with *tokenizers*, ``.model`` files with
-*sentencepiece*.  No begin, end or other special tokens are added.
+``.json`` files are those of *tokenizers*, ``.model`` files those of
+*sentencepiece*.  No begin, end or other special tokens are added; special
+strings inside a text get their own id, as both libraries do by default.
 """
 
 from __future__ import annotations
@@ -10,87 +11,66 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-#: A space that a word follows.  A byte-level tokenizer always starts a new
-#: piece there, so the parts of a text cut at such spaces encode independently.
-WORD_START = re.compile(r" (?=\S)")
+#: How a byte-level vocabulary splits text before merging.
+BYTE_LEVEL = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+              r"|\s++$|\s+(?!\S)|\s")
+#: Such vocabularies write each byte as a printable character: itself, or for
+#: bytes without one (controls, spaces, the soft hyphen) the next from U+0100.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_OF = {chr(b): b for b in _SHOWN} | {
+    chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+#: Unbroken runs from this length on go to *tokenizers*, whose merging stays
+#: fast for them.
+LONG_RUN = re.compile(r"(?<!\S)\S{2000}|(?<!\s)\s{2000}")
 
 
-class TokenEncoder:
-    """Encodes texts to token ids, remembering the ids of words already seen.
+def _byte_level(spec: dict):
+    """A *tiktoken* encoding of a plain byte-level vocabulary, or None.
 
-    A byte-level vocabulary without a normalizer is applied word by word:
-    a text's ids are the joined ids of its words, and each distinct word goes
-    through the tokenizer once.  Other tokenizers get whole texts.  At most
-    ``keep`` characters and entries of words are remembered, then the memory
-    starts afresh.
+    It gives the ids that *tokenizers* gives, several times faster.
     """
-
-    def __init__(self, path: str, keep: int = 400_000):
-        self.keep = keep
-        self.size = 0
-        self.words: dict[str, bytes] = {}
-        self.by_word = False
-        if path.endswith(".model"):
-            import sentencepiece
-            model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self.ids = lambda texts: model.encode(texts, num_threads=1)
-            return
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        model = Tokenizer.from_file(path)
-        model.no_truncation()
-        model.no_padding()
-        self.ids = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        split = spec.get("pre_tokenizer") or {}
-        self.by_word = (spec.get("normalizer") is None and split.get("type") == "ByteLevel"
-                        and split.get("use_regex", True) and not split.get("add_prefix_space")
-                        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
-                                    for t in spec.get("added_tokens", [])))
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(ids, dtype="<u4").tobytes() for ids in self.ids(texts)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return self._packed(texts)
-        parts = [WORD_START.split(t) for t in texts]
-        heads = self._packed([p[0] for p in parts])
-        if self.size > self.keep:
-            self.words, self.size = {}, 0
-        new = list(set().union(*(p[1:] for p in parts)) - self.words.keys())
-        self.words.update(zip(new, self._packed([" " + w for w in new])))
-        self.size += sum(max(1, len(w) // 16) for w in new)
-        known = self.words.__getitem__
-        return [head + b"".join(map(known, p[1:])) for head, p in zip(heads, parts)]
+    import tiktoken
+    split = spec.get("pre_tokenizer") or {}
+    added = spec.get("added_tokens", [])
+    if (spec["model"]["type"] != "BPE" or spec.get("normalizer") or split.get("type") != "ByteLevel"
+            or split.get("add_prefix_space") or not split.get("use_regex", True)
+            or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)):
+        return None
+    special = {t["content"]: t["id"] for t in added}
+    ranks = {bytes(map(BYTE_OF.__getitem__, token)): i
+             for token, i in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TokenEncoder:
-    """One encoder per tokenizer file and Python worker."""
-    return TokenEncoder(path)
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The function from a text to its ids, one per tokenizer file and Python worker."""
+    if path.endswith(".model"):
+        import sentencepiece
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        return lambda text: np.array(model.encode(text), dtype="<u4")
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    model = Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    with open(path, encoding="utf-8") as f:
+        fast = _byte_level(json.load(f))
+
+    def encode(text: str) -> np.ndarray:
+        if fast and not LONG_RUN.search(text):
+            return fast.encode_to_numpy(text, allowed_special="all")
+        return np.array(model.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    return encode
 
 
 def tokenizer_version(path: str) -> str:
     """Digest of the tokenizer file: counts of one version never serve another."""
     with open(path, "rb") as f:
         return hashlib.sha256(f.read()).hexdigest()
-
-
-def slices(texts, characters: int = 1_000_000):
-    """Cut a sequence of texts into runs of about ``characters`` characters."""
-    run, held = [], 0
-    for t in texts:
-        run.append(t)
-        held += len(t)
-        if held >= characters:
-            yield run
-            run, held = [], 0
-    if run:
-        yield run
