@@ -36,7 +36,7 @@ def words_on_space(text: Column) -> Column:
     """
     lines = F.filter(F.split(text, "\n", -1), lambda line: line != "")
     # A line of spaces only has nothing but trailing empty pieces.
-    trimmed = F.filter(F.transform(lines, lambda line: F.regexp_replace(line, " +$", "")),
+    trimmed = F.filter(F.transform(lines, lambda line: F.rtrim(line, F.lit(" "))),
                        lambda line: line != "")
     return F.flatten(F.transform(trimmed, lambda line: F.split(line, " ", -1)))
 

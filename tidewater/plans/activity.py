@@ -108,14 +108,11 @@ def csv_three_fields(lines: DataFrame) -> DataFrame:
     Empty lines and ``#`` comments give no row.  Fields keep their spaces and
     an empty field becomes null, as Spark's CSV reader does by default.
     """
-    schema = "uid STRING, activity STRING, event STRING, _extra STRING"
+    schema = "uid STRING, activity STRING, event STRING, _malformed STRING"
     records = lines.filter((F.col("line") != "") & ~F.col("line").startswith("#"))
     parsed = records.withColumn(
-        "_r", F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"}))
-    # A fourth field lands in _extra; fewer than three leave event null
-    # although the text had no third field.
-    fields = F.size(F.split(F.col("line"), ",", -1))
-    return (parsed.filter((fields == 3) & F.col("_r._extra").isNull())
+        "_r", F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}))
+    return (parsed.filter(F.col("_r._malformed").isNull())
             .select("file_name", "line_no", "_r.uid", "_r.activity", "_r.event"))
 
 

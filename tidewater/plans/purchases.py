@@ -133,7 +133,7 @@ def dim_stats(purchases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("purchases"), F.count("price").alias("priced"),
         F.avg("price").alias("avg_price"), F.sum("price").alias("_sum"),
         F.max("price").alias("max_price"))
-    avg_int = F.when(F.col("priced") > 0, (F.col("_sum") / F.col("priced")).cast("long"))
+    avg_int = F.when(F.col("priced") > 0, F.expr("_sum div priced"))
     return out.select("dim", "purchases", "priced", "avg_price", avg_int.alias("avg_price_int"),
                       "max_price")
 

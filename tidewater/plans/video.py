@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import scratch_path
 from tidewater.sinks.topic import read_topic_messages, refuse_updating, write_topic_messages
 from tidewater.sources.tables import read_table
@@ -33,12 +32,11 @@ def current_areas(areas: DataFrame) -> DataFrame:
 def enrich(plays: DataFrame, areas: DataFrame, how: str) -> DataFrame:
     """Plays joined to the current area of their country.
 
-    The dimension is broadcast after a size check, so skewed countries never
-    meet in one shuffle partition; a dimension too large to ship is joined
-    with a shuffle instead.
+    Spark ships the dimension to every task while it is below the session's
+    broadcast threshold, and otherwise shuffles both sides and splits skewed
+    countries.
     """
-    dim = broadcast_if_small(current_areas(areas))
-    return plays.join(dim, "country", how)
+    return plays.join(current_areas(areas), "country", how)
 
 
 def video_area_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +61,7 @@ def video_area_keyed_lookup(spark: SparkSession, root: str) -> DataFrame:
 def overwrite_name(items: DataFrame, dim: DataFrame, key: str, dim_key: str,
                    dim_name: str) -> DataFrame:
     """Replace each item's name by the dimension's; a miss gives null."""
-    d = broadcast_if_small(dim.select(F.col(dim_key).alias("_dk"), F.col(dim_name).alias("name")))
+    d = dim.select(F.col(dim_key).alias("_dk"), F.col(dim_name).alias("name"))
     return items.join(d, items[key] == d["_dk"], "left").drop("_dk")
 
 

@@ -20,7 +20,7 @@ _TEXT_FIELDS = ["deviceId", "deviceType", "eventId", "osName", "osVersion", "app
 
 APP_EVENT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in _TEXT_FIELDS]
-    + [T.StructField("properties", T.MapType(T.StringType(), T.StringType()))])
+    + [T.StructField("properties", T.StringType())])
 
 EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "device_id", "event_id", "device_type",
                  "os_name", "account", "session_id", "latitude", "longitude", "event_ts",
@@ -38,10 +38,20 @@ def is_new_flag(parsed: str = "v") -> Column:
     return F.when(F.col(f"{parsed}.isNew") == "1", 1).otherwise(0).cast("int")
 
 
+def with_properties(good: DataFrame) -> DataFrame:
+    """Parse ``v.properties`` into a map; anything but an object of values gives null.
+
+    It is read as text first, so that an odd value there leaves the rest of
+    the message good.
+    """
+    properties = F.from_json("v.properties", "map<string,string>")
+    return good.withColumn("v", F.col("v").withField("properties", properties))
+
+
 def parsed_app_log(records: DataFrame) -> DataFrame:
     """Good app-log records (value is a JSON object) with the parsed value as ``v``."""
     parsed = parse_json_value(F.col("msg_value"), APP_EVENT_SCHEMA)
-    return keep_where_parsed(records.withColumn("v", parsed), is_good("v"))
+    return with_properties(keep_where_parsed(records.withColumn("v", parsed), is_good("v")))
 
 
 def typed_events(good: DataFrame) -> DataFrame:
@@ -65,4 +75,4 @@ def typed_events(good: DataFrame) -> DataFrame:
 def app_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed events and the quarantine of unparsable messages."""
     good, bad = split_good_bad(records, "msg_value", APP_EVENT_SCHEMA)
-    return typed_events(good), bad
+    return typed_events(with_properties(good)), bad

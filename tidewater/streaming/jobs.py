@@ -255,7 +255,6 @@ def lookup_stream(plays: DataFrame, load_dim, out: str, checkpoint: str, how: st
     """
     import time
 
-    from tidewater.operators.joins import broadcast_if_small
 
     cache = {"dim": None, "at": 0.0}
 
@@ -266,7 +265,7 @@ def lookup_stream(plays: DataFrame, load_dim, out: str, checkpoint: str, how: st
                 cache["dim"].unpersist()
             cache["dim"] = load_dim().persist()
             cache["at"] = now
-        dim = broadcast_if_small(cache["dim"])
+        dim = cache["dim"]
         batch.join(dim, "country", how).write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
 
     return run_available(plays.writeStream.foreachBatch(write)
@@ -409,13 +408,12 @@ def watermark_by_batch(df: DataFrame, batch_col: str, time_col: str, delay_ms: i
     """
     from pyspark.sql import Window
 
-    from tidewater.operators.joins import broadcast_if_small
 
     per_batch = df.groupBy(batch_col).agg(F.max(time_col).alias("_top"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(batch_col, (F.max("_top").over(earlier) - F.lit(delay_ms))
                              .cast("long").alias("watermark_ms"))
-    return df.join(broadcast_if_small(marks), batch_col, "left")
+    return df.join(marks, batch_col, "left")
 
 
 def bounded_left_join_stream(orders: DataFrame, payments: DataFrame, out: str, checkpoint: str,
