@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.encoded import signed_integer
 from tidewater.sources.topic import is_good, keep_where_parsed, parse_json_value
 
 IMAGE = T.MapType(T.StringType(), T.StringType())
@@ -92,15 +93,10 @@ def current_images(changes: DataFrame, keys: list[str]) -> DataFrame:
 def signed_decimal_from_base64(b64: Column, scale: int = 2, precision: int = 18) -> Column:
     """Decode base64 of a big-endian two's-complement unscaled integer.
 
-    ``"AQ=="`` is 0.01 and ``"/w=="`` is -0.01 at scale 2.  Up to 8 bytes.
+    ``"AQ=="`` is 0.01 and ``"/w=="`` is -0.01 at scale 2.  A value that does
+    not fit the precision gives null.
     """
-    raw = F.unbase64(b64)
-    hx = F.hex(raw)
-    unsigned = F.conv(hx, 16, 10).cast("decimal(38,0)")
-    negative = F.substring(hx, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    span = F.pow(F.lit(2.0), F.octet_length(raw) * 8).cast("decimal(38,0)")
-    signed = F.when(negative, unsigned - span).otherwise(unsigned)
-    return (signed / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+    return (signed_integer(b64) / F.lit(10 ** scale)).try_cast(f"decimal({precision},{scale})")
 
 
 def envelope_json(before: Column, after: Column, op: Column) -> Column:

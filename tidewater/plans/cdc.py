@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.cdc import (changelog, current_images, envelopes,
                                      signed_decimal_from_base64)
+from tidewater.operators.running import Prefix, running
 from tidewater.operators.sequence import number_rows
 from tidewater.session import scratch_path
 from tidewater.sinks import keyed
@@ -114,6 +115,36 @@ def cdc_mirror_scores(spark: SparkSession, root: str, table: str | None = None)
     return keyed.read_current(spark, table, ["id"], by_seq=True).select("id", "name", "gender", "score")
 
 
+def scores_history(records: DataFrame, chunk_bytes: int = 1 << 24) -> DataFrame:
+    """Every version of each scores row with the time span in which it was valid.
+
+    A row's changes are numbered along the binlog, in parallel stretches of
+    ``chunk_bytes``; a version ends where the change with the next number begins.
+    """
+    op = F.col("e.op")
+    changes = (envelopes(records).filter(F.col("e.source.table") == "scores")
+               .select("e.source.file", "e.source.pos", "e.source.row", "e.source.ts_ms", op.alias("op"),
+                       F.when(op == "d", F.col("e.before")).otherwise(F.col("e.after")).alias("image"))
+               .dropDuplicates(["file", "pos", "row"])
+               .withColumn("id", F.try_element_at("image", F.lit("id")).try_cast("long")))
+    numbered = running(changes, ["id"], ["file", "pos", "row"],
+                       [Prefix("change", "count", F.lit(1)),
+                        Prefix("version", "count", F.when(F.col("op") != "d", 1))],
+                       chunk=F.struct("file", F.floor(F.col("pos") / chunk_bytes).alias("part")))
+    following = numbered.select("id", (F.col("change") - 1).alias("change"), F.col("ts_ms").alias("valid_to"),
+                                F.lit(True).alias("followed"))
+    return (numbered.join(following, ["id", "change"], "left").filter("op <> 'd'")
+            .select(F.col("id"), F.col("version").cast("int"), *score_columns(id_col="id")[1:],
+                    F.col("ts_ms").alias("valid_from"), "valid_to", F.col("followed").isNull().alias("is_current")))
+
+
+def cdc_scores_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The scores history, written as a table and read back."""
+    table = table or scratch_path(spark, "cdc_scores_history")
+    scores_history(_feed(spark, root)).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
+
+
 def avg_score_by_gender(scores: DataFrame) -> DataFrame:
     return scores.groupBy("gender").agg(F.count(F.lit(1)).alias("students"),
                                         F.avg("score").alias("avg_score"))
@@ -331,3 +362,17 @@ select topic, kafka_partition, kafka_offset, try_cast(k->>'id' as bigint) as key
 from (select *, (case when json_valid(msg_key) then msg_key end)::json as k,
              (case when json_valid(msg_value) then msg_value end)::json as v
       from change_records)"""
+
+CDC_SCORES_HISTORY_SQL = f"""
+with e as {ENVELOPES_SQL},
+c as (select distinct s->>'file' as f, (s->>'pos')::bigint as p, (s->>'row')::int as r, j->>'op' as op,
+             (s->>'ts_ms')::bigint as ts,
+             (case when j->>'op' = 'd' then j->'before' else j->'after' end)::varchar as img
+      from e where s->>'table' = 'scores'),
+v as (select *, try_cast(img::json->>'id' as bigint) as id from c),
+n as (select *, count(*) filter (op <> 'd') over w as version, lead(ts) over w as valid_to,
+             lead(op) over w is null as is_current
+      from v window w as (partition by id order by f, p, r))
+select id, version::int as version, img::json->>'name' as name, img::json->>'gender' as gender,
+       try_cast(img::json->>'score' as double) as score, ts as valid_from, valid_to, is_current
+from n where op <> 'd'"""
