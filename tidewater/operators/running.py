@@ -96,18 +96,10 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str
                   chunk: Column | None = None, prefix: str = "prev_") -> DataFrame:
     """Attach the previous row of the same key (in ``order_col``) as ``prev_*``.
 
-    The previous row's order value is the running maximum of the order over
-    strictly earlier rows (skew-safe through ``running``); the row itself is
-    then fetched by an equi-join on ``(key, order)``, which spreads a hot key
-    over all join partitions.  The first row of a key gets nulls.
+    The previous row is the running maximum, by order, over strictly earlier
+    rows, which ``running`` carries along whole, so nothing is joined back.  The
+    first row of a key gets nulls.
     """
-    marked = running(df, keys, [order_col],
-                     [Prefix("_prev_order", "max", F.col(order_col))],
-                     chunk=chunk, inclusive=False)
-    prev = df.select(*[F.col(k).alias(f"_pk{j}") for j, k in enumerate(keys)],
-                     F.col(order_col).alias("_po"),
-                     *[F.col(c).alias(prefix + c) for c in cols])
-    cond = [marked[k].eqNullSafe(prev[f"_pk{j}"]) for j, k in enumerate(keys)]
-    cond.append(marked["_prev_order"] == prev["_po"])
-    out = marked.join(prev, cond, "left")
-    return out.drop("_prev_order", "_po", *[f"_pk{j}" for j in range(len(keys))])
+    row = F.struct(F.col(order_col).alias("at"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    marked = running(df, keys, [order_col], [Prefix("_prev", "max", row)], chunk=chunk, inclusive=False)
+    return marked.withColumns({prefix + c: F.col(f"_prev.c{i}") for i, c in enumerate(cols)}).drop("_prev")
