@@ -33,3 +33,17 @@ def test_payments_in_reverse_order_replace_padded_rows(spark):
            O.left_join_changelog(orders, pays).orderBy("seq").collect()]
     assert log == [("+I", 1001, None), ("+I", 1002, None), ("-D", 1002, None), ("+I", 1002, 100),
                    ("-D", 1001, None), ("+I", 1001, 80)]
+
+
+def test_busy_bucket_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up readings, two thirds of them from one sensor.
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        S.write_bucketed(spark.range(0, 200000, 1, 16).selectExpr(
+            "id as recv_seq", "if(id % 3 > 0, 'busy', string(id)) as id", "id as ts", "1 as vc"), str(tmp_path / "b"))
+    finally:
+        spark.conf.set(size, before)
+    assert max(len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "b").glob("bucket=*")) > 1
+    assert spark.read.parquet(str(tmp_path / "b")).count() == 200000

@@ -32,8 +32,8 @@ def keyword_bursts(chat: DataFrame, keyword: str = "TMD", n: int = 5, within_ms:
     more of the user's keyword messages, the last less than ``within_ms``
     later, gives one row for that first message.
     """
-    hits = (chat.dropDuplicates(["msg_id"]).filter(F.col("msg") == keyword)
-            .select("user_id", "msg_id", "ts"))
+    # Copies of a message are equal, so the keyword is looked for first.
+    hits = chat.filter(F.col("msg") == keyword).select("user_id", "msg_id", "ts").dropDuplicates(["msg_id"])
     ahead = with_following(hits, ["user_id"], ["ts", "msg_id"], "ts", ["ts"], n - 1, within_ms, chunk)
     return (ahead.filter(F.col(f"ts_next{n - 1}") < F.col("ts") + within_ms)
             .select("user_id", F.col("msg_id").alias("first_msg_id"), F.col("ts").alias("first_ts")))

@@ -150,9 +150,12 @@ def bucket_of(key: Column, n: int) -> Column:
 
 
 def write_bucketed(readings: DataFrame, out: str, n: int = 16) -> None:
-    """Write readings co-located by sensor into ``n`` bucket folders."""
+    """Write readings co-located by sensor into ``n`` bucket folders.
+
+    Adaptive execution splits the rows of a busy bucket over several tasks and files.
+    """
     (readings.withColumn("bucket", bucket_of(F.col("id"), n))
-     .repartition(n, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(out))
+     .hint("rebalance", F.col("bucket")).write.mode("errorifexists").partitionBy("bucket").parquet(out))
 
 
 def sensor_bucket_layout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
