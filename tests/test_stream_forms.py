@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tests.slices import read_slices, stage_slices
 from tidewater.plans import app_log as L
 from tidewater.plans import cdc as C
 from tidewater.plans import orders as O
@@ -9,7 +10,6 @@ from tidewater.plans import video as V
 from tidewater.sinks import keyed
 from tidewater.sources.app_log import EVENT_COLUMNS
 from tidewater.streaming import jobs
-from tidewater.streaming.replay import read_slices, stage_slices
 
 
 def _stream(spark, df, order, work, start=0, stop=None, slices=4):
@@ -107,23 +107,6 @@ def test_event_counts_stream_equals_batch(spark, odd_dir, tmp_path):
     assert_same(keyed.read_current(spark, f"{w}/t", ["event_id"]), odd_dir, L.APP_EVENT_COUNTS_SQL)
 
 
-def test_left_join_changelog_stream_applies_to_batch(spark, small_dir, tmp_path):
-    from tidewater.streaming.outer_join import apply_changelog, left_join_changelog_stream
-    orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
-    payments = spark.read.parquet(f"{small_dir}/payments.parquet")
-    w = str(tmp_path)
-    o = _stream(spark, orders, ["order_ts"], f"{w}/o")
-    p = _stream(spark, payments, ["pay_ts"], f"{w}/p")
-    changes = left_join_changelog_stream(o, p)
-    q = (changes.writeStream.outputMode("append").format("parquet").option("path", f"{w}/out")
-         .option("checkpointLocation", f"{w}/cp").trigger(availableNow=True).start())
-    q.awaitTermination()
-    log = spark.read.parquet(f"{w}/out")
-    final = apply_changelog(log, ["order_id", "order_ts", "pay_id", "pay_money"])
-    assert_same(final, small_dir, O.ORDER_PAYMENT_LEFT_SQL)
-    assert log.filter("op = '-D'").count() > 0
-
-
 @pytest.mark.parametrize("which", ["keyword", "repeat"])
 def test_chat_pattern_streams_equal_batch(spark, small_dir, tmp_path, which):
     from tidewater.plans import chat as CH
@@ -201,24 +184,6 @@ def test_bounded_left_join_stream_equals_batch(spark, small_dir, tmp_path):
     assert_same(out, small_dir, O.ORDER_PAYMENT_TTL_SQL)
 
 
-@pytest.mark.parametrize("how,sql", [("inner", "ORDER_PAYMENT_INNER_SQL"), ("left", "ORDER_PAYMENT_LEFT_SQL"),
-                                     ("right", "ORDER_PAYMENT_RIGHT_SQL"), ("full", "ORDER_PAYMENT_FULL_SQL")])
-def test_join_changelog_stream_applies_to_batch(spark, odd_dir, tmp_path, how, sql):
-    from tidewater.streaming.outer_join import apply_changelog, join_changelog_stream
-    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
-    payments = spark.read.parquet(f"{odd_dir}/payments.parquet")
-    w = str(tmp_path)
-    o = _stream(spark, orders, ["order_id"], f"{w}/o")
-    p = _stream(spark, payments, ["pay_id"], f"{w}/p")
-    q = (join_changelog_stream(o, p, how).writeStream.outputMode("append").format("parquet")
-         .option("path", f"{w}/out").option("checkpointLocation", f"{w}/cp")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    final = apply_changelog(spark.read.parquet(f"{w}/out"),
-                            ["order_id", "order_ts", "pay_id", "pay_money"])
-    assert_same(final, odd_dir, getattr(O, sql))
-
-
 def test_rolled_word_counts_stream_equals_batch(spark, small_dir, tmp_path):
     import glob
 

@@ -1,12 +1,15 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tests.slices import read_slices, stage_slices
 from tidewater.plans import purchases as P
 from tidewater.plans import streams as ST
 from tidewater.sinks import keyed
 from tidewater.streaming import jobs
-from tidewater.streaming.replay import read_slices, stage_slices
+from tidewater.streaming.replay import arriving
 
 
 def test_resumed_stream_equals_batch(spark, odd_dir):
@@ -41,10 +44,46 @@ def test_watermark_never_decreases(spark, small_dir):
     assert values[1:] == sorted(values[1:])
 
 
-def test_late_rows_never_exceed_events(spark, small_dir):
-    total = sum(r.events for r in ST.app_log_late_rows(spark, small_dir).collect())
-    events = jobs.event_time_column(spark.read.parquet(f"{small_dir}/app_log_records.parquet"))
-    assert 0 < total <= events.count()
+def _app_records(spark, seconds, first_offset):
+    """Made-up app events at the given seconds of 2026-05-04, in one topic partition."""
+    rows = [("app", 0, first_offset + i, json.dumps({"eventId": "e", "timeStamp": 1777852800000 + 1000 * s}))
+            for i, s in enumerate(seconds)]
+    return spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, msg_value string")
+
+
+def _arrive(spark, df, folder, part):
+    df.write.parquet(f"{folder}/{part}")
+    return spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def test_late_row_is_dropped_from_its_closed_window(spark, tmp_path):
+    w = str(tmp_path)
+    # The event at 130 s closes the first two minutes; the one at 30 s then comes too late.
+    for part, seconds in enumerate([[10, 20, 70, 130], [30, 140], [400]]):
+        stream = _arrive(spark, _app_records(spark, seconds, 10 * part), f"{w}/in", part)
+        jobs.late_row_counts_stream(stream, f"{w}/out", f"{w}/cp")
+    got = {(r.window_start - 1777852800000) // 1000: r.events for r in spark.read.parquet(f"{w}/out").collect()}
+    assert got == {0: 2, 60: 1, 120: 2}
+
+
+def test_watermark_survives_a_restart(spark, tmp_path):
+    w = str(tmp_path)
+    for part, seconds in enumerate([[10, 100], [20, 30], [40]]):
+        stream = _arrive(spark, _app_records(spark, seconds, 10 * part), f"{w}/in", part)
+        jobs.watermark_column_stream(stream, f"{w}/out", f"{w}/cp")
+    rows = spark.read.parquet(f"{w}/out").orderBy("kafka_offset").collect()
+    assert [r.watermark_ms for r in rows] == [None, None] + 3 * [1777852800000 + 95_000]
+
+
+def test_replayed_table_arrives_whole_and_in_order(spark, tmp_path):
+    df = spark.createDataFrame([(i if i % 7 else None,) for i in range(50)], "k long")
+    parts = []
+    for i, stream in enumerate(arriving(df, "k", str(tmp_path))):
+        assert stream.isStreaming
+        parts.append([r.k for r in spark.read.parquet(f"{tmp_path}/part-{i:05d}").collect()])
+    assert len(parts) == 4 and sorted(map(str, sum(parts, []))) == sorted(str(r.k) for r in df.collect())
+    known = [[k for k in p if k is not None] for p in parts]
+    assert all(max(a) < min(b) for a, b in zip(known, known[1:])) and all(None not in p for p in parts[1:])
 
 
 def test_early_fire_final_equals_daily_windows(spark, small_dir):

@@ -1,9 +1,8 @@
-"""Jobs that run as streams: each replays its table as files and reads the sink back.
+"""Jobs that run as streams over a table and read their sink back.
 
-The table is cut into slices in arrival order and written as files; the
-stream consumes one slice per micro-batch, keeps its state in a checkpoint
-and writes through keyed or append sinks.  The returned DataFrame is the
-sink's final content.
+Where the order of arrival shows in the result, the table arrives in parts and
+the job is resumed from its checkpoint for each.  The other jobs stream the
+table's own files.  The returned DataFrame is the sink's final content.
 """
 
 from __future__ import annotations
@@ -14,41 +13,30 @@ from pyspark.sql import functions as F
 from tidewater.plans.cdc import score_columns
 from tidewater.session import scratch_path
 from tidewater.sinks import keyed
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import jobs
-from tidewater.streaming.replay import read_slices, stage_slices
-
-SLICES = 4
-
-
-def _replay(spark: SparkSession, table: DataFrame, order: list[str], work: str,
-            start: int = 0, stop: int | None = None) -> DataFrame:
-    stage_slices(table, order, f"{work}/input", SLICES, start, stop)
-    return read_slices(spark, f"{work}/input", table.schema)
+from tidewater.streaming.replay import arriving
 
 
 def resumable_sensor_count(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Sensor counts from a stream stopped after half the input and resumed.
+    """Sensor counts from a stream that stops and resumes as input arrives.
 
-    The second run starts from the first run's checkpoint: offsets already
+    Each run starts from the last one's checkpoint: offsets already
     committed are not read again and the counts continue from the saved
     state, so the final table equals the batch counts.
     """
     work = work or scratch_path(spark, "resumable_sensor_count")
     readings = read_table(spark, root, "sensor_readings")
     table, checkpoint = f"{work}/counts", f"{work}/checkpoint"
-    first = _replay(spark, readings, ["recv_seq"], work, 0, SLICES // 2)
-    jobs.sensor_counts_stream(first, table, checkpoint)
-    second = _replay(spark, readings, ["recv_seq"], work, SLICES // 2, SLICES)
-    jobs.sensor_counts_stream(second, table, checkpoint)
+    for stream in arriving(readings, "recv_seq", f"{work}/input", slices=2):
+        jobs.sensor_counts_stream(stream, table, checkpoint)
     return keyed.read_current(spark, table, ["id"]).select("id", "readings", "vc_total")
 
 
 def sensor_state_as_table(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The saved keyed state of the sensor count stream, one row per sensor."""
     work = work or scratch_path(spark, "sensor_state")
-    readings = read_table(spark, root, "sensor_readings")
-    stream = _replay(spark, readings, ["recv_seq"], work)
+    stream = stream_table(spark, root, "sensor_readings")
     jobs.sensor_counts_stream(stream, f"{work}/counts", f"{work}/checkpoint")
     state = jobs.read_state(spark, f"{work}/checkpoint")
     return state.select(F.col("key.id").alias("id"), F.to_json("value").alias("state"))
@@ -58,8 +46,8 @@ def app_log_late_rows(spark: SparkSession, root: str, work: str | None = None) -
     """Per-minute app event counts with a 5-second watermark, closed windows only."""
     work = work or scratch_path(spark, "app_log_late_rows")
     records = read_table(spark, root, "app_log_records")
-    stream = _replay(spark, records, ["kafka_ts", "kafka_partition", "kafka_offset"], work)
-    jobs.late_row_counts_stream(stream, f"{work}/out", f"{work}/checkpoint")
+    for stream in arriving(records, "kafka_ts", f"{work}/input"):
+        jobs.late_row_counts_stream(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
@@ -67,8 +55,8 @@ def app_log_watermark_column(spark: SparkSession, root: str, work: str | None =
     """Each app event beside the watermark current when it was processed."""
     work = work or scratch_path(spark, "app_log_watermark")
     records = read_table(spark, root, "app_log_records")
-    stream = _replay(spark, records, ["kafka_ts", "kafka_partition", "kafka_offset"], work)
-    jobs.watermark_column_stream(stream, f"{work}/out", f"{work}/checkpoint")
+    for stream in arriving(records, "kafka_ts", f"{work}/input"):
+        jobs.watermark_column_stream(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select(
         "kafka_partition", "kafka_offset", "event_ts", "watermark_ms", "batch_id")
 
@@ -76,8 +64,7 @@ def app_log_watermark_column(spark: SparkSession, root: str, work: str | None =
 def daily_login_window_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Login attempts per processing-time minute, keyed by event date."""
     work = work or scratch_path(spark, "daily_login_window")
-    logins = read_table(spark, root, "login_events")
-    stream = _replay(spark, logins, ["log_offset"], work)
+    stream = stream_table(spark, root, "login_events")
     jobs.login_minute_counts_stream(stream, f"{work}/table", f"{work}/checkpoint")
     return keyed.read_current(spark, f"{work}/table", ["event_date"])
 
@@ -86,8 +73,8 @@ def purchase_early_fire(spark: SparkSession, root: str, work: str | None = None)
     """Latest (partial or final) daily aggregate per day and dim."""
     work = work or scratch_path(spark, "purchase_early_fire")
     purchases = read_table(spark, root, "purchases")
-    stream = _replay(spark, purchases, ["row_time"], work)
-    jobs.early_fire_stream(stream, f"{work}/table", f"{work}/checkpoint")
+    for stream in arriving(purchases, "row_time", f"{work}/input"):
+        jobs.early_fire_stream(stream, f"{work}/table", f"{work}/checkpoint")
     return keyed.read_current(spark, f"{work}/table", ["window_start", "dim"])
 
 
@@ -97,42 +84,31 @@ from sensor_readings group by id"""
 
 
 def order_payment_left_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The unbounded order-payment left join run on two streams.
+    """Orders with their payments, kept by two streams without a time limit.
 
-    The stateful join emits a changelog (padded rows withdrawn when their
-    first payment arrives); applying it gives the final joined table, which
-    equals the batch left join.
+    Each stream stores its rows as they arrive, and reading joins all that is
+    stored, so a payment finds its order however late it comes.
     """
-    from tidewater.streaming.outer_join import apply_changelog, left_join_changelog_stream
     work = work or scratch_path(spark, "order_payment_left_stream")
-    orders = read_table(spark, root, "shop_orders")
-    payments = read_table(spark, root, "payments")
-    o = _replay(spark, orders, ["order_ts"], f"{work}/orders")
-    p = _replay(spark, payments, ["pay_ts"], f"{work}/payments")
-    changes = left_join_changelog_stream(o, p)
-    jobs.run_available(changes.writeStream.outputMode("append").format("parquet")
-                       .option("path", f"{work}/changes")
-                       .option("checkpointLocation", f"{work}/checkpoint"))
-    return apply_changelog(spark.read.parquet(f"{work}/changes"),
-                           ["order_id", "order_ts", "pay_id", "pay_money"])
+    for name in ("shop_orders", "payments"):
+        jobs.store_stream(stream_table(spark, root, name), f"{work}/{name}", f"{work}/checkpoint_{name}")
+    payments = spark.read.parquet(f"{work}/payments").select("order_id", "pay_id", "pay_money")
+    return (spark.read.parquet(f"{work}/shop_orders").select("order_id", "order_ts")
+            .join(payments, "order_id", "left"))
 
 
 def order_payment_interval_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Orders paired with payments within 10 minutes, joined as two watermarked streams."""
     work = work or scratch_path(spark, "order_payment_interval_stream")
-    orders = read_table(spark, root, "shop_orders")
-    payments = read_table(spark, root, "payments")
-    o = _replay(spark, orders, ["order_ts"], f"{work}/orders")
-    p = _replay(spark, payments, ["pay_ts"], f"{work}/payments")
-    jobs.interval_pair_stream(o, p, f"{work}/out", f"{work}/checkpoint")
+    orders, payments = stream_table(spark, root, "shop_orders"), stream_table(spark, root, "payments")
+    jobs.interval_pair_stream(orders, payments, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
 def cdc_mirror_scores_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The scores mirror kept by a stream over the change feed, read back by key."""
     work = work or scratch_path(spark, "cdc_mirror_scores_stream")
-    feed = read_table(spark, root, "change_records")
-    stream = _replay(spark, feed, ["topic", "kafka_partition", "kafka_offset"], work)
+    stream = stream_table(spark, root, "change_records")
     jobs.mirror_stream(stream, f"{work}/table", f"{work}/checkpoint")
     cur = keyed.read_current(spark, f"{work}/table", ["table_name", "row_id"], by_seq=True)
     return cur.filter(F.col("table_name") == "scores").select(*score_columns())

@@ -9,9 +9,13 @@ so a stopped job resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.timefmt import UTC8_MS, local_day_text, ms_from_ntz
 from tidewater.sinks import keyed
@@ -41,6 +45,12 @@ def upsert_into(table: str):
     return write
 
 
+def store_stream(rows: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream's rows to ``table``; a replayed micro-batch replaces itself."""
+    return run_available(rows.writeStream.foreachBatch(upsert_into(table))
+                         .option("checkpointLocation", checkpoint), every)
+
+
 # ---------------------------------------------------------------- sensors
 
 def sensor_counts_stream(readings: DataFrame, table: str, checkpoint: str,
@@ -115,31 +125,30 @@ def watermark_column_stream(records: DataFrame, out: str, checkpoint: str,
                             delay_ms: int = 5_000) -> StreamingQuery:
     """Each event with the watermark in force when its micro-batch ran.
 
-    The watermark follows Spark's rule: the largest event time seen in
-    earlier micro-batches minus the delay, never decreasing; it is null in the
-    first batch.  Only one number per batch crosses to the driver.
-    ``watermark_by_batch`` computes the same values for a table that carries
-    its micro-batch number.
+    The watermark is the stream's own, which stateful functions may read; it
+    survives a restart with the checkpoint and is null until the first batch is
+    done.  Events are handed over in short ranges of offsets, and no state is
+    kept.  ``watermark_by_batch`` computes the same values for a table that
+    carries its micro-batch number.
     """
-    state = {"max": None}
-    delay = delay_ms
+    def mark(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        for rows in chunks:
+            yield rows[["kafka_partition", "kafka_offset", "event_ts"]].assign(
+                watermark_ms=state.getCurrentWatermarkMs())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        wm = None if state["max"] is None else state["max"] - delay
-        rows = batch.select("kafka_partition", "kafka_offset", "event_ts",
-                            F.lit(wm).cast("long").alias("watermark_ms"),
-                            F.lit(batch_id).cast("long").alias("batch_id"))
-        path = f"{out}/_batch={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
-        # The batch's largest event time, read from what was just written
-        # rather than by parsing the messages again.
-        top = batch.sparkSession.read.parquet(path).agg(F.max("event_ts")).first()[0]
-        if top is not None and (state["max"] is None or top > state["max"]):
-            state["max"] = top
-
-    events = event_time_column(records)
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run_available(writer)
+        rows = batch.withColumns({"watermark_ms": F.nullif("watermark_ms", F.lit(0)),
+                                  "batch_id": F.lit(batch_id).cast("long")})
+        rows.write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
+
+    events = event_time_column(records).withWatermark("event_time", f"{delay_ms} milliseconds").select(
+        "kafka_partition", "kafka_offset", "event_ts", "event_time",
+        F.floor(F.col("kafka_offset") / 10_000).alias("range"))
+    marked = events.groupBy("kafka_partition", "range").applyInPandasWithState(
+        mark, "kafka_partition int, kafka_offset long, event_ts long, watermark_ms long",
+        "unused int", "append", GroupStateTimeout.NoTimeout)
+    return run_available(marked.writeStream.outputMode("append").foreachBatch(write)
+                         .option("checkpointLocation", checkpoint))
 
 
 # ---------------------------------------------------------------- logins
@@ -151,11 +160,12 @@ def login_minute_counts_stream(logins: DataFrame, table: str, checkpoint: str,
     The keyed table is keyed by date, so each minute's count overwrites the
     date's row, as the job's sink does.  The minute comes from the processing
     clock, or from ``arrival_col`` (an ingest time carried by the rows) when
-    given, which makes runs repeatable.
+    given, which makes runs repeatable.  Minutes that have passed leave the state.
     """
     arrival = F.col(arrival_col) if arrival_col else F.current_timestamp()
     stamped = logins.withColumn("proc_time", arrival).withColumn(
-        "event_date", local_day_text(F.col("event_time") * 1000, UTC8_MS, "yyyy-MM-dd"))
+        "event_date", local_day_text(F.col("event_time") * 1000, UTC8_MS, "yyyy-MM-dd")).withWatermark(
+        "proc_time", "1 minute")
     counts = stamped.groupBy(F.window("proc_time", "1 minute").alias("w"), "event_date").agg(
         F.count(F.lit(1)).alias("attempts"))
 

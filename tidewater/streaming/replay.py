@@ -1,43 +1,29 @@
-"""Replaying a table as a stream of files in arrival order.
-
-A stream source that lists a folder picks up files oldest first.  Writing a
-table's rows as successive slices, one write per slice, gives a folder that
-a file stream reads back in arrival order, one slice per micro-batch.
-"""
+"""Replaying a table as a stream that arrives in order, part by part."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stage_slices(df: DataFrame, order: list[str | Column], out: str, slices: int,
-                 start: int = 0, stop: int | None = None) -> list[str]:
-    """Write slices ``start..stop-1`` of ``df`` (cut by ``order``) under ``out``.
+def arriving(df: DataFrame, order: str, folder: str, slices: int = 4) -> Iterator[DataFrame]:
+    """Write ``df`` to ``folder`` in ``slices`` parts and yield a stream after each.
 
-    Slices are written one after another, so their files appear in order.
-    The cut uses range partitioning on ``order``; it is computed once into a
-    staging table so every slice is taken from the same cut.
+    The parts are ranges of the column ``order`` with about equally many rows;
+    nulls come first.  Each is written by as many tasks as its scan has.  A job
+    that runs on every yielded stream with the same checkpoint sees the new part
+    only, as it would when started again after more input has arrived.
     """
-    stop = slices if stop is None else stop
-    staging = f"{out.rstrip('/')}_staging"
-    spark = df.sparkSession
-    try:
-        staged = spark.read.parquet(staging)
-    except AnalysisException:
-        cut = df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
-        cut.write.partitionBy("_slice").parquet(staging)
-        staged = spark.read.parquet(staging)
-    written = []
-    for i in range(start, stop):
-        path = f"{out.rstrip('/')}/slice-{i:05d}"
-        staged.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(path)
-        written.append(path)
-    return written
-
-
-def read_slices(spark: SparkSession, folder: str, schema, per_batch: int = 1) -> DataFrame:
-    """Stream the slice files of ``folder``, ``per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-            .option("recursiveFileLookup", "true").parquet(folder))
+    shares = [i / slices for i in range(1, slices)]
+    cuts = df.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0] or []
+    ends = [F.lit(cut).cast(df.schema[order].dataType) for cut in cuts]
+    value = F.col(order)
+    for i in range(len(ends) + 1):
+        part = df if i == 0 else df.filter(value > ends[i - 1])
+        if i < len(ends):
+            part = part.filter((value <= ends[i]) | value.isNull())
+        part.write.parquet(f"{folder}/part-{i:05d}")
+        yield (df.sparkSession.readStream.schema(df.schema)
+               .option("recursiveFileLookup", "true").parquet(folder))
