@@ -47,3 +47,14 @@ def test_plan_stays_in_the_jvm_and_parallel(spark, small_dir, job):
 def test_timer_is_the_only_pandas_step(spark, small_dir):
     plan = physical_plan(login.login_fail_timer(spark, small_dir))
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize("job", [sensor.sensor_running_sum, sensor.sensor_delta_alarm])
+def test_running_values_shuffle_four_times(spark, small_dir, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(job(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.split("\n\n")[0].count("Exchange") <= 4, plan

@@ -23,10 +23,10 @@ def test_ingest_stream_resumes_and_equals_batch(spark, odd_dir, tmp_path):
     order = ["kafka_ts", "kafka_partition", "kafka_offset"]
     jobs.ingest_stream(_stream(spark, records, order, w, 0, 2), f"{w}/out", f"{w}/cp")
     jobs.ingest_stream(_stream(spark, records, order, w, 2, 4), f"{w}/out", f"{w}/cp")
-    events = spark.read.parquet(f"{w}/out/events").drop("_batch", "day")
+    events = spark.read.parquet(f"{w}/out").filter("outcome = 'good'")
     assert_same(events.select(*EVENT_COLUMNS),
                 odd_dir, L.APP_LOG_INGEST_SQL)
-    bad = spark.read.parquet(f"{w}/out/quarantine")
+    bad = spark.read.parquet(f"{w}/out").filter("outcome = 'bad'")
     assert bad.count() + events.count() == records.count()
 
 

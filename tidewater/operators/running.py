@@ -68,28 +68,24 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
                                 for i, s in enumerate(specs)})
         return out.drop(*values)
 
-    base = base.withColumn("_chunk", chunk)
-    w_local = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    # One struct stands for all keys: equal structs may hold nulls, so windows,
+    # totals and the join below agree on one partitioning.
+    base = base.withColumns({"_key": F.struct(*keys), "_chunk": chunk})
+    w_local = (Window.partitionBy("_key", "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     local = base.withColumns({f"_l{i}": _AGG[s.kind](F.col(f"_v{i}")).over(w_local)
                               for i, s in enumerate(specs)})
-    totals = base.groupBy(*keys, "_chunk").agg(
+    totals = base.groupBy("_key", "_chunk").agg(
         *[_AGG[s.kind](F.col(f"_v{i}")).alias(f"_t{i}") for i, s in enumerate(specs)])
-    w_chunks = (Window.partitionBy(*keys).orderBy("_chunk")
+    w_chunks = (Window.partitionBy("_key").orderBy("_chunk")
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(
-        *[F.col(k).alias(f"_ck{j}") for j, k in enumerate(keys)],
-        F.col("_chunk").alias("_cc"),
-        *[_CARRY[s.kind](F.col(f"_t{i}")).over(w_chunks).alias(f"_c{i}")
-          for i, s in enumerate(specs)])
-    cond = [local[k].eqNullSafe(carry[f"_ck{j}"]) for j, k in enumerate(keys)]
-    cond.append(local["_chunk"] == carry["_cc"])
-    joined = local.join(carry, cond, "left")
+        "_key", "_chunk", *[_CARRY[s.kind](F.col(f"_t{i}")).over(w_chunks).alias(f"_c{i}")
+                            for i, s in enumerate(specs)])
+    joined = local.join(carry, ["_key", "_chunk"], "left")
     out = joined.withColumns({s.name: _combine(s.kind, F.col(f"_c{i}"), F.col(f"_l{i}"))
                               for i, s in enumerate(specs)})
-    helper = (list(values) + ["_chunk", "_cc"] + [f"_ck{j}" for j in range(len(keys))]
-              + [f"_l{i}" for i in range(len(specs))] + [f"_c{i}" for i in range(len(specs))])
-    return out.drop(*helper)
+    return out.drop("_key", "_chunk", *values, *[f"_{x}{i}" for x in "lc" for i in range(len(specs))])
 
 
 def with_previous(df: DataFrame, keys: list[str], order_col: str, cols: list[str],

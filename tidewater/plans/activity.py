@@ -138,23 +138,16 @@ def activity_running_pv_uv(spark: SparkSession, root: str) -> DataFrame:
     return running_pv_uv(activity_fields(read_table(spark, root, "activity_lines")))
 
 
-def write_validated(checked: DataFrame, out: str) -> tuple[str, str]:
-    """Write ok lines to a typed table and bad lines, with reasons, to a quarantine."""
-    ok_path, bad_path = f"{out}/ok", f"{out}/quarantine"
-    checked.filter(F.col("status") == "ok").write.mode("errorifexists").parquet(ok_path)
-    checked.filter(F.col("status") == "bad").write.mode("errorifexists").parquet(bad_path)
-    return ok_path, bad_path
-
-
 def activity_lines_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every line with status, typed fields when ok, reason when bad.
 
-    Good lines land in a typed table and bad ones in a quarantine folder;
+    One write puts good lines and bad ones into partitions of their own, and
     both are read back.
     """
     out = out or scratch_path(spark, "activity_lines_validate")
-    ok_path, bad_path = write_validated(validate_lines(read_table(spark, root, "activity_lines")), out)
-    return spark.read.parquet(ok_path).unionByName(spark.read.parquet(bad_path))
+    checked = validate_lines(read_table(spark, root, "activity_lines"))
+    checked.write.partitionBy("status").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select(checked.columns)
 
 
 def activity_csv_drop_malformed(spark: SparkSession, root: str) -> DataFrame:

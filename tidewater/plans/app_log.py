@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.timefmt import UTC8_MS, local_date_from_ms, local_day_text
+from tidewater.functions.timefmt import UTC8_MS, local_day_text
 from tidewater.sinks import keyed
 from tidewater.session import scratch_path
-from tidewater.sources.app_log import (EVENT_COLUMNS, app_events, event_time_ms,
-                                       is_new_flag, parsed_app_log)
+from tidewater.sources.app_log import (EVENT_COLUMNS, event_time_ms, is_new_flag, parsed_app_log,
+                                       write_events)
 from tidewater.sources.tables import read_table
 from tidewater.sources.topic import header_rows, last_header
 
@@ -26,24 +26,11 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest(records: DataFrame, out: str) -> tuple[str, str]:
-    """Write typed events partitioned by UTC day of event time, and the quarantine.
-
-    Returns the two folders.  Events without a usable time land in the
-    null-day partition rather than being lost.
-    """
-    events, bad = app_events(records)
-    day = F.date_format(local_date_from_ms(F.col("event_ts")), "yyyy-MM-dd")
-    events_path, bad_path = f"{out}/events", f"{out}/quarantine"
-    events.withColumn("day", day).write.mode("errorifexists").partitionBy("day").parquet(events_path)
-    bad.write.mode("errorifexists").parquet(bad_path)
-    return events_path, bad_path
-
-
 def app_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed app events read back from the day-partitioned event table."""
-    events_path, _ = ingest(_records(spark, root), out or scratch_path(spark, "app_log_ingest"))
-    return spark.read.parquet(events_path).select(*EVENT_COLUMNS)
+    out = out or scratch_path(spark, "app_log_ingest")
+    write_events(_records(spark, root), out)
+    return spark.read.parquet(out).filter(F.col("outcome") == "good").select(*EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- launches

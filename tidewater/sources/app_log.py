@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.timefmt import local_date_from_ms
 from tidewater.sources.topic import is_good, keep_where_parsed, parse_json_value, split_good_bad
 
 _TEXT_FIELDS = ["deviceId", "deviceType", "eventId", "osName", "osVersion", "appVersion",
@@ -54,8 +55,8 @@ def parsed_app_log(records: DataFrame) -> DataFrame:
     return with_properties(keep_where_parsed(records.withColumn("v", parsed), is_good("v")))
 
 
-def typed_events(good: DataFrame) -> DataFrame:
-    """Project parsed records onto the typed event columns."""
+def typed_events(good: DataFrame, *more: Column) -> DataFrame:
+    """Project parsed records onto the typed event columns and ``more``."""
     return good.select(
         "kafka_partition", "kafka_offset",
         F.when(F.col("v.deviceId") != "", F.col("v.deviceId")).alias("device_id"),
@@ -69,10 +70,26 @@ def typed_events(good: DataFrame) -> DataFrame:
         event_time_ms().alias("event_ts"),
         is_new_flag().alias("is_new"),
         F.coalesce(F.col("v.properties"),
-                   F.create_map().cast("map<string,string>")).alias("properties"))
+                   F.create_map().cast("map<string,string>")).alias("properties"), *more)
 
 
 def app_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed events and the quarantine of unparsable messages."""
     good, bad = split_good_bad(records, "msg_value", APP_EVENT_SCHEMA)
     return typed_events(with_properties(good)), bad
+
+
+def write_events(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write every record once: typed events and the quarantine of unparsable messages.
+
+    The partition ``outcome=good`` holds the events by UTC day of event time;
+    those without a usable time have the null day.  ``outcome=bad`` holds each
+    bad message's place and, in ``raw_value``, its text.
+    """
+    parsed = records.withColumn("v", parse_json_value(F.col("msg_value"), APP_EVENT_SCHEMA))
+    labelled = with_properties(parsed.withColumn("_good", is_good("v")))
+    day = F.date_format(local_date_from_ms(F.col("event_ts")), "yyyy-MM-dd")
+    (typed_events(labelled, F.when(~F.col("_good"), F.col("msg_value")).alias("raw_value"),
+                  F.when(F.col("_good"), "good").otherwise("bad").alias("outcome"))
+     .withColumn("day", F.when(F.col("outcome") == "good", day))
+     .write.mode(mode).partitionBy("outcome", "day").parquet(path))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.timefmt import UTC8_MS, local_day_text, ms_from_ntz
 from tidewater.sinks import keyed
-from tidewater.sources.app_log import event_time_ms, parsed_app_log
+from tidewater.sources.app_log import event_time_ms, parsed_app_log, write_events
 
 
 def run_available(stream_writer, every: str | None = None) -> StreamingQuery:
@@ -206,23 +206,12 @@ def ingest_stream(records: DataFrame, out: str, checkpoint: str,
                   every: str | None = None) -> StreamingQuery:
     """Typed app events by UTC day plus a quarantine, from a record stream.
 
-    Each micro-batch is parsed once (persisted while both outputs are
-    written) and written into its own batch folder, so a retried batch
-    overwrites itself; the checkpoint holds the offsets to resume from.
+    Each micro-batch is parsed and written once, into its own batch folder, so a
+    retried batch overwrites itself; the checkpoint holds the offsets to resume
+    from.
     """
-    from tidewater.functions.timefmt import local_date_from_ms
-    from tidewater.sources.app_log import app_events
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            events, bad = app_events(batch)
-            day = F.date_format(local_date_from_ms(F.col("event_ts")), "yyyy-MM-dd")
-            (events.withColumn("day", day).write.mode("overwrite").partitionBy("day")
-             .parquet(f"{out}/events/_batch={batch_id}"))
-            bad.write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch_id}")
-        finally:
-            batch.unpersist()
+        write_events(batch, f"{out}/_batch={batch_id}", "overwrite")
 
     return run_available(records.writeStream.foreachBatch(write)
                          .option("checkpointLocation", checkpoint), every)
