@@ -7,14 +7,22 @@ own.  Text inserted or removed elsewhere therefore leaves the chunks of a
 shared passage as they are, and equal passages give equal chunks in every
 document.
 
-A chunk counts as a passage if it has several lines or is one long line.  Of
-passages that occur more than once, the first occurrence (smallest doc_id,
+A chunk counts as a passage if it has several lines or is one long line.
+Short lines may share too few borders for that, so the shortest stretches over
+a word limit are passages too, from every line on and up to every line.  They
+cover each line of every longer run that two places share, whatever surrounds it.
+
+Of passages that occur more than once, the first occurrence (smallest doc_id,
 then position) stays and the others are removed.  Digests find the candidates;
 removal waits until the bytes of all occurrences were compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,18 +66,86 @@ def passages(docs: DataFrame, divisor: int = 3, paragraph_words: int = 25,
                     F.xxhash64(body).alias("digest"), F.xxhash64(F.lit(1), body).alias("digest2")))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 to base ** (n - 1), modulo 2 ** 64."""
+    factors = np.full(n, base % 2 ** 64, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _digests(hashes: np.ndarray, first: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+    """Polynomial digests of the runs ``first`` to ``end`` (exclusive), equal wherever a run lies."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(base, len(hashes)), dtype=np.uint64)])
+    return ((sums[end] - sums[first]) * _powers(pow(base, -1, 2 ** 64), len(hashes))[first]).view(np.int64)
+
+
+def stretches(docs: DataFrame, over_words: int = 50, paragraph_words: int = 25) -> DataFrame:
+    """The shortest runs of lines with more than ``over_words`` words, as ``passages`` gives them.
+
+    One run starts and one ends at every line that has enough words after or
+    before it.  Single lines of ``paragraph_words`` are left to ``passages``.
+    """
+    words = F.transform(_lines("text"), lambda x: F.size(F.filter(
+        F.split(F.translate(x, "\t\r", "  "), " "), lambda w: w != "")))
+    hashes = F.transform(_lines("text"), lambda x: F.xxhash64(x))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts, lines = (batch.column(k) for k in range(3))
+            sizes = counts.value_lengths().to_numpy(zero_copy_only=False)
+            counts = counts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            lines = lines.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            doc, at = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(lines))
+            stop = np.cumsum(sizes)[doc]
+            start = stop - sizes[doc]
+            total = np.concatenate([[0], np.cumsum(counts)])
+            end = np.searchsorted(total, total[:-1] + over_words, side="right")
+            begin = np.searchsorted(total, total[1:] - over_words, side="left") - 1
+            onward = end <= stop
+            # A run that is the shortest both ways is given once.
+            back = (begin >= start) & (end[begin] != at + 1)
+            first, last = np.concatenate([at[onward], begin[back]]), np.concatenate([end[onward], at[back] + 1])
+            kept = (last - first > 1) | (counts[first] < paragraph_words)
+            first, last = first[kept], last[kept]
+            yield pa.RecordBatch.from_arrays([
+                ids.take(pa.array(doc[first])), pa.array((first - start[first] + 1).astype(np.int32)),
+                pa.array((last - first).astype(np.int32)), pa.array(_digests(lines, first, last, 0x9E3779B97F4A7C13)),
+                pa.array(_digests(lines, first, last, 0xC2B2AE3D27D4EB4F))],
+                ["doc_id", "first", "lines", "digest", "digest2"])
+
+    return docs.select("doc_id", words.alias("words"), hashes.alias("hashes")).mapInArrow(
+        runs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, first int, lines int, digest bigint, digest2 bigint")
+
+
+def _joined(spans: str) -> Column:
+    """The lines of ``spans`` as disjoint runs in order, after an empty first one."""
+    run = lambda first, end: F.struct(first.alias("first"), end.alias("end"))
+    closed = lambda a: F.concat(a["runs"], F.array(run(a["first"], a["end"])))
+    state = lambda runs, first, end: F.struct(runs.alias("runs"), first.alias("first"), end.alias("end"))
+    return F.aggregate(
+        F.array_sort(spans), state(F.array().cast("array<struct<first:int,end:int>>"), F.lit(0), F.lit(0)),
+        lambda a, s: F.when(s["first"] <= a["end"], state(a["runs"], a["first"], F.greatest(a["end"], s["end"])))
+        .otherwise(state(closed(a), s["first"], s["end"])), closed)
+
+
 def without_repeated_passages(docs: DataFrame, divisor: int = 3, paragraph_words: int = 25,
-                              min_words: int = 10) -> DataFrame:
+                              min_words: int = 10, over_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and what was cut.
 
-    Adds ``removed_lines`` and ``repeated_passages``, the number of passages the
-    document shares with another place, its own first occurrences included.
+    Every run of lines with more than ``over_words`` words that an earlier place
+    holds is cut, and so are the shorter ``passages``.
+
+    Adds ``removed_lines`` and ``repeated_passages``, the number of separate runs
+    of lines that the document shares with another place, its own first
+    occurrences included.
     Every row stays; a text that held nothing else becomes empty.  Texts
     without repeats, null texts and rows without a doc_id keep their value.
     Rows that repeat a doc_id are cut alike.
     """
     place = F.struct("doc_id", "first")
-    found = staged(passages(docs.filter("doc_id is not null"), divisor, paragraph_words, min_words), "passages")
+    named = docs.filter("doc_id is not null")
+    found = staged(passages(named, divisor, paragraph_words, min_words)
+                   .unionByName(stretches(named, over_words, paragraph_words)), "passages")
     repeated = (found.groupBy("digest", "digest2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept"))
                 .filter("n > 1").drop("n"))
     occurrences = staged(found.join(repeated, ["digest", "digest2"]), "repeats")
@@ -84,16 +160,20 @@ def without_repeated_passages(docs: DataFrame, divisor: int = 3, paragraph_words
     # All bodies are equal exactly if the smallest equals the largest.
     equal = (bodies.groupBy("digest", "digest2").agg((F.min("body") == F.max("body")).alias("equal"))
              .filter("equal").drop("equal"))
+    # Where a passage overlaps its own first occurrence, that one stays whole.
+    end = F.col("first") + F.col("lines")
+    begin = F.when(F.col("kept.doc_id") == F.col("doc_id"), F.greatest("first", F.col("kept.first") + F.col("lines"))
+                   ).otherwise(F.col("first"))
     cuts = (occurrences.join(equal, ["digest", "digest2"]).groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.count(F.lit(1)).alias("_shared"),
-                 F.collect_list(F.when(place != F.col("kept"), F.struct("first", "lines"))).alias("_cuts")))
+            .agg(F.collect_set(F.struct("first", end.alias("end"))).alias("_shared"),
+                 F.collect_set(F.when(place != F.col("kept"), F.struct(begin.alias("first"), end.alias("end")))).alias("_cuts"))
+            .select("_doc", (F.size(_joined("_shared")) - 1).alias("_shared"), _joined("_cuts").alias("_cuts")))
 
-    removed = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["lines"])
-    rest = F.filter(_lines("text"), lambda _, i: ~F.exists(
-        "_cuts", lambda c: (i + 1 >= c["first"]) & (i + 1 < c["first"] + c["lines"])))
+    removed = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["end"] - c["first"])
+    rest = F.filter(_lines("text"), lambda _, i: ~F.exists("_cuts", lambda c: (i + 1 >= c["first"]) & (i + 1 < c["end"])))
     own = [c for c in docs.columns if c not in ("removed_lines", "repeated_passages")]
     return (docs.join(cuts, docs["doc_id"] == cuts["_doc"], "left")
-            .select(*[F.when(F.size("_cuts") > 0, F.concat_ws("\n", rest)).otherwise(docs[c]).alias(c)
+            .select(*[F.when(F.size("_cuts") > 1, F.concat_ws("\n", rest)).otherwise(docs[c]).alias(c)
                       if c == "text" else docs[c] for c in own],
                     F.coalesce(removed, F.lit(0)).cast("bigint").alias("removed_lines"),
                     F.coalesce("_shared", F.lit(0)).cast("bigint").alias("repeated_passages")))
