@@ -1,11 +1,9 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Every item's n-grams are looked up in all documents.  An item's rarest n-grams
-over the corpus are its seeds: phrases that any text contains lead nowhere,
-while the seeds of an item copied into thousands of documents still find every
-copy, because rarity is relative to the item's other n-grams.  A document that
-shares a seed with an item is aligned with it by Smith-Waterman, and the pair
-is reported if the best local alignment covers enough of the item.
+Every item's n-grams are looked up in all documents.  A document that shares one
+with an item, however common it is, is aligned with the item by Smith-Waterman,
+and the pair is reported if the best local alignment covers enough of the item.
+Only texts whose words cannot reach that score in any order are not aligned.
 """
 
 from __future__ import annotations
@@ -57,10 +55,21 @@ def local_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def may_align(item: np.ndarray, text: np.ndarray, coverage: float) -> bool:
+    """Whether ``text`` has enough of the item's words close together to score ``coverage`` of it.
+
+    Such an alignment has at most ``1 - coverage`` of the item's length in
+    errors, so it spans at most ``2 - coverage`` of that length.
+    """
+    known = np.concatenate([[0], np.cumsum(np.isin(text, item))])
+    span = min(int(np.ceil((2 - coverage) * len(item))) + 1, len(text))
+    return bool((known[span:] - known[:len(known) - span]).max() >= coverage * len(item))
+
+
+def _align(batches: Iterator[pd.DataFrame], coverage: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [local_alignment(np.asarray(item), np.asarray(text))
-                 for item, text in zip(batch["item_words"], batch["near"])]
+        pairs = [(np.asarray(item), np.asarray(text)) for item, text in zip(batch["item_words"], batch["near"])]
+        found = [local_alignment(*pair) if may_align(*pair, coverage) else (-1, 0) for pair in pairs]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "item_id": batch["item_id"],
             "aligned": [score for score, _ in found],
@@ -68,13 +77,11 @@ def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "end_word": batch["from_word"] + [end for _, end in found]})
 
 
-def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, n: int = 5, rarest: float = 0.75,
-                       coverage: float = 0.5) -> DataFrame:
+def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, n: int = 5, coverage: float = 0.5) -> DataFrame:
     """Pairs of doc_id and item_id whose texts align over ``coverage`` of the item.
 
     Also returns the alignment score ``aligned``, the item's word count and the
-    word of the document where the alignment ends.  ``rarest`` is the share of
-    an item's distinct n-grams that serve as seeds.  Null texts and items of
+    word of the document where the alignment ends.  Null texts and items of
     fewer than ``n`` words give no pair, and rows without an id are left out.
     Repeated rows are found once per distinct pair.
     """
@@ -83,21 +90,12 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, n: int = 5, rarest
     grams = staged(items.select("gram").distinct(), "seeds")
     hits = staged(ngrams(docs.filter("doc_id is not null"), "doc_id", n).join(grams, "gram")
                   .groupBy("gram", "doc_id").agg(F.min("at").alias("low"), F.max("at").alias("high")), "hits")
-    counts = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("documents"))
-    # An item's n-grams are few; the ranks are made within each item.
-    ranked = items.join(counts, "gram").groupBy("item_id").agg(
-        F.array_sort(F.collect_list(F.struct("documents", "gram"))).alias("found"))
-    total = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("grams"))
-    seeds = (ranked.join(total, "item_id")
-             .select("item_id", F.explode(F.expr(
-                 f"slice(found, 1, greatest(1, int(ceil({rarest} * grams)) - int(grams) + size(found)))")).alias("s"))
-             .select("item_id", "s.gram"))
     vocabulary = benchmark.filter("item_id is not null").select(
         "item_id", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("item_words")).dropDuplicates(["item_id"])
-    pairs = staged(hits.join(seeds, "gram").groupBy("doc_id", "item_id")
+    pairs = staged(hits.join(items, "gram").groupBy("doc_id", "item_id")
                    .agg(F.min("low").alias("low"), F.max("high").alias("high")), "pairs")
 
-    # A seed may lie anywhere in the item, so its length is added on both sides.
+    # A shared n-gram may lie anywhere in the item, so its length is added on both sides.
     reach = F.size("item_words") * 2
     start = F.greatest(F.col("low") - reach, F.lit(0))
     text = docs.select(F.col("doc_id"), F.col("text")).join(pairs, "doc_id")
@@ -106,8 +104,8 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, n: int = 5, rarest
             .join(vocabulary, "item_id")
             .select("doc_id", "item_id", "item_words", start.alias("from_word"),
                     F.slice("all", start + 1, F.col("high") - start + reach).alias("near")))
-    scored = near.mapInPandas(_align, "doc_id bigint, item_id bigint, aligned bigint, "
-                                      "item_words bigint, end_word bigint")
+    scored = near.mapInPandas(lambda batches: _align(batches, coverage), "doc_id bigint, item_id bigint, aligned bigint, "
+"item_words bigint, end_word bigint")
     return scored.filter(F.col("aligned") >= coverage * F.col("item_words")).dropDuplicates(["doc_id", "item_id"])
 
 
