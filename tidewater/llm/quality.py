@@ -5,7 +5,8 @@ very short and mostly repeated texts.  The rest is judged against its own
 language and source: the minimum covariance determinant gives the centre and
 covariance of the group's most concentrated three quarters, so that junk does
 not shift the standard it is measured by, and a document is rejected if its
-Mahalanobis distance from that centre is too large.
+Mahalanobis distance from that centre is too large.  Groups too small for an
+estimate of their own are judged by that of their language, or of all documents.
 
 All steps are aggregations and row expressions; groups of any size combine
 before the shuffle.
@@ -126,21 +127,33 @@ def judged_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 5
     A text fails the plain limits with fewer than ``min_words`` words or more
     than ``max_repeated`` percent repeated ones.  Among the others of its
     language and source (null is a value of its own), it is rejected if its
-    scaled squared distance exceeds ``cutoff``; groups of fewer than
-    ``min_group`` rows hold no standard to judge by and keep theirs.
+    scaled squared distance exceeds ``cutoff``.  Groups of fewer than
+    ``min_group`` such rows are judged by the estimate of their language, and if
+    that has too few as well, by that of all documents.
     """
     counts = with_text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     counts = staged(counts.withColumn("base_failed", failed), "quality")
-    rows = counts.select("*", F.struct("lang", "source").alias("group"),
+    level = lambda k, lang, source: F.struct(F.lit(k).alias("level"), lang.alias("lang"), source.alias("source"))
+    none = F.lit(None).cast("string")
+    rows = counts.select("*", level(0, F.col("lang"), F.col("source")).alias("own"),
+                         level(1, F.col("lang"), none).alias("language"), level(2, none, none).alias("everything"),
                          *[x.alias(f"x{i}") for i, x in enumerate(_features())])
-    estimates = covariance_estimates(rows.filter("not base_failed").select(
-        "group", *[f"x{i}" for i in range(FEATURES)]))
+    usable = rows.filter("not base_failed")
+    groups = staged(usable.groupBy("own", "language", "everything").agg(F.count(F.lit(1)).alias("rows")), "quality")
+    languages = groups.groupBy("language").agg(F.sum("rows").alias("language_rows"))
+    standards = staged(groups.join(languages, "language").select("own", F.when(
+        F.col("rows") >= min_group, F.col("own")).when(F.col("language_rows") >= min_group, F.col("language"))
+        .otherwise(F.col("everything")).alias("group")), "quality")
+    # A row counts towards every estimate that some group is judged by.
+    levels = usable.select(F.explode(F.array("own", "language", "everything")).alias("group"),
+                           *[f"x{i}" for i in range(FEATURES)])
+    estimates = covariance_estimates(staged(levels.join(standards.select("group").distinct(), "group"), "quality"))
     # 3.36 is the median squared distance of four normal variables.  A group
     # below it is narrower than the floor and keeps its plain distances.
     scaled = _distance() * 3.36 / F.greatest("middle", F.lit(3.36))
-    outlier = F.coalesce((F.col("n") >= min_group) & (scaled > cutoff), F.lit(False))
-    return rows.join(estimates, "group", "left").select(
+    outlier = F.coalesce(scaled > cutoff, F.lit(False))
+    return rows.join(standards.join(estimates, "group"), "own", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~outlier).alias("kept"), F.round(scaled, 3).alias("distance"))
 
