@@ -115,11 +115,10 @@ def extracted(docs: DataFrame) -> DataFrame:
 
 
 def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.5, rounds: int = 3,
-                       min_values: int = 5, min_share: float = 0.001) -> list[str]:
-    """Two-word contexts after which identifiers are to be expected.
+                       min_values: int = 5) -> DataFrame:
+    """``before``: the two-word contexts after which identifiers are to be expected.
 
-    A pattern needs ``min_values`` different seeds and ``min_share`` of all seed
-    occurrences, so there are at most 1 / min_share of them.
+    A pattern needs ``min_values`` different seeds, in a corpus of any size.
     """
     def instances(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(
@@ -128,19 +127,16 @@ def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.
     rows = (found.select(F.explode(F.concat(*[instances(kind) for kind in (*KINDS, "other")])).alias("s"))
             .select("s.*").filter("before <> ''"))
     edges = staged(rows.groupBy("before", "value", "seed").agg(F.count(F.lit(1)).alias("n")), "contexts")
-    seeds = edges.filter("seed").agg(F.sum("n").alias("all"))
-    candidates = (edges.filter("seed").groupBy("before").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("values")).filter(F.col("values") >= min_values))
-    least = (seeds.first()["all"] or 0) * min_share
-    candidates = staged(candidates.filter(F.col("n") >= least).select("before"), "contexts")
+    candidates = staged(edges.filter("seed").groupBy("before").agg(F.count(F.lit(1)).alias("values"))
+                        .filter(F.col("values") >= min_values).select("before"), "contexts")
     if candidates.isEmpty():
-        return []
+        return candidates
 
     # How often each candidate occurs in the corpus, whatever follows it.
     words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
     pairs = F.transform("words", lambda w, i: F.when(
         i < F.size("words") - 2, F.concat_ws(" ", w, F.get("words", i + 1))))
-    totals = (words.select(F.explode_outer(pairs).alias("before")).join(F.broadcast(candidates), "before")
+    totals = (words.select(F.explode_outer(pairs).alias("before")).join(candidates, "before")
               .groupBy("before").agg(F.count(F.lit(1)).alias("total")))
     graph = staged(edges.join(totals, "before"), "contexts")
 
@@ -151,7 +147,7 @@ def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.
                     .agg((F.sum(F.col("n") * F.col("score")) / F.greatest(F.first("total"), F.sum("n"))).alias("trust")))
         tokens = graph.join(patterns, "before").groupBy("value").agg(
             F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
-    return sorted(r["before"] for r in patterns.filter(F.col("trust") >= confidence).collect())
+    return staged(patterns.filter(F.col("trust") >= confidence).select("before"), "contexts")
 
 
 def personal_data(docs: DataFrame, confidence: float = 0.5) -> DataFrame:
@@ -162,15 +158,18 @@ def personal_data(docs: DataFrame, confidence: float = 0.5) -> DataFrame:
     ``id``, what the patterns found.  A null text counts as empty and has no
     spans.  Rows that share an id are searched each on its own.
     """
-    found = staged(extracted(docs), "personal_data")
+    found = staged(extracted(docs).withColumn("row", F.monotonically_increasing_id()), "personal_data")
     patterns = confident_patterns(docs, found, confidence)
     written = lambda kind, spans: F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
     base = F.concat(*[written(kind, F.col(kind)) for kind in KINDS])
-    more = F.filter("other", lambda s: s["before"].isin(patterns)) if patterns else F.slice("other", 1, 0)
-    return found.select(
+    learned = (found.select("row", F.explode("other").alias("s")).select("row", "s.start", "s.end", "s.before")
+               .join(patterns, "before").groupBy("row")
+               .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("learned")))
+    more = F.coalesce(written("id", F.col("learned")), F.array().cast("array<string>"))
+    return found.join(learned, "row", "left").select(
         "doc_id", *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
-        F.array_join(F.concat(base, written("id", more)), ",").alias("spans"))
+        F.array_join(F.concat(base, more), ",").alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
