@@ -7,7 +7,8 @@ of the corpus's identifiers are already known to a compressor, random
 characters cost nearly their full length.  Every long mixed string near a
 sensitive word is therefore compressed with zstandard together with its
 surroundings, primed with that dictionary, and reported if the bytes it adds
-come close to its own length.
+come close to its own length.  Further copies of the string are taken out of the
+surroundings first, as a secret set in one line is often used in the next.
 """
 
 from __future__ import annotations
@@ -52,6 +53,27 @@ def added_bytes(compress, before: str, candidate: str, after: str) -> int:
     return len(compress((before + candidate + after).encode())) - rest
 
 
+def surroundings(text: str, start: int, end: int, reach: int) -> tuple[str, str]:
+    """``reach`` characters before and after a string, without further copies of it.
+
+    The parts of an assignment such as ``name=value`` that are long enough to be
+    candidates themselves count as copies too.
+    """
+    low, high = max(0, start - reach), min(len(text), end + reach)
+    value = text[start:end]
+    copies = [value, *(part for part in value.split("=") if 16 <= len(part) < len(value))]
+    for copy in copies:
+        # A copy across the edge would leave a piece of itself.
+        cut = text.find(copy, max(0, low - len(copy) + 1), min(start, low + len(copy) - 1))
+        low = cut + len(copy) if cut >= 0 else low
+        cut = text.find(copy, max(end, high - len(copy) + 1), high + len(copy) - 1)
+        high = cut if cut >= 0 else high
+    before, after = text[low:start], text[end:high]
+    for copy in copies:
+        before, after = before.replace(copy, ""), after.replace(copy, "")
+    return before, after
+
+
 def novel_strings(text: str, compress, share: float, reach: int = 60) -> list[tuple[int, int]]:
     """Mixed strings within ``reach`` characters of a sensitive word that add ``share`` of their length."""
     lower = text.lower() if text.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), text)
@@ -64,9 +86,10 @@ def novel_strings(text: str, compress, share: float, reach: int = 60) -> list[tu
                 "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) < 2:
             continue
         before, after = lower[max(0, start - reach):start], lower[end:end + reach]
-        if any(word in before or word in after for word in SENSITIVE) and added_bytes(
-                compress, text[max(0, start - 4 * reach):start], value, text[end:end + 4 * reach]) >= share * len(value):
-            found.append((start, end))
+        if any(word in before or word in after for word in SENSITIVE):
+            before, after = surroundings(text, start, end, 4 * reach)
+            if added_bytes(compress, before, value, after) >= share * len(value):
+                found.append((start, end))
     return found
 
 
