@@ -9,7 +9,7 @@ so a stopped job resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,19 @@ def run_available(stream_writer, every: str | None = None) -> StreamingQuery:
     return query
 
 
-def upsert_into(table: str):
-    """``foreachBatch`` callback writing each micro-batch as one keyed batch."""
+#: Micro-batches after which a keyed table gets a new base.
+BASE_EVERY = 50
+
+
+def upsert_into(table: str, keys: list[str] | None = None, base_every: int = BASE_EVERY):
+    """``foreachBatch`` callback writing each micro-batch as one keyed batch.
+
+    With ``keys`` the table's current rows become a new base every ``base_every`` batches.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed.write_batch(batch, table, batch_id)
+        if keys and (batch_id + 1) % base_every == 0:
+            keyed.write_current_base(batch.sparkSession, table, keys, batch_id)
     return write
 
 
@@ -62,7 +71,7 @@ def sensor_counts_stream(readings: DataFrame, table: str, checkpoint: str,
     """
     counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("readings"),
                                         F.sum(F.col("vc").cast("long")).alias("vc_total"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_into(table, ["id"]))
               .option("checkpointLocation", checkpoint))
     return run_available(writer, every)
 
@@ -83,7 +92,7 @@ def activity_user_counts_stream(events: DataFrame, table: str, checkpoint: str,
     row) lets ``rollup_pv_uv`` derive pv and uv with an ordinary aggregation.
     """
     counts = events.groupBy("activity", "event", "uid").agg(F.count(F.lit(1)).alias("lines"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_into(table, ["activity", "event", "uid"]))
               .option("checkpointLocation", checkpoint))
     return run_available(writer, every)
 
@@ -195,7 +204,7 @@ def early_fire_stream(purchases: DataFrame, table: str, checkpoint: str,
     agg = rows.groupBy(F.window("event_time", "1 day").alias("w"), "dim").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
     flat = agg.select(F.unix_millis("w.start").alias("window_start"), "dim", "purchases", "revenue")
-    writer = (flat.writeStream.outputMode("update").foreachBatch(upsert_into(table))
+    writer = (flat.writeStream.outputMode("update").foreachBatch(upsert_into(table, ["window_start", "dim"]))
               .option("checkpointLocation", checkpoint))
     return run_available(writer, every)
 
@@ -237,6 +246,8 @@ def mirror_stream(feed: DataFrame, table: str, checkpoint: str,
         rows = last.select("table_name", "row_id", F.col("_w.image").alias("image"),
                            keyed.SEQ, F.col("_w.kind").isin("-U", "-D").alias(keyed.DELETED))
         keyed.write_batch(rows, table, batch_id)
+        if (batch_id + 1) % BASE_EVERY == 0:
+            keyed.write_current_base(batch.sparkSession, table, ["table_name", "row_id"], batch_id, by_seq=True)
 
     return run_available(feed.writeStream.foreachBatch(write)
                          .option("checkpointLocation", checkpoint), every)
@@ -249,12 +260,9 @@ def lookup_stream(plays: DataFrame, load_dim, out: str, checkpoint: str, how: st
     """Enrich each micro-batch with the dimension, re-read after ``refresh_seconds``.
 
     ``load_dim()`` returns the dimension's current rows keyed by country.
-    The dimension is cached between refreshes and broadcast after a size
-    check, as a lookup cache with expiry would hold it.
+    The dimension is cached between refreshes, as a lookup cache with expiry
+    would hold it.
     """
-    import time
-
-
     cache = {"dim": None, "at": 0.0}
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -356,7 +364,7 @@ def event_counts_stream(records: DataFrame, table: str, checkpoint: str,
     good = parsed_app_log(records)
     counts = good.groupBy(F.col("v.eventId").alias("event_id")).agg(
         F.count(F.lit(1)).alias("events"), F.count("v.account").alias("with_account"))
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_into(table))
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_into(table, ["event_id"]))
                          .option("checkpointLocation", checkpoint), every)
 
 
@@ -378,10 +386,10 @@ def cumulative_steps_stream(purchases: DataFrame, work: str, step_ms: int = 5_00
     steps = rows.groupBy("day", "step").agg(F.sum("price").alias("price"))
     users = rows.groupBy("day", "user_id").agg(F.min("step").alias("step"))
     q1 = run_available(steps.writeStream.outputMode("update")
-                       .foreachBatch(upsert_into(f"{work}/steps"))
+                       .foreachBatch(upsert_into(f"{work}/steps", ["day", "step"]))
                        .option("checkpointLocation", f"{work}/steps_checkpoint"))
     q2 = run_available(users.writeStream.outputMode("update")
-                       .foreachBatch(upsert_into(f"{work}/users"))
+                       .foreachBatch(upsert_into(f"{work}/users", ["day", "user_id"]))
                        .option("checkpointLocation", f"{work}/users_checkpoint"))
     return q1, q2
 
