@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidewater.plans import devices
+from tidewater.sources.app_log import parsed_app_log
 
 JOBS = [(devices.app_events_warehouse, devices.APP_EVENTS_WAREHOUSE_SQL),
         (devices.launches_by_province_from_table, devices.LAUNCHES_BY_PROVINCE_SQL),
@@ -63,3 +64,24 @@ def test_usage_report_without_entries_keeps_a_row(spark):
     rows = devices.usage_rows(spark.createDataFrame([(t,) for t in texts], "report string")).collect()
     assert sorted(map(tuple, rows), key=str) == [
         ("u", "2026-05-04", 1, 2, None, None), ("w", "2026-05-04", 3, 4, "p", 7), ("w", "2026-05-04", 3, 4, "q", 8)]
+
+
+def test_active_devices_are_close_to_exact_counts(spark, odd_dir):
+    records = spark.read.parquet(f"{odd_dir}/app_log_records.parquet")
+    got = {(r.level, r.day, r.days, r.event_id): (r.records, r.devices)
+           for r in devices.active_devices_by_period(spark, odd_dir).collect()}
+    rows = parsed_app_log(records).filter("v.deviceId <> ''").selectExpr(
+        "cast(date_add(date'1970-01-01', cast(floor((unix_millis(kafka_ts) + 28800000) / 86400000) as int)) as date) as day",
+        "v.eventId as event", "v.deviceType as type", "v.deviceId as id").collect()
+    want = {}
+    for end in {r.day for r in rows}:
+        for days in (1, 3, 7):
+            for r in rows:
+                if 0 <= (end - r.day).days < days:
+                    for key in (("all", end, days, None), ("event", end, days, r.event)):
+                        want.setdefault(key, []).append((r.type, r.id))
+    assert got.keys() == want.keys()
+    for key, found in want.items():
+        exact = len(set(found))
+        assert got[key][0] == len(found)
+        assert abs(got[key][1] - exact) <= (2 if exact < 40 else 0.05 * exact)

@@ -78,9 +78,9 @@ def test_watermark_survives_a_restart(spark, tmp_path):
 def test_replayed_table_arrives_whole_and_in_order(spark, tmp_path):
     df = spark.createDataFrame([(i if i % 7 else None,) for i in range(50)], "k long")
     parts = []
-    for i, stream in enumerate(arriving(df, "k", str(tmp_path))):
+    for i, stream in enumerate(arriving(df, "k", f"{tmp_path}/in")):
         assert stream.isStreaming
-        parts.append([r.k for r in spark.read.parquet(f"{tmp_path}/part-{i:05d}").collect()])
+        parts.append([r.k for r in spark.read.parquet(f"{tmp_path}/in/_part={i}").collect()])
     assert len(parts) == 4 and sorted(map(str, sum(parts, []))) == sorted(str(r.k) for r in df.collect())
     known = [[k for k in p if k is not None] for p in parts]
     assert all(max(a) < min(b) for a, b in zip(known, known[1:])) and all(None not in p for p in parts[1:])
@@ -134,10 +134,13 @@ def test_stream_jobs_equal_batch_sql(spark, odd_dir, job, sql):
 
 def test_watermark_column_matches_batch_rule(spark, small_dir):
     streamed = ST.app_log_watermark_column(spark, small_dir)
-    recomputed = jobs.watermark_by_batch(streamed.drop("watermark_ms"), "batch_id", "event_ts", 5_000)
-    got = {(r.kafka_partition, r.kafka_offset): r.watermark_ms for r in streamed.collect()}
-    want = {(r.kafka_partition, r.kafka_offset): r.watermark_ms for r in recomputed.collect()}
-    assert got == want
+    rows = streamed.collect()
+    top = {}
+    for r in rows:
+        top[r.batch_id] = max(r.event_ts, top.get(r.batch_id, 0))
+    for r in rows:
+        earlier = [t for batch, t in top.items() if batch < r.batch_id]
+        assert r.watermark_ms == (max(earlier) - 5_000 if earlier else None)
 
 
 def test_login_minutes_with_supplied_arrival(spark, tmp_path):
@@ -153,3 +156,31 @@ def test_login_minutes_with_supplied_arrival(spark, tmp_path):
     jobs.login_minute_counts_stream(stream, f"{w}/t", f"{w}/cp", arrival_col="arrived")
     got = [(r.event_date, r.attempts) for r in keyed.read_current(spark, f"{w}/t", ["event_date"]).collect()]
     assert got == [("2026-05-04", 1)]
+
+
+def test_visitor_sketches_merge_over_batches(spark, small_dir, tmp_path):
+    from tidewater.plans import activity as A
+    work = str(tmp_path)
+    lines = spark.read.parquet(f"{small_dir}/activity_lines.parquet")
+    stage_slices(lines, ["file_name", "line_no"], f"{work}/in", 4)
+    stream = A.activity_fields(read_slices(spark, f"{work}/in", lines.schema))
+    jobs.visitor_sketches_stream(stream, f"{work}/t", f"{work}/cp", base_every=3)
+    exact = {(r.activity, r.event): r for r in A.activity_pv_uv(spark, small_dir).collect()}
+    got = jobs.read_visitor_sketches(spark, f"{work}/t").collect()
+    assert len(got) == len(exact)
+    for r in got:
+        uv = exact[r.activity, r.event].uv
+        assert r.pv == exact[r.activity, r.event].pv
+        assert abs(r.uv_approx - uv) <= (2 if uv < 40 else 0.05 * uv)
+
+
+def test_each_window_is_ranked_once_when_it_closes(spark, small_dir, tmp_path):
+    from tidewater.plans import app_log as L
+    work = str(tmp_path)
+    records = spark.read.parquet(f"{small_dir}/app_log_records.parquet").select("kafka_ts", "msg_value")
+    for stream in arriving(records, "kafka_ts", f"{work}/in"):
+        jobs.closed_top_pages_stream(stream, f"{work}/out", f"{work}/cp")
+    got = spark.read.parquet(f"{work}/out")
+    assert got.groupBy("window_start", "page_rank").count().filter("count > 1").isEmpty()
+    assert got.select("_batch").distinct().count() > 1
+    assert_same(got.drop("_batch"), small_dir, L.TOPN_PAGES_CLOSED_SQL)

@@ -54,6 +54,26 @@ def pv_uv_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("uid", rsd).alias("uv_approx"))
 
 
+#: Registers of a visitor sketch, as a power of 2: estimates err by 0.8% on average.
+SKETCH_SIZE = 14
+
+
+def visitor_sketches(events: DataFrame) -> DataFrame:
+    """``activity, event, pv`` and ``visitors``, a sketch of the distinct uid values.
+
+    Rows of different inputs can be merged.  A sketch takes no empty texts, hence the letter.
+    """
+    return events.groupBy("activity", "event").agg(
+        F.count(F.lit(1)).alias("pv"),
+        F.hll_sketch_agg(F.concat(F.lit("u"), "uid"), F.lit(SKETCH_SIZE)).alias("visitors"))
+
+
+def merged_sketches(rows: DataFrame) -> DataFrame:
+    """One row per group from the ``visitor_sketches`` of several inputs."""
+    return rows.groupBy("activity", "event").agg(
+        F.sum("pv").alias("pv"), F.hll_union_agg("visitors").alias("visitors"))
+
+
 def running_pv_uv(events: DataFrame, chunk_size: int | None = LINE_CHUNK) -> DataFrame:
     """Row-by-row pv and uv per (activity, event) in file and line order.
 

@@ -148,15 +148,18 @@ def product_views_kv_sink(spark: SparkSession, root: str, store: str | None = No
 
 # ---------------------------------------------------------------- page windows
 
-def page_views_windowed(records: DataFrame, size_ms: int = 10_000,
-                        slide_ms: int = 5_000) -> DataFrame:
-    """Views per page in sliding event-time windows (epoch-ms bounds)."""
+def page_views(records: DataFrame) -> DataFrame:
+    """``page_id`` and ``event_time`` of every page view."""
     good = parsed_app_log(records)
-    views = (good.filter(F.col("v.eventId") == "pageView")
-             .select(F.try_element_at("v.properties", F.lit("pageId")).alias("page_id"),
-                     event_time_ms().alias("ts"))
-             .filter(F.col("page_id").isNotNull() & F.col("ts").isNotNull()))
-    win = F.window(F.timestamp_millis("ts"), f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+    return (good.filter(F.col("v.eventId") == "pageView")
+            .select(F.try_element_at("v.properties", F.lit("pageId")).alias("page_id"),
+                    F.timestamp_millis(event_time_ms()).alias("event_time"))
+            .filter(F.col("page_id").isNotNull() & F.col("event_time").isNotNull()))
+
+
+def counts_per_window(views: DataFrame, size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+    """Views per page in sliding event-time windows (epoch-ms bounds)."""
+    win = F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
     counted = views.groupBy(win.alias("w"), "page_id").agg(F.count(F.lit(1)).alias("views"))
     return counted.select(F.unix_millis("w.start").alias("window_start"),
                           F.unix_millis("w.end").alias("window_end"), "page_id", "views")
@@ -164,7 +167,7 @@ def page_views_windowed(records: DataFrame, size_ms: int = 10_000,
 
 def page_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """``window_start, window_end, page_id, views``: page views in 10 s windows sliding by 5 s."""
-    return page_views_windowed(_records(spark, root))
+    return counts_per_window(page_views(_records(spark, root)))
 
 
 def top_pages(windowed: DataFrame, n: int = 2) -> DataFrame:
@@ -181,7 +184,7 @@ def top_pages(windowed: DataFrame, n: int = 2) -> DataFrame:
 
 def topn_pages_sliding(spark: SparkSession, root: str) -> DataFrame:
     """``window_start, window_end, page_rank, page_id, views``: the two most viewed pages per window."""
-    return top_pages(page_views_windowed(_records(spark, root)))
+    return top_pages(counts_per_window(page_views(_records(spark, root))))
 
 
 # ---------------------------------------------------------------- metadata
@@ -320,6 +323,10 @@ from (select *, row_number() over (partition by window_start order by views desc
              as page_rank from c)
 where page_rank <= 2"""
 
+# The windows that have ended three days before the latest view.
+TOPN_PAGES_CLOSED_SQL = TOPN_PAGES_SLIDING_SQL + """
+and window_end <= (select max(window_start) from c) - 259200000"""
+
 TOPIC_HEADER_SDK_SQL = """
 select kafka_partition, kafka_offset, kafka_ts,
        decode(list_filter(headers, lambda h: h.key = 'sdk')[-1].value) as sdk,

@@ -185,6 +185,44 @@ def device_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits(read_table(spark, root, "app_log_records"))
 
 
+# ---------------------------------------------------------------- active devices
+
+def daily_device_sketches(records: DataFrame) -> DataFrame:
+    """``day, event_id, records`` and ``devices``, a sketch of the day's distinct devices.
+
+    The day is that of arrival in UTC+8.  A device is a type and an id; a missing type is one of its own.
+    """
+    device = F.concat(F.coalesce(F.concat(F.lit("t"), "v.deviceType"), F.lit("")), F.lit("\n"), "v.deviceId")
+    day = local_date_from_ms(F.unix_millis("kafka_ts"), UTC8_MS)
+    return (parsed_app_log(records).filter(_device_id().isNotNull())
+            .groupBy(day.alias("day"), F.col("v.eventId").alias("event_id"))
+            .agg(F.count(F.lit(1)).alias("records"), F.hll_sketch_agg(device, F.lit(14)).alias("devices")))
+
+
+def active_devices(daily: DataFrame, periods: tuple[int, ...] = (1, 3, 7)) -> DataFrame:
+    """Records and distinct devices of the last days up to each day, per event and in all.
+
+    Each day's sketch goes into every period that holds the day, so no record is read again.
+    """
+    spans = F.explode(F.array(*[F.lit(days) for days in periods])).alias("days")
+    ends = daily.select("day").distinct().withColumnRenamed("day", "end")
+    reached = (daily.select("*", spans).select("*", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("later"))
+               .withColumn("end", F.date_add("day", F.col("later"))).join(ends, "end"))
+    level = F.explode(F.array(F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("event")),
+                              F.struct(F.lit("event").alias("level"), F.col("event_id").alias("event")))).alias("part")
+    return (reached.select("end", "days", "records", "devices", level)
+            .groupBy("part.level", F.col("end").alias("day"), "days", F.col("part.event").alias("event_id"))
+            .agg(F.sum("records").alias("records"),
+                 F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices")))
+
+
+def active_devices_by_period(spark: SparkSession, root: str, summary: str | None = None) -> DataFrame:
+    """``level, day, days, event_id, records, devices`` over the last 1, 3 and 7 days, from stored daily sketches."""
+    summary = summary or scratch_path(spark, "device_sketches")
+    daily_device_sketches(read_table(spark, root, "app_log_records")).write.mode("errorifexists").parquet(summary)
+    return active_devices(spark.read.parquet(summary))
+
+
 # ---------------------------------------------------------------- usage reports
 
 def usage_rows(reports: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.plans.activity import activity_fields
 from tidewater.plans.cdc import score_columns
 from tidewater.session import scratch_path
 from tidewater.sinks import keyed
 from tidewater.sources.tables import read_table, stream_table
-from tidewater.streaming import jobs
+from tidewater.streaming import changes, jobs
 from tidewater.streaming.replay import arriving
 
 
@@ -26,7 +27,7 @@ def resumable_sensor_count(spark: SparkSession, root: str, work: str | None = No
     state, so the final table equals the batch counts.
     """
     work = work or scratch_path(spark, "resumable_sensor_count")
-    readings = read_table(spark, root, "sensor_readings")
+    readings = read_table(spark, root, "sensor_readings").select("recv_seq", "id", "vc")
     table, checkpoint = f"{work}/counts", f"{work}/checkpoint"
     for stream in arriving(readings, "recv_seq", f"{work}/input", slices=2):
         jobs.sensor_counts_stream(stream, table, checkpoint)
@@ -45,7 +46,7 @@ def sensor_state_as_table(spark: SparkSession, root: str, work: str | None = Non
 def app_log_late_rows(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Per-minute app event counts with a 5-second watermark, closed windows only."""
     work = work or scratch_path(spark, "app_log_late_rows")
-    records = read_table(spark, root, "app_log_records")
+    records = read_table(spark, root, "app_log_records").select("kafka_ts", "msg_value")
     for stream in arriving(records, "kafka_ts", f"{work}/input"):
         jobs.late_row_counts_stream(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
@@ -54,7 +55,8 @@ def app_log_late_rows(spark: SparkSession, root: str, work: str | None = None) -
 def app_log_watermark_column(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each app event beside the watermark current when it was processed."""
     work = work or scratch_path(spark, "app_log_watermark")
-    records = read_table(spark, root, "app_log_records")
+    records = read_table(spark, root, "app_log_records").select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
     for stream in arriving(records, "kafka_ts", f"{work}/input"):
         jobs.watermark_column_stream(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select(
@@ -72,7 +74,7 @@ def daily_login_window_stream(spark: SparkSession, root: str, work: str | None =
 def purchase_early_fire(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Latest (partial or final) daily aggregate per day and dim."""
     work = work or scratch_path(spark, "purchase_early_fire")
-    purchases = read_table(spark, root, "purchases")
+    purchases = read_table(spark, root, "purchases").select("dim", "price", "row_time")
     for stream in arriving(purchases, "row_time", f"{work}/input"):
         jobs.early_fire_stream(stream, f"{work}/table", f"{work}/checkpoint")
     return keyed.read_current(spark, f"{work}/table", ["window_start", "dim"])
@@ -84,17 +86,37 @@ from sensor_readings group by id"""
 
 
 def order_payment_left_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Orders with their payments, kept by two streams without a time limit.
+    """Orders with their payments, kept current by two streams without a time limit.
 
-    Each stream stores its rows as they arrive, and reading joins all that is
-    stored, so a payment finds its order however late it comes.
+    An order stands alone until its payment arrives, however late that is.
     """
     work = work or scratch_path(spark, "order_payment_left_stream")
-    for name in ("shop_orders", "payments"):
-        jobs.store_stream(stream_table(spark, root, name), f"{work}/{name}", f"{work}/checkpoint_{name}")
-    payments = spark.read.parquet(f"{work}/payments").select("order_id", "pay_id", "pay_money")
-    return (spark.read.parquet(f"{work}/shop_orders").select("order_id", "order_ts")
-            .join(payments, "order_id", "left"))
+    orders = stream_table(spark, root, "shop_orders").select("order_id", "order_ts")
+    payments = stream_table(spark, root, "payments").select("order_id", "pay_id", "pay_money")
+    changes.left_join_changes_stream(orders, payments, "order_id", work)
+    return changes.after_changes(spark.read.parquet(f"{work}/changes"))
+
+
+def cdc_avg_score_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Mean score per gender, kept current by a stream over the change feed."""
+    work = work or scratch_path(spark, "cdc_avg_score_stream")
+    changes.score_sums_stream(stream_table(spark, root, "change_records"), work, f"{work}/checkpoint")
+    return changes.mean_scores(spark, work)
+
+
+def activity_uv_sketch_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Page views and approximate visitors per activity and event from the sketches a stream stores."""
+    work = work or scratch_path(spark, "activity_uv_sketches")
+    events = activity_fields(stream_table(spark, root, "activity_lines"))
+    jobs.visitor_sketches_stream(events, f"{work}/sketches", f"{work}/checkpoint")
+    return jobs.read_visitor_sketches(spark, f"{work}/sketches")
+
+
+def topn_pages_closed_windows(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The two most viewed pages of each window, emitted when no more views can arrive for it."""
+    work = work or scratch_path(spark, "topn_pages_closed")
+    jobs.closed_top_pages_stream(stream_table(spark, root, "app_log_records"), f"{work}/top", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/top").drop("_batch")
 
 
 def order_payment_interval_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.timefmt import UTC8_MS, local_day_text, ms_from_ntz
+from tidewater.plans.activity import merged_sketches, visitor_sketches
+from tidewater.plans.app_log import counts_per_window, page_views, top_pages
 from tidewater.sinks import keyed
 from tidewater.sources.app_log import event_time_ms, parsed_app_log, write_events
 
@@ -54,12 +54,6 @@ def upsert_into(table: str, keys: list[str] | None = None, base_every: int = BAS
     return write
 
 
-def store_stream(rows: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream's rows to ``table``; a replayed micro-batch replaces itself."""
-    return run_available(rows.writeStream.foreachBatch(upsert_into(table))
-                         .option("checkpointLocation", checkpoint), every)
-
-
 # ---------------------------------------------------------------- sensors
 
 def sensor_counts_stream(readings: DataFrame, table: str, checkpoint: str,
@@ -103,6 +97,28 @@ def rollup_pv_uv(spark: SparkSession, table: str) -> DataFrame:
                                                     F.count(F.lit(1)).alias("uv"))
 
 
+def visitor_sketches_stream(events: DataFrame, table: str, checkpoint: str, every: str | None = None,
+                            base_every: int = BASE_EVERY) -> StreamingQuery:
+    """Lines and a sketch of the visitors per (activity, event) of every micro-batch.
+
+    The stream keeps no state, and a stored sketch has the same size for any
+    number of visitors.  ``read_visitor_sketches`` merges them; the merged rows are
+    the base of later reads.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(visitor_sketches(batch), table, batch_id)
+        if (batch_id + 1) % base_every == 0:
+            keyed.write_base(merged_sketches(keyed.read_log(batch.sparkSession, table, batch_id + 1)), table, batch_id)
+
+    return run_available(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
+
+
+def read_visitor_sketches(spark: SparkSession, table: str) -> DataFrame:
+    """``activity, event, pv, uv_approx`` from the stored sketches."""
+    return merged_sketches(keyed.read_log(spark, table)).select(
+        "activity", "event", "pv", F.hll_sketch_estimate("visitors").alias("uv_approx"))
+
+
 # ---------------------------------------------------------------- app log
 
 def event_time_column(records: DataFrame) -> DataFrame:
@@ -134,30 +150,36 @@ def watermark_column_stream(records: DataFrame, out: str, checkpoint: str,
                             delay_ms: int = 5_000) -> StreamingQuery:
     """Each event with the watermark in force when its micro-batch ran.
 
-    The watermark is the stream's own, which stateful functions may read; it
-    survives a restart with the checkpoint and is null until the first batch is
-    done.  Events are handed over in short ranges of offsets, and no state is
-    kept.  ``watermark_by_batch`` computes the same values for a table that
-    carries its micro-batch number.
+    Spark notes a micro-batch's watermark in the checkpoint before it runs the
+    batch.  It is read from there once and added as a constant, which holds after
+    a restart, too.  It is null until the first batch is done.
     """
-    def mark(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        for rows in chunks:
-            yield rows[["kafka_partition", "kafka_offset", "event_ts"]].assign(
-                watermark_ms=state.getCurrentWatermarkMs())
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({"watermark_ms": F.nullif("watermark_ms", F.lit(0)),
+        noted = batch.sparkSession.read.text(f"{checkpoint}/offsets/{batch_id}").select(
+            F.max(F.regexp_extract("value", r'"batchWatermarkMs":([0-9]+)', 1).try_cast("long"))).first()[0]
+        rows = batch.withColumns({"watermark_ms": F.lit(noted or None).cast("long"),
                                   "batch_id": F.lit(batch_id).cast("long")})
         rows.write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
 
-    events = event_time_column(records).withWatermark("event_time", f"{delay_ms} milliseconds").select(
-        "kafka_partition", "kafka_offset", "event_ts", "event_time",
-        F.floor(F.col("kafka_offset") / 10_000).alias("range"))
-    marked = events.groupBy("kafka_partition", "range").applyInPandasWithState(
-        mark, "kafka_partition int, kafka_offset long, event_ts long, watermark_ms long",
-        "unused int", "append", GroupStateTimeout.NoTimeout)
-    return run_available(marked.writeStream.outputMode("append").foreachBatch(write)
-                         .option("checkpointLocation", checkpoint))
+    events = event_time_column(records).withWatermark("event_time", f"{delay_ms} milliseconds")
+    rows = events.select("kafka_partition", "kafka_offset", "event_ts")
+    return run_available(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def closed_top_pages_stream(records: DataFrame, out: str, checkpoint: str, delay: str = "3 days", n: int = 2,
+                            every: str | None = None) -> StreamingQuery:
+    """The ``n`` most viewed pages of each sliding window, once, when the window closes.
+
+    All counts of a window come in the micro-batch in which the watermark passes its
+    end, so they are ranked there.
+    """
+    counts = counts_per_window(page_views(records).withWatermark("event_time", delay))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        top_pages(batch, n).write.mode("overwrite").parquet(f"{out}/_batch={batch_id}")
+
+    return run_available(counts.writeStream.outputMode("append").foreachBatch(write)
+                         .option("checkpointLocation", checkpoint), every)
 
 
 # ---------------------------------------------------------------- logins
@@ -405,24 +427,6 @@ def cumulative_from_steps(spark: SparkSession, work: str, step_ms: int = 5_000,
     return windows_from_steps(steps, new_users, step_ms, period_ms)
 
 
-def watermark_by_batch(df: DataFrame, batch_col: str, time_col: str, delay_ms: int) -> DataFrame:
-    """Add ``watermark_ms``: the watermark in force when each row's batch ran.
-
-    The batch form of the streaming rule: the largest ``time_col`` of all
-    earlier batches minus the delay (null for the first batch).  Only one
-    row per batch is ranked, so the unpartitioned window over batches stays
-    small; the result joins back to the rows.
-    """
-    from pyspark.sql import Window
-
-
-    per_batch = df.groupBy(batch_col).agg(F.max(time_col).alias("_top"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(batch_col, (F.max("_top").over(earlier) - F.lit(delay_ms))
-                             .cast("long").alias("watermark_ms"))
-    return df.join(marks, batch_col, "left")
-
-
 def bounded_left_join_stream(orders: DataFrame, payments: DataFrame, out: str, checkpoint: str,
                              bound: str = "1 hour") -> StreamingQuery:
     """Orders left-joined to payments within ``bound`` either side, as streams.
