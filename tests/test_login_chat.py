@@ -88,3 +88,17 @@ def test_keyword_fixture_case(spark):
     got = [tuple(r) for r in CH.keyword_bursts(df).collect()]
     assert got == [("1", 0, 1618498576000)]
     assert CH.keyword_bursts(df, chunk=10_000).count() == 1
+
+
+def test_timer_follows_a_client_that_never_stops_failing(spark):
+    # Made-up logins: one user fails every second for 5000 seconds, sometimes twice.
+    rows = [(i, "7", "fail", 1_000_000 + i - i // 50) for i in range(5000)]
+    df = spark.createDataFrame(rows, "log_offset long, user_id string, event_type string, event_time long")
+    want, held = [], []
+    for _, _, _, t in rows:
+        if held and t > held[0] + 2:
+            want.append(("7", held[0], held[-1], len(held)))
+            held = []
+        held.append(t)
+    want += [("7", held[0], held[-1], len(held))] if len(held) > 1 else []
+    assert sorted(map(tuple, LG.failure_timer(df, chunk=60).collect())) == want

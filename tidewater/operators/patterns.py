@@ -11,12 +11,11 @@ that can start a match.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators.running import Prefix, running
+from tidewater.session import scratch_path
 
 
 def with_following(df: DataFrame, keys: list[str], order: list[str], time_col: str,
@@ -47,57 +46,25 @@ def with_following(df: DataFrame, keys: list[str], order: list[str], time_col: s
     return out.filter("_home").drop("_chunk", "_home")
 
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("first_time", T.LongType()),
-    T.StructField("last_time", T.LongType()),
-    T.StructField("fails", T.IntegerType()),
-])
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back."""
+    path = scratch_path(df.sparkSession, "timer")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _alerts_frame(keys, firsts, lasts, fails) -> pd.DataFrame:
-    return pd.DataFrame({
-        "key": pd.Series(keys, dtype=object),
-        "first_time": pd.Series(firsts, dtype="int64"),
-        "last_time": pd.Series(lasts, dtype="int64"),
-        "fails": pd.Series(fails, dtype="int32")})
+def reachable(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` for all roots and what they lead to over ``links`` (from, to).
 
-
-def _timer_stream(batches, wait: int, n: int):
-    """Run the failure timer over rows sorted by (segment, time, tiebreak).
-
-    Each segment starts with an empty list, so the list is reset whenever
-    the segment changes; a segment may span several Arrow batches.
+    Every node has one link at most.  Each pass follows all links and then joins
+    them to links of twice the length, so a chain of a million takes twenty passes.
     """
-    cur = None
-    first = last = 0
-    count = 0
-    for pdf in batches:
-        out = ([], [], [], [])
-        cols = zip(pdf["_k"].tolist(), pdf["_seg_t"].tolist(), pdf["_seg_o"].tolist(),
-                   pdf["_t"].tolist(), pdf["_fail"].tolist())
-        for k, seg_t, seg_o, t, is_fail in cols:
-            seg = (k, seg_t, seg_o)
-            if seg != cur:
-                if cur is not None and count >= n:
-                    for lst, v in zip(out, (cur[0], first, last, count)):
-                        lst.append(v)
-                cur, count = seg, 0
-            if count and t > first + wait:
-                if count >= n:
-                    for lst, v in zip(out, (k, first, last, count)):
-                        lst.append(v)
-                count = 0
-            if is_fail:
-                if count == 0:
-                    first = t
-                last = t
-                count += 1
-            else:
-                count = 0
-        yield _alerts_frame(*out)
-    if cur is not None and count >= n:
-        yield _alerts_frame([cur[0]], [first], [last], [count])
+    links, found = _stored(links), roots.select("node")
+    while not links.isEmpty():
+        found = _stored(found.union(found.join(links, F.col("node") == F.col("from")).select("to")))
+        onward = links.select(F.col("from").alias("to"), F.col("to").alias("end"))
+        links = _stored(links.join(onward, "to").select("from", F.col("end").alias("to")))
+    return found
 
 
 def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
@@ -108,13 +75,17 @@ def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
     Failures up to the deadline join the list; a success at or before it
     clears the list silently; at the first row past the deadline (or at the
     end) a list of ``n`` or more failures gives one alert.  Other rows are
-    ignored.  The state is provably empty right after a success and at any
-    row more than ``wait`` after the previous relevant row, so the key's rows
-    are cut there into independent segments (found with skew-safe running
-    maxima); only the segments run the sequential timer, in one pandas pass
-    per partition over segments in order.
+    ignored.  Times are whole numbers.
+
+    The list is empty right after a success and at any row more than ``wait``
+    after the previous one, so the key's rows are cut there into stretches (found
+    with skew-safe running maxima).  Within a stretch every failure has a known
+    successor, the first failure after its deadline.  The failures that open a
+    list are those that the stretch's first one leads to.
     Returns ``key, first_time, last_time, fails``.
     """
+    if chunk_width is not None and 2 * wait >= chunk_width:
+        raise ValueError("chunk width must be over twice the timer's time")
     rel = (df.filter(is_fail | is_success)
            .select(F.col(key).alias("_k"), F.col(time_col).alias("_t"),
                    F.col(tiebreak).alias("_o"), is_fail.alias("_fail")))
@@ -129,12 +100,27 @@ def timer_alerts(df: DataFrame, key: str, time_col: str, tiebreak: str,
            | (F.col("_t") - F.col("_prev_t") > F.lit(wait))
            | (F.col("_prev_pos") == F.col("_prev_success")))
     marked = marked.withColumn("_cut", F.when(cut, pos))
-    seg = running(marked, ["_k"], ["_t", "_o"], [Prefix("_seg", "max", F.col("_cut"))],
-                  chunk=chunk, inclusive=True)
-    seg = seg.select("_k", "_t", "_o", "_fail", F.col("_seg._t").alias("_seg_t"),
-                     F.col("_seg._o").alias("_seg_o"))
-    # Whole segments meet in one partition, sorted; one pandas pass per
-    # partition then runs every segment in order.
-    arranged = (seg.repartition("_k", "_seg_t", "_seg_o")
-                .sortWithinPartitions("_k", "_seg_t", "_seg_o", "_t", "_o"))
-    return arranged.mapInPandas(lambda it: _timer_stream(it, wait, n), ALERT_SCHEMA)
+    parts = running(marked, ["_k"], ["_t", "_o"], [Prefix("_part", "max", F.col("_cut"))],
+                    chunk=chunk, inclusive=True)
+
+    # Failures of one time share their successor, and a success ends its stretch.
+    times = parts.groupBy("_k", "_part", "_t").agg(
+        F.count_if("_fail").alias("fails"), F.max(~F.col("_fail")).alias("success"))
+    home = times.withColumns({"_chunk": F.lit(0) if chunk is None else chunk, "_home": F.lit(True)})
+    if chunk is not None:
+        # Rows early in a chunk also serve the previous chunk's look-ahead.
+        early = F.col("_t") - F.col("_chunk") * F.lit(chunk_width) < F.lit(2 * wait)
+        home = home.unionByName(home.filter(early).withColumns({"_chunk": F.col("_chunk") - 1, "_home": F.lit(False)}))
+    ahead = Window.partitionBy("_k", "_part", "_chunk").orderBy("_t")
+    until, after = ahead.rangeBetween(0, wait), ahead.rangeBetween(wait + 1, 2 * wait)
+    failed_at = F.when(F.col("fails") > 0, F.col("_t"))
+    node = lambda time: F.struct("_k", "_part", time.alias("_t"))
+    openings = _stored(home.select(
+        node(F.col("_t")).alias("node"), node(F.min(failed_at).over(after)).alias("next"),
+        F.max(failed_at).over(until).alias("last_time"), F.sum("fails").over(until).cast("int").alias("count"),
+        F.max("success").over(until).alias("cleared"), "fails", "_home").filter("_home and fails > 0"))
+    roots = openings.filter("node._t = node._part._t")
+    starts = reachable(roots, openings.filter("next._t is not null").select(F.col("node").alias("from"), F.col("next").alias("to")))
+    return (openings.filter((F.col("count") >= n) & ~F.col("cleared")).join(starts, "node")
+            .select(F.col("node._k").alias("key"), F.col("node._t").alias("first_time"), "last_time",
+                    F.col("count").alias("fails")))

@@ -69,21 +69,23 @@ def _device_records(records: DataFrame) -> DataFrame:
                     F.col("v.deviceId").alias("device_id")))
 
 
-def first_seen(records: DataFrame) -> DataFrame:
-    """The earliest-arriving record per (device type, device id)."""
-    return (_device_records(records).groupBy("device_type", "device_id")
-            .agg(F.min(_arrival()).alias("first")))
+def first_seen(rows: DataFrame) -> DataFrame:
+    """The earliest arrival per (device type, device id) of device records."""
+    return rows.groupBy("device_type", "device_id").agg(F.min(_arrival()).alias("first"))
 
 
-def flag_new_devices(records: DataFrame) -> DataFrame:
+def flag_new_devices(records: DataFrame, work: str) -> DataFrame:
     """Every device record with ``is_first`` = 1 for its scope's earliest arrival.
 
     The earliest arrival comes from an aggregation (map-side combined) joined
     back on the device, instead of a window that would put one busy device's
     records in one task; adaptive execution splits a skewed join partition.
+    The log is parsed once, into ``work``, and the few columns needed are used twice.
     """
-    rows = _device_records(records)
-    firsts = first_seen(records).select(F.col("device_type").alias("_t"),
+    parsed = _device_records(records)
+    parsed.write.mode("errorifexists").parquet(work)
+    rows = records.sparkSession.read.schema(parsed.schema).parquet(work)
+    firsts = first_seen(rows).select(F.col("device_type").alias("_t"),
                                         F.col("device_id").alias("_d"), "first")
     joined = rows.join(firsts, rows.device_type.eqNullSafe(firsts._t)
                        & (rows.device_id == firsts._d), "left")
@@ -91,14 +93,14 @@ def flag_new_devices(records: DataFrame) -> DataFrame:
                          (_arrival() == F.col("first")).cast("int").alias("is_first"))
 
 
-def new_device_flag(spark: SparkSession, root: str) -> DataFrame:
+def new_device_flag(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """``kafka_partition, kafka_offset, device_type, device_id, is_first``: 1 on each device's earliest record."""
-    return flag_new_devices(_records(spark, root))
+    return flag_new_devices(_records(spark, root), work or scratch_path(spark, "new_device_flag"))
 
 
 def daily_new_device_counts(records: DataFrame) -> DataFrame:
     """New devices per UTC+8 day of their first arrival and device type."""
-    firsts = first_seen(records)
+    firsts = first_seen(_device_records(records))
     day = local_day_text(F.unix_millis(F.col("first.kafka_ts")), UTC8_MS, "yyyy-MM-dd")
     return (firsts.groupBy(day.alias("day"), "device_type")
             .agg(F.count(F.lit(1)).alias("new_devices")))

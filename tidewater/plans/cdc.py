@@ -194,7 +194,8 @@ def sync_database(records: DataFrame, out: str, name: str = "sink_%s") -> DataFr
     """Replicate every table of the feed into its own target ``sink_<table>``.
 
     Tables and their key columns are discovered from the feed (the key is the
-    set of fields of the message key; a table without one is an error).  The
+    set of fields of the message key; a table without one is an error, a single
+    message that lost its key is not, since the row image holds the id).  The
     decoded current state of all tables is staged once, partitioned by
     table; each target then reads only its own partition, takes its columns
     from the union of its image fields and is written as its own table.
@@ -203,8 +204,7 @@ def sync_database(records: DataFrame, out: str, name: str = "sink_%s") -> DataFr
     spark = records.sparkSession
     env = envelopes(records)
     keys = (env.groupBy(F.col("e.source.table").alias("table_name"))
-            .agg(F.collect_set(F.json_object_keys("msg_key")).alias("key_sets"),
-                 F.count(F.lit(1)).alias("n")))
+            .agg(F.collect_set(F.json_object_keys("msg_key")).alias("key_sets")))
     # One row per captured table: the table layout, not the data.
     layout = {r.table_name: r.key_sets for r in keys.collect()}
     for table, key_sets in layout.items():

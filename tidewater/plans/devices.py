@@ -163,11 +163,13 @@ def visits(records: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     at most 48 rows a day for the default gap.
     """
     ts = F.col("ts")
-    units = (parsed_app_log(records.select("msg_value").distinct())
-             .select(_device_id().alias("device_id"), event_time_ms().alias("ts"),
-                     F.when(F.col("v.eventId") == "pageView",
-                            F.try_element_at("v.properties", F.lit("pageId"))).alias("page"))
-             .filter("device_id is not null and ts is not null")
+    parsed = (parsed_app_log(records)
+              .select(F.sha2("msg_value", 256).alias("digest"), _device_id().alias("device_id"),
+                      event_time_ms().alias("ts"),
+                      F.when(F.col("v.eventId") == "pageView",
+                             F.try_element_at("v.properties", F.lit("pageId"))).alias("page"))
+              .filter("device_id is not null and ts is not null"))
+    units = (parsed.distinct()
              .groupBy("device_id", (ts - F.pmod(ts, F.lit(gap_ms))).alias("slot"), "page")
              .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")))
     slots = units.groupBy("device_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
