@@ -16,6 +16,8 @@ Everything is row expressions and aggregations.  Offsets count code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,25 +38,43 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
 #: How far back the two words before an entity are looked for.
 REACH = 60
+#: Characters of a text that are looked up at once.
+PAGE = 1024
+#: Array elements that are added up at once.
+BLOCK = 64
+SPANS = "array<struct<start:int,end:int,value:string>>"
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(values: Column, step: Callable[[Column, Column], Column], start: int) -> Column:
+    """``step`` over the whole numbers ``values`` up to each one.
+
+    Arrays are copied when they grow, so results gather in short blocks: first
+    what each block amounts to, then the results within it.
+    """
+    join = lambda found, value: F.concat(found, F.array(step(F.element_at(found, -1), value)))
+    cut = lambda all: F.transform(F.sequence(F.lit(0), F.greatest(F.size(all) - 1, F.lit(0)), F.lit(BLOCK)),
+                                  lambda k: F.slice(all, k + 1, BLOCK))
+    totals = lambda blocks: F.transform(blocks, lambda b: F.aggregate(b, F.lit(start), step))
+    within = lambda block, base: F.when(block.isNotNull(), F.slice(F.aggregate(block, F.array(base), join), 2, BLOCK))
+    return _with(_with(values, cut), lambda blocks: F.flatten(F.array_compact(
+        F.zip_with(blocks, F.aggregate(totals(blocks), F.array(F.lit(start)), join), within))))
 
 
 def _spans(text: str, pattern: str) -> Column:
     """start, end and value of the leftmost non-overlapping matches in ``text``."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # What lies between the matches gives their offsets.
-    pieces = F.zip_with(matches, F.split(text, pattern, -1), lambda m, gap: F.struct(
-        m.alias("value"), F.length(gap).alias("gap")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.filter(pieces, lambda p: p["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda a, p: F.struct(
-            (a["at"] + p["gap"] + F.length(p["value"])).alias("at"),
-            F.concat(a["spans"], F.array(F.struct(
-                (a["at"] + p["gap"]).alias("start"),
-                (a["at"] + p["gap"] + F.length(p["value"])).alias("end"),
-                p["value"].alias("value")))).alias("spans")))
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed["spans"]).otherwise(none)
+    pieces = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+                                 lambda m, gap: F.struct(m.alias("value"), (F.length(gap) + F.length(m)).alias("step"))),
+                      lambda p: p["value"].isNotNull())
+    placed = _with(pieces, lambda found: F.zip_with(
+        found, _running(F.transform(found, lambda p: p["step"]), lambda a, n: a + n, 0), lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"))))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -81,15 +101,41 @@ def known_entities(text: str) -> dict[str, Column]:
     }
 
 
-def _with_context(spans: Column, text: str) -> Column:
-    """Add ``before``, the two lower-cased words ahead of each span, empty if there are none."""
-    def before(s: Column) -> Column:
+def _with_context(spans: Column, pages: str) -> Column:
+    """Add ``before``, the two lower-cased words ahead of each span, empty if there are none.
+
+    ``pages`` is the text cut after every ``PAGE`` characters, so that what is ahead
+    of a span is found without counting from the start of the text.
+    """
+    def before(s: Column, pages: Column) -> Column:
         start = F.greatest(s["start"] - REACH, F.lit(0))
-        ahead = F.substring(text, start + 1, s["start"] - start)
+        page = F.floor(start / PAGE).cast("int")
+        near = F.concat(F.get(pages, page), F.coalesce(F.get(pages, page + 1), F.lit("")))
+        ahead = F.substring(near, start - page * PAGE + 1, s["start"] - start)
         return F.lower(F.concat_ws(" ", F.nullif(F.regexp_extract(ahead, r"(\S+)\s+(\S+)\s+$", 1), F.lit("")),
                                    F.nullif(F.regexp_extract(ahead, r"(\S+)\s+(\S+)\s+$", 2), F.lit(""))))
-    return F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), before(s).alias("before")))
+    return _with(F.col(pages), lambda pages: F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), before(s, pages).alias("before"))))
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that touch none of ``known``, in order."""
+    tagged = lambda side, own: F.transform(side, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit(own).alias("own"), s["value"].alias("value")))
+    far = 2 ** 31 - 1
+
+    def free(every: Column) -> Column:
+        # The latest end of a known span so far, and the earliest start of one still to come.
+        ends = _running(F.transform(every, lambda s: F.when(s["own"], 0).otherwise(s["end"])),
+                        lambda a, b: F.greatest(a, b), 0)
+        starts = F.reverse(_running(F.reverse(F.transform(every, lambda s: F.when(s["own"], far).otherwise(s["start"]))),
+                                    lambda a, b: F.least(a, b), far))
+        after = F.zip_with(every, ends, lambda s, end: F.when(s["own"] & (end <= s["start"]), s))
+        return F.array_compact(F.zip_with(after, starts, lambda s, start: F.when(start >= s["end"], F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))))
+
+    return F.when((F.size(known) > 0) & (F.size(spans) > 0), _with(
+        F.array_sort(F.concat(tagged(spans, True), tagged(known, False))), free)).otherwise(spans)
 
 
 def extracted(docs: DataFrame) -> DataFrame:
@@ -100,18 +146,18 @@ def extracted(docs: DataFrame) -> DataFrame:
     part of it.
     """
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", *[F.coalesce(spans, F.array().cast("array<struct<start:int,end:int,value:string>>")).alias(kind)
+        "doc_id", "text", *[F.coalesce(spans, F.array().cast(SPANS)).alias(kind)
                             for kind, spans in known_entities("text").items()], _spans("text", TOKEN).alias("other"))
     edge = "\"'()[]{}<>.,;:!?"
     inner = F.transform("other", lambda s: F.struct(
         (s["end"] - F.length(F.ltrim(s["value"], F.lit(edge)))).alias("start"),
         (s["start"] + F.length(F.rtrim(s["value"], F.lit(edge)))).alias("end"),
         F.btrim(s["value"], F.lit(edge)).alias("value")))
-    known = F.concat(*KINDS)
-    other = F.filter(inner, lambda s: (F.length(s["value"]) >= 6) & (F.length(_digits(s["value"])) >= 3) & ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return found.withColumn("other", other).select(
-        "doc_id", *[_with_context(F.col(c), "text").alias(c) for c in (*KINDS, "other")])
+    long = F.filter(inner, lambda s: (F.length(s["value"]) >= 6) & (F.length(_digits(s["value"])) >= 3))
+    pages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    cut = found.select("doc_id", *KINDS, long.alias("other"), pages.alias("pages"))
+    return cut.withColumn("other", _apart(F.col("other"), F.concat(*KINDS))).select(
+        "doc_id", *[_with_context(F.col(c), "pages").alias(c) for c in (*KINDS, "other")])
 
 
 def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.5, rounds: int = 3,
