@@ -128,6 +128,43 @@ def _joined(spans: str) -> Column:
         .otherwise(state(closed(a), s["first"], s["end"])), closed)
 
 
+def _equal_passages(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """``digest`` and ``digest2`` of the passages whose occurrences are equal byte by byte.
+
+    Passages overlap, so their text is not compared as a whole: they are equal if
+    the hashes of their lines are, and lines with equal hashes are equal.
+    """
+    # One row per document with repeats: at most one entry per chunk of it.
+    span = F.struct("first", (F.col("first") + F.col("lines")).alias("end"), "digest", "digest2")
+    suspects = occurrences.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(span).alias("spans"))
+    runs = F.filter(_joined("spans"), lambda run: run["end"] > run["first"])
+    none = F.lit(None).cast("bigint")
+    parts = F.concat("spans", F.transform(runs, lambda run: F.struct(
+        run["first"].alias("first"), run["end"].alias("end"), none.alias("digest"), none.alias("digest2"))))
+    found = (docs.select("doc_id", "text").join(suspects, F.col("doc_id") == F.col("_doc"))
+             .select(_lines("text").alias("all"), F.transform(_lines("text"), lambda x: F.xxhash64(x)).alias("hashes"),
+                     F.explode(parts).alias("s")))
+
+    def item(digest: Column, digest2: Column, hashes: Column, line: Column) -> Column:
+        return F.struct(digest.alias("digest"), digest2.alias("digest2"), hashes.alias("hashes"), line.alias("line"))
+
+    size = F.col("s.end") - F.col("s.first")
+    lines = F.transform(F.slice("all", F.col("s.first"), size), lambda x: item(
+        F.xxhash64(x), none, F.lit(None).cast("array<bigint>"), x))
+    passage = item(F.col("s.digest"), F.col("s.digest2"), F.slice("hashes", F.col("s.first"), size), F.lit(None).cast("string"))
+    bodies = found.select(F.explode(F.when(F.col("s.digest").isNull(), lines).otherwise(F.array(passage))).alias("b")).select("b.*")
+    # All are equal exactly if the smallest equals the largest.
+    same = lambda column: F.min(column) == F.max(column)
+    compared = staged(bodies.groupBy("digest", "digest2").agg(
+        F.coalesce(same("hashes"), same("line")).alias("equal"), F.min("hashes").alias("hashes")), "compared")
+    equal = compared.filter("equal and digest2 is not null")
+    clashes = compared.filter("not equal and digest2 is null").select(F.col("digest").alias("hash"))
+    if not clashes.isEmpty():
+        unlike = equal.select("digest", "digest2", F.explode("hashes").alias("hash")).join(clashes, "hash")
+        equal = equal.join(unlike, ["digest", "digest2"], "left_anti")
+    return equal.select("digest", "digest2")
+
+
 def without_repeated_passages(docs: DataFrame, divisor: int = 3, paragraph_words: int = 25,
                               min_words: int = 10, over_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and what was cut.
@@ -150,16 +187,7 @@ def without_repeated_passages(docs: DataFrame, divisor: int = 3, paragraph_words
                 .filter("n > 1").drop("n"))
     occurrences = staged(found.join(repeated, ["digest", "digest2"]), "repeats")
 
-    # One row per document with repeats: at most one entry per chunk of it.
-    suspects = occurrences.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list(F.struct("first", "lines", "digest", "digest2")).alias("_spans"))
-    bodies = (docs.select("doc_id", "text").join(suspects, F.col("doc_id") == F.col("_doc"))
-              .select(_lines("text").alias("all"), F.explode("_spans").alias("s"))
-              .select("s.digest", "s.digest2",
-                      F.concat_ws("\n", F.slice("all", F.col("s.first"), F.col("s.lines"))).alias("body")))
-    # All bodies are equal exactly if the smallest equals the largest.
-    equal = (bodies.groupBy("digest", "digest2").agg((F.min("body") == F.max("body")).alias("equal"))
-             .filter("equal").drop("equal"))
+    equal = _equal_passages(docs, occurrences)
     # Where a passage overlaps its own first occurrence, that one stays whole.
     end = F.col("first") + F.col("lines")
     begin = F.when(F.col("kept.doc_id") == F.col("doc_id"), F.greatest("first", F.col("kept.first") + F.col("lines"))
@@ -169,14 +197,16 @@ def without_repeated_passages(docs: DataFrame, divisor: int = 3, paragraph_words
                  F.collect_set(F.when(place != F.col("kept"), F.struct(begin.alias("first"), end.alias("end")))).alias("_cuts"))
             .select("_doc", (F.size(_joined("_shared")) - 1).alias("_shared"), _joined("_cuts").alias("_cuts")))
 
-    removed = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["end"] - c["first"])
-    rest = F.filter(_lines("text"), lambda _, i: ~F.exists("_cuts", lambda c: (i + 1 >= c["first"]) & (i + 1 < c["end"])))
+    # The documents may have columns of the same names.
+    runs, shared = cuts["_cuts"], cuts["_shared"]
+    removed = F.aggregate(runs, F.lit(0), lambda n, c: n + c["end"] - c["first"])
+    rest = F.filter(_lines(docs["text"]), lambda _, i: ~F.exists(runs, lambda c: (i + 1 >= c["first"]) & (i + 1 < c["end"])))
     own = [c for c in docs.columns if c not in ("removed_lines", "repeated_passages")]
     return (docs.join(cuts, docs["doc_id"] == cuts["_doc"], "left")
-            .select(*[F.when(F.size("_cuts") > 1, F.concat_ws("\n", rest)).otherwise(docs[c]).alias(c)
+            .select(*[F.when(F.size(runs) > 1, F.concat_ws("\n", rest)).otherwise(docs[c]).alias(c)
                       if c == "text" else docs[c] for c in own],
                     F.coalesce(removed, F.lit(0)).cast("bigint").alias("removed_lines"),
-                    F.coalesce("_shared", F.lit(0)).cast("bigint").alias("repeated_passages")))
+                    F.coalesce(shared, F.lit(0)).cast("bigint").alias("repeated_passages")))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
