@@ -44,9 +44,9 @@ def test_plan_stays_in_the_jvm_and_parallel(spark, small_dir, job):
     assert "SinglePartition" not in plan, plan
 
 
-def test_timer_is_the_only_pandas_step(spark, small_dir):
+def test_timer_runs_without_python(spark, small_dir):
     plan = physical_plan(login.login_fail_timer(spark, small_dir))
-    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+    assert "Pandas" not in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize("job", [sensor.sensor_running_sum, sensor.sensor_delta_alarm])
