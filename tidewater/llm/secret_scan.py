@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.staging import staged
 from tidewater.sources.tables import read_table
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -100,9 +101,11 @@ def identifier_dictionary(docs: DataFrame, entries: int = 4096) -> bytes:
     documents does not become part of what counts as known.
     """
     names = docs.select(F.explode(F.split("text", "[^A-Za-z_]+")).alias("name")).filter(F.length("name") > 3)
-    top = (names.groupBy("name").agg((F.count(F.lit(1)) * F.length("name")).alias("weight"))
-           .orderBy(F.desc("weight"), "name").limit(entries).collect())
-    return " ".join(r["name"] for r in reversed(top)).encode()
+    # Written first, so that the tasks choose the entries and only these reach the driver.
+    top = staged(names.groupBy("name").agg((F.count(F.lit(1)) * F.length("name")).alias("weight"))
+                 .orderBy(F.desc("weight"), "name").limit(entries), "identifiers")
+    rows = sorted(top.collect(), key=lambda r: (-r["weight"], r["name"]))
+    return " ".join(r["name"] for r in reversed(rows)).encode()
 
 
 def secrets(docs: DataFrame, share: float = 0.6, entries: int = 4096) -> DataFrame:
