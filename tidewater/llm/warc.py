@@ -113,13 +113,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = 100, file_b
     return staged(rows.select("page_id", "url", "payload", "digest", "first").mapInPandas(write, INDEX), "warc_index")
 
 
-def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, read_bytes: int = 1 << 23) -> DataFrame:
+def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, read_bytes: int = 1 << 23,
+                 task_bytes: int = 1 << 30) -> DataFrame:
     """The records that ``index`` selects, read from the archives under ``folder``.
 
     Records of a file that lie at most ``gap`` bytes apart are fetched together,
-    up to ``read_bytes`` at once.
+    up to ``read_bytes`` at once.  A task makes many reads, of ``task_bytes`` in
+    all, or fewer where the cluster would otherwise have cores without work.
     """
     total = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(total // task_bytes, min(total // read_bytes, cores))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -142,7 +146,7 @@ def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, read_bytes:
                 at = last
 
     return (index.select("file", "offset", "length")
-            .repartitionByRange(1 + total // read_bytes, "file", "offset").sortWithinPartitions("file", "offset")
+            .repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInPandas(read, "page_id bigint, payload_bytes bigint, payload_digest string, "
                                "record_type string, refers_to bigint"))
 
