@@ -84,7 +84,9 @@ def candidate_pairs(texts: DataFrame, items: DataFrame, n: int, coverage: float,
     rare = hits.filter("not common").join(seeds.drop("reach"), "gram").select("doc_id", "item", "low", "high")
 
     start = F.greatest(F.col("low") - F.col("reach"), F.lit(0))
-    beside = (hits.filter("common").join(texts, "doc_id")
+    # Written by itself, so that the planner knows its size and need not shuffle all texts for few rows.
+    common = staged(hits.filter("common"), "hits")
+    beside = (common.join(texts, "doc_id")
               .select("doc_id", "gram", "low", "high",
                       F.slice("words", start + 1, F.col("high") - start + F.col("reach")).alias("near"))
               .select("doc_id", "gram", "low", "high", F.explode(F.array_distinct(runs("near", 2))).alias("pair")))
