@@ -9,7 +9,8 @@ So the known entities are seeds:
 2. patterns and the identifier-like tokens after them form a graph, on which
    Spark passes confidence back and forth: a pattern is as good as what follows
    it in *all* texts, a token as good as its best pattern;
-3. tokens after the patterns that stay above a confidence are reported too.
+3. tokens after the patterns that stay above a confidence are reported too, and
+   are seeds for further patterns.
 
 Everything is row expressions and aggregations.  Offsets count code points.
 """
@@ -160,11 +161,30 @@ def extracted(docs: DataFrame) -> DataFrame:
         "doc_id", *[_with_context(F.col(c), "pages").alias(c) for c in (*KINDS, "other")])
 
 
+def possible_contexts(docs: DataFrame, edges: DataFrame, confidence: float, min_values: int) -> DataFrame:
+    """``before`` and its occurrences ``total``, for the contexts that may reach ``confidence``.
+
+    These stand before ``min_values`` different tokens or more, and their share of
+    occurrences before any token is high enough.
+    """
+    contexts = staged(edges.groupBy("before").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("values"))
+                      .filter(F.col("values") >= min_values).select("before", "n"), "contexts")
+    # How often each of them occurs in the corpus, whatever follows it.
+    words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
+    pairs = F.transform("words", lambda w, i: F.when(
+        i < F.size("words") - 2, F.concat_ws(" ", w, F.get("words", i + 1))))
+    return (words.select(F.explode_outer(pairs).alias("before")).join(contexts, "before")
+            .groupBy("before", "n").agg(F.count(F.lit(1)).alias("total"))
+            .filter(F.col("n") >= confidence * F.col("total"))
+            .select("before", F.greatest("total", "n").alias("total")))
+
+
 def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.5, rounds: int = 3,
-                       min_values: int = 5) -> DataFrame:
+                       min_values: int = 5, generations: int = 3) -> DataFrame:
     """``before``: the two-word contexts after which identifiers are to be expected.
 
-    A pattern needs ``min_values`` different seeds, in a corpus of any size.
+    A pattern needs ``min_values`` different seeds, in a corpus of any size.  What
+    confident patterns find is a seed in the next of the ``generations``.
     """
     def instances(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(
@@ -172,28 +192,25 @@ def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.
 
     rows = (found.select(F.explode(F.concat(*[instances(kind) for kind in (*KINDS, "other")])).alias("s"))
             .select("s.*").filter("before <> ''"))
-    edges = staged(rows.groupBy("before", "value", "seed").agg(F.count(F.lit(1)).alias("n")), "contexts")
-    candidates = staged(edges.filter("seed").groupBy("before").agg(F.count(F.lit(1)).alias("values"))
-                        .filter(F.col("values") >= min_values).select("before"), "contexts")
-    if candidates.isEmpty():
-        return candidates
-
-    # How often each candidate occurs in the corpus, whatever follows it.
-    words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
-    pairs = F.transform("words", lambda w, i: F.when(
-        i < F.size("words") - 2, F.concat_ws(" ", w, F.get("words", i + 1))))
-    totals = (words.select(F.explode_outer(pairs).alias("before")).join(candidates, "before")
-              .groupBy("before").agg(F.count(F.lit(1)).alias("total")))
-    graph = staged(edges.join(totals, "before"), "contexts")
-
-    tokens = graph.select("value", F.col("seed").cast("double").alias("score")).groupBy("value").agg(
-        F.max("score").alias("score"))
-    for _ in range(rounds):
-        patterns = (graph.join(tokens, "value").groupBy("before")
-                    .agg((F.sum(F.col("n") * F.col("score")) / F.greatest(F.first("total"), F.sum("n"))).alias("trust")))
-        tokens = graph.join(patterns, "before").groupBy("value").agg(
-            F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
-    return staged(patterns.filter(F.col("trust") >= confidence).select("before"), "contexts")
+    edges = staged(rows.groupBy("before", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")),
+                   "contexts")
+    contexts = staged(possible_contexts(docs, edges, confidence, min_values), "contexts")
+    graph = staged(edges.join(contexts, "before"), "contexts")
+
+    for generation in range(generations):
+        if generation:
+            proven = graph.join(confident, "before").select("value", F.lit(True).alias("proven")).distinct()
+            graph = staged(graph.join(proven, "value", "left").select(
+                "before", "value", "n", "total", (F.col("seed") | F.col("proven").isNotNull()).alias("seed")), "contexts")
+        tokens = graph.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
+        for _ in range(rounds):
+            share = F.sum(F.col("n") * F.col("score")) / F.first("total")
+            patterns = graph.join(tokens, "value").groupBy("before").agg(
+                F.when(F.count_if("seed") >= min_values, share).otherwise(0.0).alias("trust"))
+            tokens = graph.join(patterns, "before").groupBy("value").agg(
+                F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
+        confident = staged(patterns.filter(F.col("trust") >= confidence).select("before"), "contexts")
+    return confident
 
 
 def personal_data(docs: DataFrame, confidence: float = 0.5) -> DataFrame:
