@@ -43,6 +43,8 @@ REACH = 60
 PAGE = 1024
 #: Array elements that are added up at once.
 BLOCK = 64
+#: One in so many documents is searched for all contexts, the others for those still possible.
+FIRST = 64
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -161,22 +163,35 @@ def extracted(docs: DataFrame) -> DataFrame:
         "doc_id", *[_with_context(F.col(c), "pages").alias(c) for c in (*KINDS, "other")])
 
 
+def _counted(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``contexts`` with the places where each stands in ``docs`` added to its ``total``."""
+    words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
+    pairs = F.transform("words", lambda w, i: F.when(
+        i < F.size("words") - 2, F.concat_ws(" ", w, F.get("words", i + 1))))
+    places = (words.select(F.explode_outer(pairs).alias("before")).join(contexts.select("before"), "before")
+              .groupBy("before").agg(F.count(F.lit(1)).alias("places")))
+    return contexts.join(places, "before", "left").select(
+        "before", "n", (F.col("total") + F.coalesce("places", F.lit(0))).alias("total"))
+
+
 def possible_contexts(docs: DataFrame, edges: DataFrame, confidence: float, min_values: int) -> DataFrame:
     """``before`` and its occurrences ``total``, for the contexts that may reach ``confidence``.
 
     These stand before ``min_values`` different tokens or more, and their share of
     occurrences before any token is high enough.
+
+    In a large corpus every common word pair stands before ``min_values`` tokens by
+    chance.  Totals only grow, so a pair that is too common in the ``FIRST`` part of
+    the documents is out, and the other documents are searched for the rest alone.
     """
     contexts = staged(edges.groupBy("before").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("values"))
-                      .filter(F.col("values") >= min_values).select("before", "n"), "contexts")
-    # How often each of them occurs in the corpus, whatever follows it.
-    words = docs.select(F.split(F.lower("text"), r"\s+").alias("words"))
-    pairs = F.transform("words", lambda w, i: F.when(
-        i < F.size("words") - 2, F.concat_ws(" ", w, F.get("words", i + 1))))
-    return (words.select(F.explode_outer(pairs).alias("before")).join(contexts, "before")
-            .groupBy("before", "n").agg(F.count(F.lit(1)).alias("total"))
-            .filter(F.col("n") >= confidence * F.col("total"))
-            .select("before", F.greatest("total", "n").alias("total")))
+                      .filter(F.col("values") >= min_values)
+                      .select("before", "n", F.lit(0).cast("bigint").alias("total")), "contexts")
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST)) == 0
+    for part in (first, ~first):
+        contexts = staged(_counted(docs.filter(part), contexts).filter(F.col("n") >= confidence * F.col("total")),
+                          "contexts")
+    return contexts.filter("total > 0").select("before", F.greatest("total", "n").alias("total"))
 
 
 def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.5, rounds: int = 3,
@@ -194,8 +209,7 @@ def confident_patterns(docs: DataFrame, found: DataFrame, confidence: float = 0.
             .select("s.*").filter("before <> ''"))
     edges = staged(rows.groupBy("before", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")),
                    "contexts")
-    contexts = staged(possible_contexts(docs, edges, confidence, min_values), "contexts")
-    graph = staged(edges.join(contexts, "before"), "contexts")
+    graph = staged(edges.join(possible_contexts(docs, edges, confidence, min_values), "before"), "contexts")
 
     for generation in range(generations):
         if generation:
