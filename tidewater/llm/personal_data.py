@@ -26,14 +26,18 @@ from tidewater.llm.staging import staged
 from tidewater.sources.tables import read_table
 
 # The expressions start only where a match can begin and never give back
-# characters, so that they stay linear in the longest texts.
+# characters, so that they stay linear in the longest texts.  Those for numbers
+# begin with the digit itself: most characters are none, and are passed over
+# without looking at what stands around them.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
          r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
+CARD = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){15,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A word with a digit in it.
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: A word from its first digit on.
+NUMBERED = r"[0-9]\S*+"
+#: What ``\s`` stands for.
+SPACES = " \t\n\x0b\f\r"
 #: A number of at most 255, leading zeros allowed.
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
@@ -68,11 +72,22 @@ def _running(values: Column, step: Callable[[Column, Column], Column], start: in
         F.zip_with(blocks, F.aggregate(totals(blocks), F.array(F.lit(start)), join), within))))
 
 
-def _spans(text: str, pattern: str) -> Column:
-    """start, end and value of the leftmost non-overlapping matches in ``text``."""
+def _last_word(text: Column) -> Column:
+    """What follows the last white space of ``text``."""
+    for space in SPACES:
+        text = F.substring_index(text, space, -1)
+    return text
+
+
+def _spans(text: str, pattern: str, head: Callable[[Column], Column] = lambda gap: F.lit("")) -> Column:
+    """start, end and value of the leftmost non-overlapping matches in ``text``.
+
+    ``head`` gives the end of the text before a match that belongs to its value.
+    """
     # What lies between the matches gives their offsets.
     pieces = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
-                                 lambda m, gap: F.struct(m.alias("value"), (F.length(gap) + F.length(m)).alias("step"))),
+                                 lambda m, gap: F.struct(F.concat(head(gap), m).alias("value"),
+                                                         (F.length(gap) + F.length(m)).alias("step"))),
                       lambda p: p["value"].isNotNull())
     placed = _with(pieces, lambda found: F.zip_with(
         found, _running(F.transform(found, lambda p: p["step"]), lambda a, n: a + n, 0), lambda p, end: F.struct(
@@ -150,7 +165,7 @@ def extracted(docs: DataFrame) -> DataFrame:
     """
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", *[F.coalesce(spans, F.array().cast(SPANS)).alias(kind)
-                            for kind, spans in known_entities("text").items()], _spans("text", TOKEN).alias("other"))
+                            for kind, spans in known_entities("text").items()], _spans("text", NUMBERED, _last_word).alias("other"))
     edge = "\"'()[]{}<>.,;:!?"
     inner = F.transform("other", lambda s: F.struct(
         (s["end"] - F.length(F.ltrim(s["value"], F.lit(edge)))).alias("start"),
