op4_secret_scan: match names and hexadecimal strings instead of splitting all words

Symptom: Listing the corpus's names took most of the CPU time of op4_secret_scan (76 of 100 JVM CPU seconds over 0.1 GB), and the search for hexadecimal strings most of the Python time.
Evidence: Splitting the texts and grouping the names took 104 to 119 CPU seconds for 0.1 GB, matching names of four letters or more and grouping them about 21 to 29 once warm. On 15,000 texts the hexadecimal search took 3.3 of 5.7 Python seconds, and lower-casing texts beyond ASCII 0.8.
Fix: Names are matched directly, so short words never become rows. The hexadecimal expression begins with the digit, and lower-casing A to Z works on bytes. Spans are the same.
Effect: at 0.6 GB of input CPU 465 -> 262 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 3289 -> 1561 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 57 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 198 -> 195 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -28,7 +28,8 @@ from tidewater.sources.tables import read_table
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+# Begins with the digit, so that other characters are passed over without looking at what stands around them.
+HEX = re.compile(r"[0-9a-f](?<![0-9a-f]{2})[0-9a-f]{31,}")
 KINDS = ("assign", "access", "hex")
 #: Words near which a random string is likely a secret.
 SENSITIVE = ("passw", "passphrase", "secret", "token", "apikey", "api_key", "api-key", "access key",
@@ -77,7 +78,8 @@ def surroundings(text: str, start: int, end: int, reach: int) -> tuple[str, str]
 
 def novel_strings(text: str, compress, share: float, reach: int = 60) -> list[tuple[int, int]]:
     """Mixed strings within ``reach`` characters of a sensitive word that add ``share`` of their length."""
-    lower = text.lower() if text.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), text)
+    # Bytes have only A to Z lower-cased, so that places stay the same.
+    lower = text.lower() if text.isascii() else text.encode().lower().decode()
     if not any(word in lower for word in SENSITIVE):
         return []
     found = []
@@ -100,7 +102,8 @@ def identifier_dictionary(docs: DataFrame, entries: int = 4096) -> bytes:
     Only names without digits enter, so that a secret copied into many
     documents does not become part of what counts as known.
     """
-    names = docs.select(F.explode(F.split("text", "[^A-Za-z_]+")).alias("name")).filter(F.length("name") > 3)
+    # Names are matched rather than split apart, so that short words and what lies between are never made into rows.
+    names = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{4,}+"), F.lit(0))).alias("name"))
     # Written first, so that the tasks choose the entries and only these reach the driver.
     top = staged(names.groupBy("name").agg((F.count(F.lit(1)) * F.length("name")).alias("weight"))
                  .orderBy(F.desc("weight"), "name").limit(entries), "identifiers")
