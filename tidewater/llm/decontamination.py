op6_decontamination: split only paired texts again, and hash word runs in compiled code

Symptom: op6_decontamination split every text into words twice, and hashing the runs of words cost more than splitting the texts.
Evidence: The second pass split all 51,282 documents of 0.1 GB before its join kept those in a pair (12 of 42 JVM CPU seconds). Making the runs took 40 to 68 CPU seconds for these texts, of which splitting and hashing words took about 18.
Fix: Texts are joined with the found pairs first and split afterwards. Runs are hashed row by row after the words become rows, which Spark compiles, instead of inside an array function. Hashes and results are the same.
Effect: at 0.6 GB of input CPU 341 -> 251 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 36 -> 68 MB; at 6 GB of input CPU 2069 -> 1119 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 239 -> 174 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -43,12 +43,14 @@ def ngrams(texts: DataFrame, key: str, n: int) -> DataFrame:
 
     Fewer words are one run.
     """
-    short = F.size("words").between(1, n - 1)
-    all_runs = F.when(short, F.array(F.xxhash64("words"))).otherwise(runs("words", n))
+    # Hashed row by row, as Spark compiles that, unlike functions over the elements of an array.
+    run = F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(n)])
+    gram = F.when(F.col("at") <= F.size("words") - n, run).when(
+        (F.col("at") == 0) & (F.size("words") < n), F.xxhash64("words"))
     # The outer form keeps the planner from testing the array's size below the
     # projection of its words, which would split the text again for every word.
-    return (texts.select(key, all_runs.alias("runs")).select(key, F.posexplode_outer("runs").alias("at", "gram"))
-            .filter("gram is not null"))
+    return (texts.select(key, "words", F.posexplode_outer("words").alias("at", "word"))
+            .select(key, "at", gram.alias("gram")).filter("gram is not null"))
 
 
 def rare_pairs(items: DataFrame, coverage: float) -> DataFrame:
@@ -157,11 +159,14 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, n: int = 5, covera
     named = staged(benchmark.filter("item_id is not null").select("item_id", hashed_words("text").alias("words"))
                    .filter(F.size("words") > 0).select("item_id", F.xxhash64("words").alias("item"), "words"), "items")
     items = staged(named.select("item", "words").dropDuplicates(["item"]), "items")
-    texts = docs.filter("doc_id is not null").select("doc_id", hashed_words("text").alias("words"))
-    pairs = staged(candidate_pairs(texts, items, n, coverage, few), "pairs")
+    texts = docs.filter("doc_id is not null").select("doc_id", "text")
+    hashed = lambda texts: texts.select("doc_id", hashed_words("text").alias("words"))
+    pairs = staged(candidate_pairs(hashed(texts), items, n, coverage, few), "pairs")
 
     start = F.greatest(F.col("low") - reach("item_words"), F.lit(0))
-    near = (texts.join(pairs, "doc_id").join(items.withColumnRenamed("words", "item_words"), "item")
+    # Only texts that are in a pair are split into words again, and each of them once.
+    paired = hashed(texts.join(pairs.select("doc_id"), "doc_id", "left_semi"))
+    near = (paired.join(pairs, "doc_id").join(items.withColumnRenamed("words", "item_words"), "item")
             .select("doc_id", "item", "item_words", start.alias("from_word"),
                     F.slice("words", start + 1, F.col("high") - start + reach("item_words")).alias("near")))
     scored = near.mapInPandas(lambda batches: _align(batches, coverage), "doc_id bigint, item bigint, aligned bigint, "
